@@ -20,6 +20,7 @@ from pyspark.sql.window import Window
 TERM_PATTERN = r"[\p{L}\p{M}\p{Nd}]+"
 K1 = 1.2
 B = 0.75
+SCORE_DECIMALS = 9
 
 
 def terms(text: Column | str) -> Column:
@@ -48,13 +49,11 @@ def keyword_search(
         .select(id_col, text_col, "copies", terms(text_col).alias("_terms"))
         .withColumn("_len", F.size("_terms"))
     )
-    grouped = grouped.persist()
     stats = grouped.agg(
         F.sum("copies").alias("n_docs"), (F.sum(F.col("_len") * F.col("copies"))).alias("n_terms")
     ).first()
     n_docs = int(stats["n_docs"] or 0)
     if n_docs == 0:
-        grouped.unpersist()
         return requests.sparkSession.createDataFrame([], "request_id bigint, rank int, id bigint, score double")
     avg_len = float(stats["n_terms"]) / n_docs
 
@@ -86,8 +85,11 @@ def keyword_search(
         .agg(F.sum("w").alias("score"))
         .where(F.col("score") > 0)
     )
+    # Rank on the score rounded to 9 decimals: sums of the same terms in another
+    # order differ in the last bits, and such near-ties must go to the smaller id.
+    ranked_score = F.round(F.col("score"), SCORE_DECIMALS)
     order = Window.partitionBy("request_id").orderBy(
-        F.col("score").desc(), F.col(id_col).asc(), F.col(text_col).asc()
+        ranked_score.desc(), F.col(id_col).asc(), F.col(text_col).asc()
     )
     best = scores.withColumn("_r", F.row_number().over(order)).where(F.col("_r") <= k)
     # Expand repeated documents, then rank again over the (at most k * k) candidates.
@@ -98,7 +100,7 @@ def keyword_search(
         "rank",
         F.row_number().over(
             Window.partitionBy("request_id").orderBy(
-                F.col("score").desc(), F.col(id_col).asc(), F.col(text_col).asc(), F.col("_copy").asc()
+                ranked_score.desc(), F.col(id_col).asc(), F.col(text_col).asc(), F.col("_copy").asc()
             )
         ),
     ).where(F.col("rank") <= k)

@@ -147,3 +147,41 @@ def split_corpus_job(spark: SparkSession, data_dir: str) -> DataFrame:
     sizes = fitted_split_sizes(corpus_ops.valid_posts(posts).count())
     stored, _ = split_corpus(posts, tables.fresh_path(spark, "corpus-split"), *sizes)
     return stored
+
+
+# Reference SQL (DuckDB) for the deterministic jobs above; tests compare the jobs with it.
+
+CLASS_DISTRIBUTION_SQL = """
+SELECT target, count(*) AS n_rows, count(DISTINCT id) AS n_ids,
+       count(*) / (SELECT count(*) FROM posts) AS share
+FROM posts
+GROUP BY target
+"""
+
+HIDE_LABEL_SQL = """
+SELECT id, date, flag, "user", text FROM posts
+"""
+
+SEED_SLICE_SQL = """
+WITH labelled AS (
+    SELECT DISTINCT target, id, date, flag, "user", text
+    FROM posts
+    WHERE target IN (0.0, 4.0) AND id IS NOT NULL
+),
+valid AS (
+    SELECT * FROM labelled
+    WHERE id IN (SELECT id FROM labelled GROUP BY id HAVING count(*) = 1)
+)
+SELECT * FROM valid ORDER BY id LIMIT 10000
+"""
+
+VALIDATE_POSTS_SQL = """
+WITH d AS (SELECT DISTINCT target, id, date, flag, "user", text FROM posts),
+per_id AS (SELECT id, count(*) AS n FROM d GROUP BY id)
+SELECT d.*,
+       CASE WHEN d.target IS NULL OR d.target NOT IN (0.0, 4.0) THEN 'bad_target'
+            WHEN d.text IS NULL THEN 'null_text'
+            WHEN per_id.n >= 2 THEN 'duplicate_id'
+            ELSE 'valid' END AS status
+FROM d JOIN per_id USING (id)
+"""

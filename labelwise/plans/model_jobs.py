@@ -122,3 +122,26 @@ def refit_best_job(spark: SparkSession, data_dir: str, trials: int = 1) -> DataF
 def annotator_agreement_job(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = label_ops.annotator_pairs(context.posts(spark, data_dir), context.post_labels(spark, data_dir))
     return model_ops.evaluate(pairs, prediction_col="label")
+
+
+# Reference SQL (DuckDB) for the deterministic job above; tests compare the job with it.
+
+ANNOTATOR_AGREEMENT_SQL = """
+WITH p AS (SELECT DISTINCT target, id, date, flag, "user", text FROM posts WHERE target IN (0.0, 4.0)),
+l AS (SELECT DISTINCT target AS label, id, "user" FROM post_labels WHERE target IN (0.0, 4.0)),
+pairs AS (SELECT p.target, l.label FROM p JOIN l ON p.id = l.id AND p."user" = l."user"),
+c AS (
+    SELECT count(*) AS n,
+           count(*) FILTER (WHERE target = label) AS hits,
+           count(*) FILTER (WHERE target = 4.0 AND label = 4.0) AS tp,
+           count(*) FILTER (WHERE target = 0.0 AND label = 0.0) AS tn,
+           count(*) FILTER (WHERE target = 0.0 AND label = 4.0) AS fp,
+           count(*) FILTER (WHERE target = 4.0 AND label = 0.0) AS fn
+    FROM pairs
+)
+SELECT n, hits / n AS acc,
+       CASE WHEN 2 * tn + fn + fp > 0 THEN 2 * tn / (2 * tn + fn + fp) ELSE 0 END AS f1_neg,
+       CASE WHEN 2 * tp + fp + fn > 0 THEN 2 * tp / (2 * tp + fp + fn) ELSE 0 END AS f1_pos,
+       (n - hits) * -ln(1e-15) / n AS loss
+FROM c
+"""
