@@ -1,8 +1,8 @@
 """Reading and writing the corpus as CSV, JSON Lines and Parquet tables.
 
-CSV follows RFC 4180 quoting: every field is quoted, a quote inside a field is
-doubled, and newlines, carriage returns, tabs and leading or trailing spaces
-are kept. A null is written as an unquoted empty field and an empty string as
+CSV follows RFC 4180 quoting: a field holding a quote, separator or line
+break is quoted, a quote inside a field is doubled, and newlines, carriage
+returns, tabs and leading or trailing spaces are kept. A null is written as an unquoted empty field and an empty string as
 ``""``, and the reader tells the two apart.
 """
 
@@ -33,15 +33,15 @@ LABEL_SCHEMA = T.StructType(
     ]
 )
 
-# What the CSV reader reports for an unquoted empty field. Written values are
-# always quoted, so only a null (an unquoted empty field) reads back as null.
+# What the CSV reader reports for an unquoted empty field. The writer puts a
+# null as an unquoted empty field and an empty string as "", so only a null
+# reads back as this marker, which the reader turns into null.
 _CSV_NULL_MARKER = "\uffff\u0000null\u0000\uffff"
 
 CSV_WRITE_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "quoteAll": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
