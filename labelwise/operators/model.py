@@ -24,7 +24,10 @@ from pyspark.sql import types as T
 from labelwise.operators.corpus import NEGATIVE, POSITIVE
 
 MAX_ITER = 1000
-TOLERANCE = 1e-10
+TOLERANCE = 1e-9
+# Each solver iteration is one pass over the training rows; partitions much
+# smaller than this spend more time scheduling than computing.
+ROWS_PER_FIT_PARTITION = 100_000
 LOG_LOSS_EPS = 1e-15
 C_RANGE = (math.exp(-6), math.exp(1))
 
@@ -48,28 +51,33 @@ def fit_classifier(
     Raises if the training rows hold fewer than two classes, since the
     optimum then does not exist (the intercept runs off to infinity).
     """
-    data = train.select(features_col, label_col)
-    stats = data.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(F.col(label_col) == 1.0).alias("pos"),
-        F.count_if(F.col(label_col) == 0.0).alias("neg"),
-    ).first()
-    if stats["pos"] == 0 or stats["neg"] == 0:
-        raise ValueError(
-            f"training rows hold one class only ({stats['pos']} positive, {stats['neg']} negative)"
+    data = train.select(features_col, label_col).persist()
+    try:
+        stats = data.agg(
+            F.count(F.lit(1)).alias("n"),
+            F.count_if(F.col(label_col) == 1.0).alias("pos"),
+            F.count_if(F.col(label_col) == 0.0).alias("neg"),
+        ).first()
+        if stats["pos"] == 0 or stats["neg"] == 0:
+            raise ValueError(
+                f"training rows hold one class only ({stats['pos']} positive, {stats['neg']} negative)"
+            )
+        cores = train.sparkSession.sparkContext.defaultParallelism
+        parts = max(1, min(cores, -(-stats["n"] // ROWS_PER_FIT_PARTITION)))
+        lr = LogisticRegression(
+            featuresCol=features_col,
+            labelCol=label_col,
+            family="binomial",
+            regParam=1.0 / (c * stats["n"]),
+            elasticNetParam=0.0,
+            standardization=False,
+            fitIntercept=True,
+            maxIter=max_iter,
+            tol=tol,
         )
-    lr = LogisticRegression(
-        featuresCol=features_col,
-        labelCol=label_col,
-        family="binomial",
-        regParam=1.0 / (c * stats["n"]),
-        elasticNetParam=0.0,
-        standardization=False,
-        fitIntercept=True,
-        maxIter=max_iter,
-        tol=tol,
-    )
-    return lr.fit(data)
+        return lr.fit(data.coalesce(parts))
+    finally:
+        data.unpersist()
 
 
 def weights_table(spark: SparkSession, model: LogisticRegressionModel) -> DataFrame:

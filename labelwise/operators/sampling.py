@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labelwise.operators.corpus import POST_COLUMNS, valid_posts
+from labelwise.sources.tables import materialize
 
 # Below this many rows a single ordered limit is cheaper than the quantile passes.
 DIRECT_LIMIT_ROWS = 2_000_000
@@ -55,10 +56,13 @@ def rank_cutoff(
     """
     if n <= 0:
         raise ValueError("n must be positive")
-    total = df.count() if total is None else total
+    if total is not None and n >= total:
+        return None
+    # The ordering columns are read several times; store them once.
+    narrow = materialize(df.select(key, tiebreak))
+    total = narrow.count() if total is None else total
     if n >= total:
         return None
-    narrow = df.select(key, tiebreak)
     if total > direct_limit_rows:
         q = n / total
         slack = 3.0 / QUANTILE_ACCURACY

@@ -7,6 +7,8 @@ TF-IDF stages fitted on that seed set.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,10 @@ from labelwise.operators import model as model_ops
 from labelwise.operators import sampling, selection
 from labelwise.operators.corpus import POST_COLUMNS, is_labelled
 from labelwise.plans import context
-from labelwise.plans.active_learning import pick_batch
+from labelwise.plans.active_learning import query_round
+from labelwise.sources import tables
+
+log = logging.getLogger(__name__)
 
 
 def train_classifier_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,12 +75,21 @@ def split_picked_remaining_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _query_round(spark: SparkSession, data_dir: str):
+    """One selection round over the pool outside the seed set.
+
+    Logs the picked and remaining counts and stores the remaining pool, with
+    its features, as the next round's input.
+    """
     fitted = context.seed_model(spark, data_dir)
     pool = fitted.featurize(fitted.outside_seed()).select(*POST_COLUMNS, "features").persist()
     labels = context.post_labels(spark, data_dir)
-    picks = pick_batch(pool, fitted.classifier, context.BATCH_SIZE, pool.count())
-    picked_rows = pool.join(picks.select("id"), "id", "left_semi").select(*POST_COLUMNS)
-    return fitted, pool, label_ops.attach_labels(picked_rows, labels)
+    result = query_round(pool, fitted.classifier, labels, context.BATCH_SIZE, pool.count())
+    remaining_path = tables.fresh_path(spark, "remaining-pool")
+    result.remaining.write.mode("overwrite").parquet(remaining_path)
+    picked = result.picks.count()
+    remaining = spark.read.parquet(remaining_path).count()
+    log.info("query_round: picked %d rows, %d remain in the pool at %s", picked, remaining, remaining_path)
+    return fitted, pool, result.labelled
 
 
 def query_round_job(spark: SparkSession, data_dir: str) -> DataFrame:

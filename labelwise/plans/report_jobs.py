@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from labelwise.operators import labels as label_ops
@@ -11,11 +13,19 @@ from labelwise.operators.search import keyword_search
 from labelwise.plans import context
 from labelwise.sources import changelog, tables
 
+log = logging.getLogger(__name__)
+
 
 def attach_labels_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Labels for every posts row (label hidden first), matched on id and author."""
+    """Labels for every posts row (label hidden first), matched on id and author.
+
+    Logs how many picked rows found no label.
+    """
     picked = context.posts(spark, data_dir).drop("target")
-    return label_ops.attach_labels(picked, context.post_labels(spark, data_dir))
+    labels = context.post_labels(spark, data_dir)
+    unmatched = label_ops.unmatched_picks(picked, labels).count()
+    log.info("attach_labels: %d picked rows found no label", unmatched)
+    return label_ops.attach_labels(picked, labels)
 
 
 def label_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:

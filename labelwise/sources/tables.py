@@ -154,3 +154,13 @@ def work_root(spark: SparkSession) -> str:
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the work root for one job's output."""
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and read it back, cutting its lineage.
+
+    Later passes read the stored rows instead of recomputing the plan, and a
+    lost executor does not send them back to the original inputs.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
