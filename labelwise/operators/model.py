@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from labelwise.operators.corpus import NEGATIVE, POSITIVE
 
 MAX_ITER = 1000
-TOLERANCE = 1e-9
+TOLERANCE = 1e-10
 # Each solver iteration is one pass over the training rows; partitions much
 # smaller than this spend more time scheduling than computing.
 ROWS_PER_FIT_PARTITION = 100_000
@@ -51,6 +51,18 @@ def fit_classifier(
     Raises if the training rows hold fewer than two classes, since the
     optimum then does not exist (the intercept runs off to infinity).
     """
+    return fit_classifier_sized(train, c, features_col, label_col, max_iter, tol)[0]
+
+
+def fit_classifier_sized(
+    train: DataFrame,
+    c: float = 1.0,
+    features_col: str = "features",
+    label_col: str = "label",
+    max_iter: int = MAX_ITER,
+    tol: float = TOLERANCE,
+) -> tuple[LogisticRegressionModel, int]:
+    """``fit_classifier`` that also returns the number of training rows."""
     data = train.select(features_col, label_col).persist()
     try:
         stats = data.agg(
@@ -75,7 +87,7 @@ def fit_classifier(
             maxIter=max_iter,
             tol=tol,
         )
-        return lr.fit(data.coalesce(parts))
+        return lr.fit(data.coalesce(parts)), int(stats["n"])
     finally:
         data.unpersist()
 

@@ -14,6 +14,7 @@ band of keys, and then filters the table, so the work stays distributed.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -49,17 +50,21 @@ def rank_cutoff(
     tiebreak: str = "id",
     total: int | None = None,
     direct_limit_rows: int = DIRECT_LIMIT_ROWS,
+    stored: bool = False,
 ) -> tuple | None:
     """The (key, tiebreak) value of the n-th smallest row, or None if n covers all rows.
 
-    ``key`` must be a numeric column and (key, tiebreak) must be unique.
+    ``key`` must be a numeric column and (key, tiebreak) must be unique. The
+    ordering columns are read several times, so they are stored once unless
+    ``stored`` says ``df`` already reads from storage.
     """
     if n <= 0:
         raise ValueError("n must be positive")
     if total is not None and n >= total:
         return None
-    # The ordering columns are read several times; store them once.
-    narrow = materialize(df.select(key, tiebreak))
+    narrow = df.select(key, tiebreak)
+    if not stored:
+        narrow = materialize(narrow)
     total = narrow.count() if total is None else total
     if n >= total:
         return None
@@ -125,29 +130,42 @@ def assign_splits(
     test_size: int = 10_000,
     pool_size: int = 100_000,
     seed: int = 7,
+    size_rule: Callable[[int], tuple[int, int, int]] | None = None,
 ) -> DataFrame:
     """Valid posts with a ``split`` column: seed, test or pool; leftovers are absent.
 
     Seed: the seed_size smallest ids. Test and pool: consecutive runs of one
     seeded random order over the remaining rows, so test is a uniform sample of
-    them and pool a uniform sample of what test leaves.
+    them and pool a uniform sample of what test leaves. ``size_rule``, when
+    given, picks the three sizes from the number of valid rows.
+
+    The (id, order) pairs of the valid rows are stored once and every cutoff is
+    found from that stored copy; the corpus itself is read once more at the end.
     """
-    valid = valid_posts(posts)
-    total = valid.count()
+    valid = valid_posts(posts).withColumn("_order", hash_order(seed, salt="split"))
+    keys = materialize(valid.select("id", "_order"))
+    total = keys.count()
+    if size_rule is not None:
+        seed_size, test_size, pool_size = size_rule(total)
     split_sizes_check(total, seed_size, test_size, pool_size)
-    seed_cut = rank_cutoff(valid, "id", seed_size, total=total)
-    in_seed = F.lit(True) if seed_cut is None else (F.col("id") <= F.lit(seed_cut[1]))
-    rest = valid.where(~in_seed).withColumn("_order", hash_order(seed, salt="split"))
+    seed_cut = rank_cutoff(keys, "id", seed_size, total=total, stored=True) if seed_size else (None, None)
+    if seed_size == 0:
+        in_seed = F.lit(False)
+    else:
+        in_seed = F.lit(True) if seed_cut is None else (F.col("id") <= F.lit(seed_cut[1]))
+    rest = keys.where(~in_seed)
     rest_total = total - seed_size
-    test_cut = rank_cutoff(rest, "_order", test_size, total=rest_total)
-    pool_cut = rank_cutoff(rest, "_order", test_size + pool_size, total=rest_total)
+    test_cut = rank_cutoff(rest, "_order", test_size, total=rest_total, stored=True) if test_size else None
+    pool_cut = rank_cutoff(rest, "_order", test_size + pool_size, total=rest_total, stored=True)
     split = F.when(in_seed, F.lit("seed"))
-    if test_cut is not None:
-        split = split.when(_le("_order", "id", test_cut), F.lit("test"))
+    if test_size:
+        split = split.when(
+            F.lit(True) if test_cut is None else _le("_order", "id", test_cut), F.lit("test")
+        )
     split = split.when(
         F.lit(True) if pool_cut is None else _le("_order", "id", pool_cut), F.lit("pool")
     )
-    labelled = valid.withColumn("_order", hash_order(seed, salt="split")).withColumn("split", split)
+    labelled = valid.withColumn("split", split)
     return labelled.where(F.col("split").isNotNull()).select("split", *POST_COLUMNS)
 
 

@@ -120,17 +120,19 @@ def fitted_split_sizes(valid_rows: int, sizes: tuple[int, int, int] = SPLIT_SIZE
 def split_corpus(
     posts: DataFrame,
     out_dir: str,
-    seed_size: int,
-    test_size: int,
-    pool_size: int,
+    seed_size: int = SPLIT_SIZES[0],
+    test_size: int = SPLIT_SIZES[1],
+    pool_size: int = SPLIT_SIZES[2],
     seed: int = SPLIT_SEED,
+    size_rule=None,
 ) -> tuple[DataFrame, DataFrame]:
     """Split, then write seed/test/pool CSVs, the label table and the split table.
 
     Fails before writing anything when the valid rows are too few. Returns the
-    stored split table and the class counts per set.
+    stored split table and the class counts per set. ``size_rule`` may choose
+    the sizes from the number of valid rows.
     """
-    splits = sampling.assign_splits(posts, seed_size, test_size, pool_size, seed)
+    splits = sampling.assign_splits(posts, seed_size, test_size, pool_size, seed, size_rule)
     spark = posts.sparkSession
     out = out_dir.rstrip("/")
     splits.write.mode("overwrite").partitionBy("split").parquet(f"{out}/splits")
@@ -144,8 +146,8 @@ def split_corpus(
 
 def split_corpus_job(spark: SparkSession, data_dir: str) -> DataFrame:
     posts = context.posts(spark, data_dir)
-    sizes = fitted_split_sizes(corpus_ops.valid_posts(posts).count())
-    stored, _ = split_corpus(posts, tables.fresh_path(spark, "corpus-split"), *sizes)
+    out = tables.fresh_path(spark, "corpus-split")
+    stored, _ = split_corpus(posts, out, size_rule=fitted_split_sizes)
     return stored
 
 
