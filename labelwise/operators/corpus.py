@@ -110,3 +110,20 @@ def class_distribution(posts: DataFrame) -> DataFrame:
     return per_class.select(
         "target", "n_rows", "n_ids", (F.col("n_rows") / total).alias("share")
     )
+
+
+def author_balance(valid: DataFrame) -> DataFrame:
+    """Per author (null is one author): valid posts, positives, positive share, corpus share."""
+    per_author = valid.groupBy("user").agg(
+        F.count(F.lit(1)).alias("n_posts"),
+        F.count_if(F.col("target") == POSITIVE).alias("n_pos"),
+    )
+    # One row per author reaches this window, a table far smaller than the corpus.
+    total = F.sum("n_posts").over(Window.partitionBy())
+    return per_author.select(
+        "user",
+        "n_posts",
+        "n_pos",
+        (F.col("n_pos") / F.col("n_posts")).alias("pos_share"),
+        (F.col("n_posts") / total).alias("corpus_share"),
+    )

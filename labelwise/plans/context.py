@@ -44,8 +44,8 @@ def message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def cleaner(spark: SparkSession, data_dir: str) -> TextCleaner:
     """The text cleaner built from the data folder's slang and emoticon lexicons."""
     return TextCleaner.with_lexicons(
-        slang_pairs(read_table(spark, data_dir, "slang_terms")),
-        emoticon_pairs(read_table(spark, data_dir, "emoticons")),
+        slang_pairs(read_table(spark, data_dir, "slang_terms", spread=False)),
+        emoticon_pairs(read_table(spark, data_dir, "emoticons", spread=False)),
     )
 
 

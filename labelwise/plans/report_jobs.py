@@ -37,6 +37,13 @@ def conflicting_labels_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return label_ops.conflicting_labels(context.post_labels(spark, data_dir))
 
 
+def author_balance_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the valid posts spread over authors, and each author's class mix."""
+    from labelwise.operators.corpus import author_balance
+
+    return author_balance(valid_posts(context.posts(spark, data_dir)))
+
+
 def _metrics_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_table(spark, data_dir, "run_metrics")
 
@@ -170,3 +177,20 @@ ranked AS (
 )
 SELECT request_id, rank::INT AS rank, id, score FROM ranked WHERE rank <= 10
 """
+
+AUTHOR_BALANCE_SQL = """
+WITH labelled AS (
+    SELECT DISTINCT target, id, date, flag, "user", text
+    FROM posts
+    WHERE target IN (0.0, 4.0) AND id IS NOT NULL
+),
+valid AS (
+    SELECT * FROM labelled
+    WHERE id IN (SELECT id FROM labelled GROUP BY id HAVING count(*) = 1)
+)
+SELECT "user", count(*) AS n_posts, count(*) FILTER (WHERE target = 4.0) AS n_pos,
+       count(*) FILTER (WHERE target = 4.0) / count(*) AS pos_share,
+       count(*) / (SELECT count(*) FROM valid) AS corpus_share
+FROM valid
+GROUP BY "user"
+"""

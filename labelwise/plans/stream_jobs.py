@@ -76,6 +76,11 @@ def resume_test_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.table(spark)
 
 
+def topic_health_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per partition of the test topic: volume, nulls, late and repeated messages."""
+    return stream_ops.topic_health(context.messages(spark, data_dir))
+
+
 def stream_class_distribution_job(spark: SparkSession, data_dir: str) -> DataFrame:
     table = ingest_test_stream(spark, data_dir).table(spark)
     return table.groupBy("target").agg(F.count(F.lit(1)).alias("n_ids"))
@@ -107,3 +112,25 @@ def evaluate_on_streamed_test_job(spark: SparkSession, data_dir: str) -> DataFra
         classifier, feature_model.transform(context.with_text(test)).select("target", "features")
     )
     return model_ops.evaluate(scored)
+
+
+# Reference SQL (DuckDB) for topic_health; tests compare the job with it.
+
+TOPIC_HEALTH_SQL = """
+WITH m AS (SELECT "partition", "offset", "timestamp", value FROM post_messages),
+first_seen AS (
+    SELECT value, min(("partition", "offset")) AS first FROM m WHERE value IS NOT NULL GROUP BY value
+),
+flagged AS (
+    SELECT m.*, p."timestamp" AS prev_ts, f.first
+    FROM m
+    LEFT JOIN m AS p ON p."partition" = m."partition" AND p."offset" + 1 = m."offset"
+    LEFT JOIN first_seen f ON f.value = m.value
+)
+SELECT "partition", count(*) AS n_messages, min("offset") AS first_offset, max("offset") AS last_offset,
+       count(*) FILTER (WHERE value IS NULL) AS n_null_values,
+       count(*) FILTER (WHERE "timestamp" < prev_ts) AS n_late,
+       count(*) FILTER (WHERE value IS NOT NULL AND ("partition", "offset") <> first) AS n_repeats
+FROM flagged
+GROUP BY "partition"
+"""

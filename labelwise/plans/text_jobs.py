@@ -24,12 +24,12 @@ def strip_urls_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tag_emoticons_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    pairs = emoticon_pairs(read_table(spark, data_dir, "emoticons"))
+    pairs = emoticon_pairs(read_table(spark, data_dir, "emoticons", spread=False))
     return _per_post(spark, data_dir, text.tag_emoticons("text", pairs))
 
 
 def expand_slang_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    pairs = slang_pairs(read_table(spark, data_dir, "slang_terms"))
+    pairs = slang_pairs(read_table(spark, data_dir, "slang_terms", spread=False))
     return _per_post(spark, data_dir, text.expand_slang("text", pairs))
 
 
@@ -55,7 +55,7 @@ def clean_text_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resolve_slang_lexicon_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return resolve_slang(read_table(spark, data_dir, "slang_terms"))
+    return resolve_slang(read_table(spark, data_dir, "slang_terms", spread=False))
 
 
 # Reference SQL (DuckDB) for the deterministic jobs above; tests compare the jobs with it.

@@ -59,19 +59,25 @@ CSV_READ_OPTIONS = {
 }
 
 
+# Most partitions a small scan is spread over; beyond this, task overhead
+# outweighs the parallel text work on a table that fits in one row group.
+MAX_SPREAD = 64
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
     """A named Parquet table of a data folder (``<data_dir>/<name>.parquet``).
 
     A file written as one row group is scanned by one task. With ``spread``,
-    a scan with fewer partitions than the cluster has cores is spread out
-    round-robin, so row-wise work after it runs on every core; a large table
-    already scans in many partitions and is left as it is.
+    a scan with fewer partitions than the cluster has cores (up to
+    ``MAX_SPREAD``) is spread out round-robin, so row-wise work after it runs
+    in parallel; a large table already scans in many partitions and is left
+    as it is. Small fixed tables should be read with ``spread=False``.
     """
     df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
     if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
+        target = min(spark.sparkContext.defaultParallelism, MAX_SPREAD)
+        if df.rdd.getNumPartitions() < target:
+            df = df.repartition(target)
     return df
 
 

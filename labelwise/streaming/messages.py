@@ -269,3 +269,33 @@ class StreamScorer:
     def scores(self, spark: SparkSession) -> DataFrame:
         latest = changelog.read_latest(spark, self.scores_path, ["id"], VERSION_ORDER)
         return latest.select("id", "p_positive")
+
+
+def topic_health(messages: DataFrame) -> DataFrame:
+    """Per topic partition: messages, offset range, null values, late and repeated messages.
+
+    A message is late when its timestamp is earlier than that of the message
+    one offset before it in the same partition; it is a repeat when the same
+    value appeared at a smaller (partition, offset) anywhere in the topic.
+    Both are found with equi-joins, so no partition of the topic is ordered
+    by a single task.
+    """
+    m = messages.select("partition", "offset", "timestamp", "value")
+    previous = m.select(
+        "partition", (F.col("offset") + 1).alias("offset"), F.col("timestamp").alias("_prev_ts")
+    )
+    first_seen = (
+        m.where(F.col("value").isNotNull())
+        .groupBy("value")
+        .agg(F.min(F.struct("partition", "offset")).alias("_first"))
+    )
+    flagged = m.join(previous, ["partition", "offset"], "left").join(first_seen, "value", "left")
+    is_repeat = F.col("value").isNotNull() & (F.struct("partition", "offset") != F.col("_first"))
+    return flagged.groupBy("partition").agg(
+        F.count(F.lit(1)).alias("n_messages"),
+        F.min("offset").alias("first_offset"),
+        F.max("offset").alias("last_offset"),
+        F.count_if(F.col("value").isNull()).alias("n_null_values"),
+        F.count_if(F.col("timestamp") < F.col("_prev_ts")).alias("n_late"),
+        F.count_if(is_repeat).alias("n_repeats"),
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from helpers import assert_same_rows, duckdb_query, spark_rows
-from labelwise.plans import corpus_jobs, learning_jobs, model_jobs, report_jobs, text_jobs
+from labelwise.plans import corpus_jobs, learning_jobs, model_jobs, report_jobs, stream_jobs, text_jobs
 
 CASES = {
     "class_distribution": (corpus_jobs.class_distribution_job, corpus_jobs.CLASS_DISTRIBUTION_SQL),
@@ -26,6 +26,8 @@ CASES = {
     "resolve_slang_lexicon": (text_jobs.resolve_slang_lexicon_job, text_jobs.RESOLVE_SLANG_LEXICON_SQL),
     "annotator_agreement": (model_jobs.annotator_agreement_job, model_jobs.ANNOTATOR_AGREEMENT_SQL),
     "active_learning_sizes": (learning_jobs.active_learning_sizes_job, learning_jobs.ACTIVE_LEARNING_SIZES_SQL),
+    "author_balance": (report_jobs.author_balance_job, report_jobs.AUTHOR_BALANCE_SQL),
+    "topic_health": (stream_jobs.topic_health_job, stream_jobs.TOPIC_HEALTH_SQL),
 }
 
 
