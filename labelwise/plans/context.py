@@ -57,7 +57,7 @@ class SeedModel:
     seed: DataFrame
     features: PipelineModel
     classifier: LogisticRegressionModel
-    feature_path: str
+    feature_path: str | None
 
     def documents(self) -> DataFrame:
         return documents(self.posts)
@@ -77,17 +77,22 @@ class SeedModel:
         )
 
 
-def fit_seed_features(spark: SparkSession, seed: DataFrame, text_cleaner: TextCleaner) -> tuple[PipelineModel, str]:
-    """Fit the feature stages on the seed set, save them, and load the saved copy."""
+def fit_seed_features(
+    spark: SparkSession, seed: DataFrame, text_cleaner: TextCleaner, save: bool = True
+) -> tuple[PipelineModel, str | None]:
+    """Fit the feature stages on the seed set; with ``save``, store them and load the stored copy."""
+    model = tfidf_pipeline(text_cleaner).fit(seed)
+    if not save:
+        return model, None
     path = fresh_path(spark, "seed-features")
-    tfidf_pipeline(text_cleaner).fit(seed).write().overwrite().save(path)
+    model.write().overwrite().save(path)
     return PipelineModel.load(path), path
 
 
 def seed_model(spark: SparkSession, data_dir: str, c: float = DEFAULT_C, seed_size: int = SEED_SIZE) -> SeedModel:
     corpus = posts(spark, data_dir)
     seed = seed_slice(corpus, seed_size).persist()
-    feature_model, path = fit_seed_features(spark, seed, cleaner(spark, data_dir))
+    feature_model, path = fit_seed_features(spark, seed, cleaner(spark, data_dir), save=False)
     train = feature_model.transform(seed).select(
         "id", "features", model_ops.binary_label().alias("label")
     )

@@ -12,6 +12,7 @@ from labelwise.operators import features
 from labelwise.operators.corpus import documents
 from labelwise.operators.sampling import seed_slice
 from labelwise.plans import context
+from labelwise.sources.tables import materialize
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,9 +27,11 @@ def remove_stopwords_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.remove_stopwords(tokenize_job(spark, data_dir))
 
 
-def _hashed(spark: SparkSession, data_dir: str) -> DataFrame:
+def _hashed(spark: SparkSession, data_dir: str, stored: bool = False) -> DataFrame:
+    """(id, hashed) per document; ``stored`` writes it once for jobs that read it twice."""
     model = features.hashing_model(context.cleaner(spark, data_dir))
-    return model.transform(_documents(spark, data_dir)).select("id", "hashed")
+    hashed = model.transform(_documents(spark, data_dir)).select("id", "hashed")
+    return materialize(hashed) if stored else hashed
 
 
 def hashed_tf_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +43,7 @@ def idf_weights_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _tfidf_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    hashed = _hashed(spark, data_dir)
+    hashed = _hashed(spark, data_dir, stored=True)
     return features.fit_idf(hashed).transform(hashed)
 
 

@@ -109,7 +109,7 @@ def teach_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def _seed_parts(spark: SparkSession, data_dir: str):
     corpus = context.posts(spark, data_dir)
     seed = sampling.seed_slice(corpus, context.SEED_SIZE).persist()
-    feature_model, _ = context.fit_seed_features(spark, seed, context.cleaner(spark, data_dir))
+    feature_model, _ = context.fit_seed_features(spark, seed, context.cleaner(spark, data_dir), save=False)
     parts = sampling.stratified_split(seed, 0.1, 7)
     rows = feature_model.transform(seed.join(parts.select("id", "is_validation"), "id")).select(
         "id", "target", "is_validation", "features", model_ops.binary_label().alias("label")

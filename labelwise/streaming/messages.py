@@ -93,7 +93,13 @@ def decode_message(value: bytes | None) -> tuple:
     if target is not None:
         if isinstance(target, bool) or not isinstance(target, (int, float)):
             return _reject("bad_field")
-        target = None if isinstance(target, float) and math.isnan(target) else float(target)
+        if isinstance(target, float) and math.isnan(target):
+            target = None
+        else:
+            try:
+                target = float(target)
+            except OverflowError:
+                target = math.copysign(math.inf, target)
     fields = []
     for name in STRING_FIELDS:
         v = obj.get(name)
