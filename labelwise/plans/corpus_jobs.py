@@ -151,7 +151,7 @@ def split_corpus_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored
 
 
-# Reference SQL (DuckDB) for the deterministic jobs above; tests compare the jobs with it.
+# Expected-result SQL (DuckDB) for the deterministic jobs above; tests compare the jobs with it.
 
 CLASS_DISTRIBUTION_SQL = """
 SELECT target, count(*) AS n_rows, count(DISTINCT id) AS n_ids,

@@ -138,7 +138,7 @@ def annotator_agreement_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_ops.evaluate(pairs, prediction_col="label")
 
 
-# Reference SQL (DuckDB) for the deterministic job above; tests compare the job with it.
+# Expected-result SQL (DuckDB) for the deterministic job above; tests compare the job with it.
 
 ANNOTATOR_AGREEMENT_SQL = """
 WITH p AS (SELECT DISTINCT target, id, date, flag, "user", text FROM posts WHERE target IN (0.0, 4.0)),

@@ -76,7 +76,7 @@ def keyword_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyword_search(docs, requests)
 
 
-# Reference SQL (DuckDB) for the deterministic jobs above; tests compare the jobs with it.
+# Expected-result SQL (DuckDB) for the deterministic jobs above; tests compare the jobs with it.
 
 ATTACH_LABELS_SQL = """
 SELECT DISTINCT l.target, p.id, p.date, p.flag, p."user", p.text

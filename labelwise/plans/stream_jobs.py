@@ -114,7 +114,7 @@ def evaluate_on_streamed_test_job(spark: SparkSession, data_dir: str) -> DataFra
     return model_ops.evaluate(scored)
 
 
-# Reference SQL (DuckDB) for topic_health; tests compare the job with it.
+# Expected-result SQL (DuckDB) for topic_health; tests compare the job with it.
 
 TOPIC_HEALTH_SQL = """
 WITH m AS (SELECT "partition", "offset", "timestamp", value FROM post_messages),

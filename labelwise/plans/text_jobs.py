@@ -58,7 +58,7 @@ def resolve_slang_lexicon_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolve_slang(read_table(spark, data_dir, "slang_terms", spread=False))
 
 
-# Reference SQL (DuckDB) for the deterministic jobs above; tests compare the jobs with it.
+# Expected-result SQL (DuckDB) for the deterministic jobs above; tests compare the jobs with it.
 # DuckDB's regular expressions need the white-space class spelled out.
 
 STRIP_TAGS_SQL = r"""

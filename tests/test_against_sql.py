@@ -1,4 +1,4 @@
-"""Each deterministic job equals its reference SQL run by DuckDB over the same tables."""
+"""Each deterministic job equals its expected-result SQL run by DuckDB over the same tables."""
 
 from __future__ import annotations
 

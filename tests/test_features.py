@@ -1,4 +1,4 @@
-"""Tokens, hashed counts and IDF weights, checked against a plain Python reference."""
+"""Tokens, hashed counts and IDF weights, checked against a plain Python implementation."""
 
 from __future__ import annotations
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from helpers import assert_same_rows, spark_rows
 from labelwise.operators import labels as label_ops

@@ -11,6 +11,7 @@ from labelwise.sources import tables
 from labelwise.streaming import messages as stream_ops
 
 
+# Made-up message values, several deliberately broken, one per reject reason.
 @pytest.mark.parametrize(
     "value, reason",
     [
@@ -53,8 +54,13 @@ def _write(spark, folder, rows):
 def test_upsert_fixture_and_restart(spark):
     import datetime as dt
 
-    t = lambda s: dt.datetime(2026, 1, 1, 0, 0, s)
-    enc = lambda d: json.dumps(d).encode()
+    def t(second):
+        return dt.datetime(2026, 1, 1, 0, 0, second)
+
+    def enc(fields):
+        return json.dumps(fields).encode()
+
+    # Made-up messages: an edit, a cut-off object, one without an id, and a late edit.
     source = tables.fresh_path(spark, "topic")
     _write(spark, source, [
         _message(0, 0, t(1), enc({"id": 1, "text": "old"})),
