@@ -6,6 +6,8 @@ checkpoint folder and return what they wrote, read back.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from labelwise.plans import context
 from labelwise.sources import tables
 from labelwise.streaming import messages as stream_ops
 
+log = logging.getLogger(__name__)
+
 SPLIT_SIZES = (10_000, 10_000, 100_000)
 SAMPLE_SIZE = 1000
 SAMPLE_SEED = 7
@@ -147,7 +151,9 @@ def split_corpus(
 def split_corpus_job(spark: SparkSession, data_dir: str) -> DataFrame:
     posts = context.posts(spark, data_dir)
     out = tables.fresh_path(spark, "corpus-split")
-    stored, _ = split_corpus(posts, out, size_rule=fitted_split_sizes)
+    stored, counts = split_corpus(posts, out, size_rule=fitted_split_sizes)
+    for row in counts.orderBy("split", "target").collect():
+        log.info("split_corpus: %s target %s: %d rows", row["split"], row["target"], row["n_rows"])
     return stored
 
 

@@ -80,3 +80,35 @@ def test_tuning_marks_one_best(spark, sf0001):
     assert sum(r["best"] for r in rows) == 1
     best = min(rows, key=lambda r: (r["val_loss"], r["trial"]))
     assert best["best"]
+
+
+def test_predictions_follow_the_weights(spark, sf0001):
+    """p_positive = sigmoid(w.x + b) with x the seed-fitted TF-IDF rows; metrics follow p."""
+    import pandas as pd
+
+    from labelwise.plans import feature_jobs, model_jobs
+
+    weights = {r["bucket"]: r["weight"] for r in model_jobs.train_classifier_job(spark, sf0001).collect()}
+    rows = feature_jobs.tfidf_seed_fitted_job(spark, sf0001).toPandas()
+    margin = rows.assign(w=rows["bucket"].map(weights) * rows["value"]).groupby("id")["w"].sum()
+    preds = model_jobs.predict_sentiment_job(spark, sf0001).toPandas().set_index("id")
+    assert len(preds) > 0
+    for ident, row in preds.iterrows():
+        p = 1 / (1 + math.exp(-(margin.get(ident, 0.0) + weights[-1])))
+        assert math.isclose(row["p_positive"], p, rel_tol=1e-3)
+        assert row["prediction"] == (4.0 if row["p_positive"] > 0.5 else 0.0)
+
+    from labelwise.plans import context
+
+    targets = context.posts(spark, sf0001).select("id", "target").dropDuplicates(["id"]).toPandas()
+    scored = preds.join(targets.set_index("id"), how="inner")
+    scored = scored[scored["target"].isin([0.0, 4.0])]
+    m = model_jobs.evaluate_model_job(spark, sf0001).first()
+    assert m["n"] == len(scored)
+    if len(scored):
+        acc = (scored["prediction"] == scored["target"]).mean()
+        p_true = scored["p_positive"].where(scored["target"] == 4.0, 1 - scored["p_positive"])
+        loss = (-p_true.clip(lower=1e-15).map(math.log)).mean()
+        assert math.isclose(m["acc"], acc, rel_tol=1e-9)
+        assert math.isclose(m["loss"], loss, rel_tol=1e-6)
+    assert isinstance(scored, pd.DataFrame)
