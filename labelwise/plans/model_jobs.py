@@ -19,6 +19,7 @@ from labelwise.operators.corpus import POST_COLUMNS, is_labelled
 from labelwise.plans import context
 from labelwise.plans.active_learning import query_round
 from labelwise.sources import tables
+from labelwise.sources.tables import materialize
 
 log = logging.getLogger(__name__)
 
@@ -52,22 +53,22 @@ def _pool_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def select_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    scored = _pool_scores(spark, data_dir).persist()
+    scored = materialize(_pool_scores(spark, data_dir))
     return selection.select_batch(scored, context.BATCH_SIZE)
 
 
 def select_per_group_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    scored = _pool_scores(spark, data_dir).persist()
+    scored = materialize(_pool_scores(spark, data_dir))
     return selection.select_per_group(scored, context.BATCH_SIZE, group_col="user")
 
 
 def batchwise_selection_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    scored = _pool_scores(spark, data_dir).persist()
+    scored = materialize(_pool_scores(spark, data_dir))
     return selection.batchwise_selection(scored, context.BATCH_SIZE)
 
 
 def split_picked_remaining_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    scored = _pool_scores(spark, data_dir).persist()
+    scored = materialize(_pool_scores(spark, data_dir))
     picks = selection.select_batch(scored, context.BATCH_SIZE).select("id", F.lit(True).alias("picked"))
     return scored.join(picks, "id", "left").select(
         "id", "user", "text", F.coalesce(F.col("picked"), F.lit(False)).alias("picked")
@@ -81,7 +82,7 @@ def _query_round(spark: SparkSession, data_dir: str):
     its features, as the next round's input.
     """
     fitted = context.seed_model(spark, data_dir)
-    pool = fitted.featurize(fitted.outside_seed()).select(*POST_COLUMNS, "features").persist()
+    pool = materialize(fitted.featurize(fitted.outside_seed()).select(*POST_COLUMNS, "features"))
     labels = context.post_labels(spark, data_dir)
     result = query_round(pool, fitted.classifier, labels, context.BATCH_SIZE, pool.count())
     remaining_path = tables.fresh_path(spark, "remaining-pool")
@@ -108,13 +109,13 @@ def teach_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _seed_parts(spark: SparkSession, data_dir: str):
     corpus = context.posts(spark, data_dir)
-    seed = sampling.seed_slice(corpus, context.SEED_SIZE).persist()
+    seed = materialize(sampling.seed_slice(corpus, context.SEED_SIZE))
     feature_model, _ = context.fit_seed_features(spark, seed, context.cleaner(spark, data_dir), save=False)
     parts = sampling.stratified_split(seed, 0.1, 7)
     rows = feature_model.transform(seed.join(parts.select("id", "is_validation"), "id")).select(
         "id", "target", "is_validation", "features", model_ops.binary_label().alias("label")
     )
-    return rows.persist()
+    return materialize(rows)
 
 
 def tune_regularization_job(spark: SparkSession, data_dir: str, trials: int = 1) -> DataFrame:

@@ -102,7 +102,7 @@ def evaluate_on_streamed_test_job(spark: SparkSession, data_dir: str) -> DataFra
     test = ingest_test_stream(spark, data_dir).table(spark).where(corpus_ops.is_labelled("target"))
     valid = corpus_ops.valid_posts(context.posts(spark, data_dir))
     candidates = valid.join(test_message_ids(spark, data_dir), "id", "left_anti")
-    train_rows = take_smallest(candidates, "id", context.SEED_SIZE).persist()
+    train_rows = tables.materialize(take_smallest(candidates, "id", context.SEED_SIZE))
     feature_model = tfidf_pipeline(context.cleaner(spark, data_dir)).fit(train_rows)
     train = feature_model.transform(train_rows).select(
         "features", model_ops.binary_label().alias("label")
