@@ -113,17 +113,20 @@ def class_distribution(posts: DataFrame) -> DataFrame:
 
 
 def author_balance(valid: DataFrame) -> DataFrame:
-    """Per author (null is one author): valid posts, positives, positive share, corpus share."""
+    """Per author (null is one author): valid posts, positives, positive share, corpus share.
+
+    Authors can number in the millions, so the corpus total comes from its own
+    aggregation rather than a window over the per-author table.
+    """
     per_author = valid.groupBy("user").agg(
         F.count(F.lit(1)).alias("n_posts"),
         F.count_if(F.col("target") == POSITIVE).alias("n_pos"),
     )
-    # One row per author reaches this window, a table far smaller than the corpus.
-    total = F.sum("n_posts").over(Window.partitionBy())
+    total = valid.count()
     return per_author.select(
         "user",
         "n_posts",
         "n_pos",
         (F.col("n_pos") / F.col("n_posts")).alias("pos_share"),
-        (F.col("n_posts") / total).alias("corpus_share"),
+        (F.col("n_posts") / F.lit(max(total, 1))).alias("corpus_share"),
     )

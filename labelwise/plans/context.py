@@ -27,7 +27,8 @@ def posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def post_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "post_labels")
+    """The annotator's labels; only ever joined, so the scan is not spread."""
+    return read_table(spark, data_dir, "post_labels", spread=False)
 
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
