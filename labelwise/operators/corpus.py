@@ -9,8 +9,9 @@ Three views of the corpus are used throughout:
 * validate_posts: every distinct row with a status explaining why it is, or
   is not, usable.
 
-All three deduplicate with aggregations that combine map-side, so a key held
-by a large share of rows is collapsed before it is shuffled.
+All three decide on a narrow (id, row fingerprint) table first, with
+aggregations that combine map-side, so a key held by a large share of rows is
+collapsed before it is shuffled and whole rows cross the network only once.
 """
 
 from __future__ import annotations
@@ -30,30 +31,61 @@ def is_labelled(target: Column | str = "target") -> Column:
     return c.isin(*CLASS_VALUES)
 
 
-def _single_row_ids(distinct_rows: DataFrame, id_col: str) -> DataFrame:
-    """Distinct rows whose id appears on exactly one of them."""
-    single = (
-        distinct_rows.groupBy(id_col)
+def row_fingerprint(cols: list[str]) -> Column:
+    """A 96-bit fingerprint of a row: two independent hashes over every column.
+
+    Each column's null flag is hashed next to its value, so a value moving to
+    another column, or a null, changes the fingerprint.
+    """
+    parts = [x for c in cols for x in (F.col(c), F.col(c).isNull())]
+    return F.struct(F.xxhash64(*parts).alias("h64"), F.hash(*parts).alias("h32"))
+
+
+def ids_on_one_distinct_row(rows: DataFrame, id_col: str = "id") -> DataFrame:
+    """Ids held by exactly one distinct row of ``rows`` (one narrow column out).
+
+    Only (id, fingerprint) pairs are shuffled, never whole rows, and both
+    aggregations combine map-side, so a hot id collapses before the shuffle.
+    """
+    fingerprinted = rows.select(id_col, row_fingerprint(rows.columns).alias("_fp")).distinct()
+    return (
+        fingerprinted.groupBy(id_col)
         .agg(F.count(F.lit(1)).alias("_rows"))
         .where(F.col("_rows") == 1)
         .select(id_col)
     )
-    return distinct_rows.join(single, id_col, "left_semi")
+
+
+def _rows_of_ids(rows: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
+    """Distinct rows whose id is in ``ids``.
+
+    The semi join partitions the rows by id, so removing exact repeats after
+    it needs no second shuffle.
+    """
+    return rows.join(ids, id_col, "left_semi").distinct()
 
 
 def documents(posts: DataFrame, id_col: str = "id") -> DataFrame:
     """Distinct posts rows whose id is on no other distinct row."""
-    return _single_row_ids(posts.select(*POST_COLUMNS).distinct(), id_col).select(*POST_COLUMNS)
+    rows = posts.select(*POST_COLUMNS)
+    return _rows_of_ids(rows, ids_on_one_distinct_row(rows, id_col), id_col).select(*POST_COLUMNS)
+
+
+def labelled_rows(posts: DataFrame, id_col: str = "id") -> DataFrame:
+    """Rows labelled 0.0 or 4.0 with a non-null id, repeats kept."""
+    return posts.select(*POST_COLUMNS).where(is_labelled("target") & F.col(id_col).isNotNull())
+
+
+def valid_ids(posts: DataFrame, id_col: str = "id") -> DataFrame:
+    """Ids of the valid posts, as one narrow column."""
+    return ids_on_one_distinct_row(labelled_rows(posts, id_col), id_col)
 
 
 def valid_posts(posts: DataFrame, id_col: str = "id") -> DataFrame:
     """Distinct rows labelled 0.0 or 4.0 with a non-null id held by no other such row."""
-    labelled = (
-        posts.select(*POST_COLUMNS)
-        .where(is_labelled("target") & F.col(id_col).isNotNull())
-        .distinct()
+    return _rows_of_ids(labelled_rows(posts, id_col), valid_ids(posts, id_col), id_col).select(
+        *POST_COLUMNS
     )
-    return _single_row_ids(labelled, id_col).select(*POST_COLUMNS)
 
 
 def validate_posts(posts: DataFrame) -> DataFrame:
@@ -63,15 +95,22 @@ def validate_posts(posts: DataFrame) -> DataFrame:
     duplicate_id (the id is on two or more distinct rows, whatever their
     status), valid.
     """
-    distinct_rows = posts.select(*POST_COLUMNS).distinct()
-    per_id = distinct_rows.groupBy("id").agg(F.count(F.lit(1)).alias("_rows"))
+    rows = posts.select(*POST_COLUMNS)
+    # Distinct rows per id, counted on the narrow (id, fingerprint) table.
+    per_id = (
+        rows.select("id", row_fingerprint(POST_COLUMNS).alias("_fp"))
+        .distinct()
+        .groupBy("id")
+        .agg(F.count(F.lit(1)).alias("_rows"))
+    )
     status = (
         F.when(~is_labelled("target") | F.col("target").isNull(), F.lit("bad_target"))
         .when(F.col("text").isNull(), F.lit("null_text"))
         .when(F.coalesce(F.col("_rows"), F.lit(1)) >= 2, F.lit("duplicate_id"))
         .otherwise(F.lit("valid"))
     )
-    return distinct_rows.join(per_id, "id", "left").select(*POST_COLUMNS, status.alias("status"))
+    joined = rows.join(per_id, "id", "left").distinct()
+    return joined.select(*POST_COLUMNS, status.alias("status"))
 
 
 def write_validated(posts: DataFrame, valid_path: str, quarantine_path: str) -> DataFrame:

@@ -20,7 +20,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labelwise.operators.corpus import POST_COLUMNS, valid_posts
+from labelwise.operators.corpus import POST_COLUMNS, labelled_rows, valid_ids, valid_posts
 from labelwise.sources.tables import materialize
 
 # Below this many rows a single ordered limit is cheaper than the quantile passes.
@@ -103,8 +103,18 @@ def take_smallest(
 
 
 def seed_slice(posts: DataFrame, n: int = 10_000) -> DataFrame:
-    """The n valid posts with the smallest ids (all of them if fewer)."""
-    return take_smallest(valid_posts(posts), "id", n, tiebreak="id")
+    """The n valid posts with the smallest ids (all of them if fewer).
+
+    The cutoff id is found on the narrow table of valid ids; only rows at or
+    below it are then read (the bound reaches the Parquet scan) and deduplicated.
+    """
+    ids = materialize(valid_ids(posts))
+    cut = rank_cutoff(ids.withColumn("_id", F.col("id")), "id", n, "_id", stored=True)
+    rows = labelled_rows(posts)
+    if cut is not None:
+        rows = rows.where(F.col("id") <= F.lit(cut[0]))
+        ids = ids.where(F.col("id") <= F.lit(cut[0]))
+    return rows.join(ids, "id", "left_semi").distinct().select(*POST_COLUMNS)
 
 
 def exact_sample(posts: DataFrame, n: int, seed: int) -> DataFrame:

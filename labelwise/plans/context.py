@@ -22,8 +22,10 @@ BATCH_SIZE = 5000
 DEFAULT_C = 1.0
 
 
-def posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "posts")
+def posts(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
+    """The corpus. Jobs that start with a shuffle read it as it is; row-wise
+    jobs (cleaning, exports) pass ``spread`` to use every core on a small file."""
+    return read_table(spark, data_dir, "posts", spread=spread)
 
 
 def post_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +34,7 @@ def post_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The test topic's messages; decoding them is row-wise Python work, so the scan is spread."""
     return read_table(spark, data_dir, "post_messages")
 
 

@@ -27,7 +27,7 @@ SPLIT_SEED = 7
 
 def csv_round_trip_strings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write posts as CSV twice into one folder (the second replaces the first), read as text."""
-    posts = context.posts(spark, data_dir)
+    posts = context.posts(spark, data_dir, spread=True)
     path = tables.fresh_path(spark, "posts-csv")
     tables.write_csv(posts, path)
     tables.write_csv(posts, path)
@@ -36,7 +36,7 @@ def csv_round_trip_strings_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_read_typed_job(spark: SparkSession, data_dir: str) -> DataFrame:
     path = tables.fresh_path(spark, "posts-csv")
-    tables.write_csv(context.posts(spark, data_dir), path)
+    tables.write_csv(context.posts(spark, data_dir, spread=True), path)
     return tables.read_csv(spark, path, tables.POST_SCHEMA, strict=True)
 
 
@@ -49,7 +49,7 @@ def load_pool_index(spark: SparkSession, csv_path: str, table_path: str) -> Data
 
 def load_pool_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
     csv_path = tables.fresh_path(spark, "pool-csv")
-    tables.write_csv(context.posts(spark, data_dir), csv_path)
+    tables.write_csv(context.posts(spark, data_dir, spread=True), csv_path)
     table_path = tables.fresh_path(spark, "pool-index")
     load_pool_index(spark, csv_path, table_path)
     return load_pool_index(spark, csv_path, table_path)
@@ -57,13 +57,13 @@ def load_pool_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bulk_load_search_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
     path = tables.fresh_path(spark, "search-index")
-    tables.write_json_lines(context.posts(spark, data_dir), path, mode="append")
+    tables.write_json_lines(context.posts(spark, data_dir, spread=True), path, mode="append")
     return tables.read_json_lines(spark, path, tables.POST_STRING_SCHEMA)
 
 
 def publish_test_messages_job(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = tables.fresh_path(spark, "posts-topic")
-    stream_ops.publish(context.posts(spark, data_dir), "posts-test", folder=folder)
+    stream_ops.publish(context.posts(spark, data_dir, spread=True), "posts-test", folder=folder)
     return spark.read.parquet(folder).select("key", "value")
 
 

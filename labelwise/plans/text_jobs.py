@@ -12,7 +12,7 @@ from labelwise.sources.tables import read_table
 
 
 def _per_post(spark: SparkSession, data_dir: str, result, name: str = "result") -> DataFrame:
-    return context.posts(spark, data_dir).select("id", "text", result.alias(name))
+    return context.posts(spark, data_dir, spread=True).select("id", "text", result.alias(name))
 
 
 def strip_tags_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +49,7 @@ def clean_text_job(spark: SparkSession, data_dir: str) -> DataFrame:
     path = fresh_path(spark, "text-cleaner")
     context.cleaner(spark, data_dir).write().overwrite().save(path)
     cleaner = TextCleaner.load(path)
-    return cleaner.transform(context.posts(spark, data_dir).select("id", "text")).select(
+    return cleaner.transform(context.posts(spark, data_dir, spread=True).select("id", "text")).select(
         "id", "text", F.col(cleaner.getOutputCol()).alias("text_clean")
     )
 
