@@ -109,7 +109,7 @@ def seed_slice(posts: DataFrame, n: int = 10_000) -> DataFrame:
     below it are then read (the bound reaches the Parquet scan) and deduplicated.
     """
     ids = materialize(valid_ids(posts))
-    cut = rank_cutoff(ids.withColumn("_id", F.col("id")), "id", n, "_id", stored=True)
+    cut = rank_cutoff(ids.withColumn("_tie", F.col("id")), "id", n, "_tie", stored=True)
     rows = labelled_rows(posts)
     if cut is not None:
         rows = rows.where(F.col("id") <= F.lit(cut[0]))
@@ -118,12 +118,21 @@ def seed_slice(posts: DataFrame, n: int = 10_000) -> DataFrame:
 
 
 def exact_sample(posts: DataFrame, n: int, seed: int) -> DataFrame:
-    """Exactly n distinct valid posts, uniformly without replacement; fails if too few."""
-    valid = valid_posts(posts).withColumn("_order", hash_order(seed, salt="sample"))
-    total = valid.count()
+    """Exactly n distinct valid posts, uniformly without replacement; fails if too few.
+
+    The sample is drawn on the stored narrow table of valid ids; only the n
+    sampled rows are then fetched and deduplicated.
+    """
+    keys = materialize(
+        valid_ids(posts).select(
+            "id", hash_order(seed, salt="sample").alias("_order"), F.col("id").alias("_tie")
+        )
+    )
+    total = keys.count()
     if total < n:
         raise ValueError(f"asked for {n} rows but only {total} valid rows exist")
-    return take_smallest(valid, "_order", n, total=total).select(*POST_COLUMNS)
+    sampled = keys.where(_smallest_rows(keys, "_order", n, total)).select("id")
+    return labelled_rows(posts).join(sampled, "id", "left_semi").distinct().select(*POST_COLUMNS)
 
 
 def split_sizes_check(total: int, seed_size: int, test_size: int, pool_size: int) -> None:
@@ -134,6 +143,14 @@ def split_sizes_check(total: int, seed_size: int, test_size: int, pool_size: int
         )
 
 
+def _smallest_rows(keys: DataFrame, key: str, n: int, total: int) -> Column:
+    """A condition that holds on the n rows of stored ``keys`` smallest by (key, _tie)."""
+    if n <= 0:
+        return F.lit(False)
+    cut = rank_cutoff(keys, key, n, "_tie", total=total, stored=True)
+    return F.lit(True) if cut is None else _le(key, "_tie", cut)
+
+
 def assign_splits(
     posts: DataFrame,
     seed_size: int = 10_000,
@@ -149,34 +166,31 @@ def assign_splits(
     them and pool a uniform sample of what test leaves. ``size_rule``, when
     given, picks the three sizes from the number of valid rows.
 
-    The (id, order) pairs of the valid rows are stored once and every cutoff is
-    found from that stored copy; the corpus itself is read once more at the end.
+    Every cutoff is found on a stored narrow table of (id, order) for the valid
+    ids; whole rows are read and deduplicated once, when the split is applied.
     """
-    valid = valid_posts(posts).withColumn("_order", hash_order(seed, salt="split"))
-    keys = materialize(valid.select("id", "_order"))
+    order = hash_order(seed, salt="split")
+    keys = materialize(
+        valid_ids(posts).select("id", order.alias("_order"), F.col("id").alias("_tie"))
+    )
     total = keys.count()
     if size_rule is not None:
         seed_size, test_size, pool_size = size_rule(total)
     split_sizes_check(total, seed_size, test_size, pool_size)
-    seed_cut = rank_cutoff(keys, "id", seed_size, total=total, stored=True) if seed_size else (None, None)
-    if seed_size == 0:
-        in_seed = F.lit(False)
-    else:
-        in_seed = F.lit(True) if seed_cut is None else (F.col("id") <= F.lit(seed_cut[1]))
+    in_seed = _smallest_rows(keys, "id", seed_size, total)
     rest = keys.where(~in_seed)
     rest_total = total - seed_size
-    test_cut = rank_cutoff(rest, "_order", test_size, total=rest_total, stored=True) if test_size else None
-    pool_cut = rank_cutoff(rest, "_order", test_size + pool_size, total=rest_total, stored=True)
-    split = F.when(in_seed, F.lit("seed"))
-    if test_size:
-        split = split.when(
-            F.lit(True) if test_cut is None else _le("_order", "id", test_cut), F.lit("test")
-        )
-    split = split.when(
-        F.lit(True) if pool_cut is None else _le("_order", "id", pool_cut), F.lit("pool")
+    in_test = _smallest_rows(rest, "_order", test_size, rest_total)
+    in_test_or_pool = _smallest_rows(rest, "_order", test_size + pool_size, rest_total)
+    split = (
+        F.when(in_seed, F.lit("seed"))
+        .when(in_test, F.lit("test"))
+        .when(in_test_or_pool, F.lit("pool"))
+    )
+    labelled = valid_posts(posts).withColumn("_order", order).withColumn("_tie", F.col("id"))
+    return labelled.withColumn("split", split).where(F.col("split").isNotNull()).select(
+        "split", *POST_COLUMNS
     )
-    labelled = valid.withColumn("split", split)
-    return labelled.where(F.col("split").isNotNull()).select("split", *POST_COLUMNS)
 
 
 def validation_quotas(class_counts: dict, fraction: float) -> dict:
