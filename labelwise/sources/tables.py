@@ -76,7 +76,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Tru
     df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
     if spread:
         target = min(spark.sparkContext.defaultParallelism, MAX_SPREAD)
-        if df.rdd.getNumPartitions() < target:
+        try:
+            partitions = df.rdd.getNumPartitions()
+        except Exception:  # sessions without RDD access keep the scan as it is
+            return df
+        if partitions < target:
             df = df.repartition(target)
     return df
 
@@ -146,9 +150,13 @@ def work_root(spark: SparkSession) -> str:
     when none is configured.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    root = sc.getCheckpointDir()
     if root:
         return root.rstrip("/")
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        sc.setCheckpointDir(configured)
+        return sc.getCheckpointDir().rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     import tempfile
