@@ -29,7 +29,6 @@ TOLERANCE = 1e-10
 # smaller than this spend more time scheduling than computing.
 ROWS_PER_FIT_PARTITION = 100_000
 LOG_LOSS_EPS = 1e-15
-C_RANGE = (math.exp(-6), math.exp(1))
 
 
 def binary_label(target: Column | str = "target") -> Column:

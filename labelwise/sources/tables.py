@@ -25,13 +25,6 @@ POST_SCHEMA = T.StructType(
     ]
 )
 POST_STRING_SCHEMA = T.StructType([T.StructField(f.name, T.StringType()) for f in POST_SCHEMA])
-LABEL_SCHEMA = T.StructType(
-    [
-        T.StructField("target", T.DoubleType()),
-        T.StructField("id", T.LongType()),
-        T.StructField("user", T.StringType()),
-    ]
-)
 
 # What the CSV reader reports for an unquoted empty field. The writer puts a
 # null as an unquoted empty field and an empty string as "", so only a null
