@@ -58,7 +58,9 @@ def resume_test_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the first half of each partition, stop, then resume over everything.
 
     The message files for the second run are the first half plus a new file
-    with the rest, as a topic looks after more messages arrive.
+    with the rest, as a topic looks after more messages arrive. The table is
+    snapshotted between the runs, so the final read merges that snapshot with
+    the second run's batches.
     """
     messages = context.messages(spark, data_dir)
     median = messages.groupBy("partition").agg(
@@ -69,6 +71,7 @@ def resume_test_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     marked.where("_early").drop("_median", "_early").write.mode("overwrite").parquet(f"{source}/part=1")
     ingest = stream_ops.TestTableIngest(tables.fresh_path(spark, "test-table"))
     ingest.run(stream_ops.read_message_stream(spark, folder=f"{source}/*"))
+    ingest.snapshot(spark)
     marked.where(~F.col("_early")).drop("_median", "_early").write.mode("overwrite").parquet(
         f"{source}/part=2"
     )

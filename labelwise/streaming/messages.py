@@ -244,6 +244,10 @@ class TestTableIngest:
             return spark.createDataFrame([], "id bigint, target double, date string, flag string, user string, text string")
         return latest.select("id", "target", "date", "flag", "user", "text")
 
+    def snapshot(self, spark: SparkSession) -> int | None:
+        """Store the test table as of the last batch; later reads start from it."""
+        return changelog.snapshot(spark, self.table_path, ["id"], VERSION_ORDER)
+
     def rejects(self, spark: SparkSession) -> DataFrame:
         log = changelog.read_log(spark, self.rejects_path)
         if log is None:

@@ -103,3 +103,21 @@ def test_label_picks_splits_matched_and_unmatched(spark):
     assert sorted(labelled.collect(), key=repr) == sorted(label_ops.attach_labels(picked, labels).collect(), key=repr)
     assert sorted((r["id"], r["target"]) for r in labelled.collect() if r["target"] is not None) == [(1, 0.0), (2, 0.0), (2, 4.0)]
     assert [r["id"] for r in unmatched.collect()] == [4]
+
+
+def test_changelog_snapshot_gives_the_same_view(spark, tmp_path):
+    path = str(tmp_path / "log")
+
+    def rows(items):
+        return spark.createDataFrame(items, "k long, v string, ver long")
+
+    changelog.write_batch(rows([(1, "a", 1), (2, "b", 1)]), path, 0)
+    changelog.write_batch(rows([(1, "c", 2)]), path, 1)
+    assert changelog.snapshot(spark, path, ["k"], ["ver"]) == 1
+    changelog.write_batch(rows([(2, "d", 3), (3, "e", 1)]), path, 2)
+    changelog.write_batch(rows([(1, "late", 0)]), path, 3)
+    got = {r["k"]: r["v"] for r in changelog.read_latest(spark, path, ["k"], ["ver"]).collect()}
+    assert got == {1: "c", 2: "d", 3: "e"}
+    assert changelog.snapshot(spark, path, ["k"], ["ver"]) == 3
+    again = {r["k"]: r["v"] for r in changelog.read_latest(spark, path, ["k"], ["ver"]).collect()}
+    assert again == got
