@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from labelwise.sources.tables import materialize
+
 TERM_PATTERN = r"[\p{L}\p{M}\p{Nd}]+"
 K1 = 1.2
 B = 0.75
@@ -42,12 +44,14 @@ def keyword_search(
     ties go to the smaller id, then to the text in code-point order.
     """
     # Documents with the same id and text score alike; count them once, with a multiplicity.
-    grouped = (
+    # Stored once: the statistics pass and the postings both read it.
+    counted = materialize(
         docs.where(F.col(text_col).isNotNull())
         .groupBy(id_col, text_col)
         .agg(F.count(F.lit(1)).alias("copies"))
-        .select(id_col, text_col, "copies", terms(text_col).alias("_terms"))
-        .withColumn("_len", F.size("_terms"))
+    )
+    grouped = counted.select(id_col, text_col, "copies", terms(text_col).alias("_terms")).withColumn(
+        "_len", F.size("_terms")
     )
     stats = grouped.agg(
         F.sum("copies").alias("n_docs"), (F.sum(F.col("_len") * F.col("copies"))).alias("n_terms")
