@@ -100,3 +100,21 @@ def test_resume_equals_single_run(spark, sf001):
     once = stream_jobs.ingest_test_stream_job(spark, sf001)
     resumed = stream_jobs.resume_test_stream_job(spark, sf001)
     assert sorted(map(tuple, once.collect()), key=repr) == sorted(map(tuple, resumed.collect()), key=repr)
+
+
+def test_stream_scores_match_batch_scoring(spark, sf001):
+    from labelwise.operators import model as model_ops
+    from labelwise.plans import context, stream_jobs
+
+    fitted = context.seed_model(spark, sf001)
+    scorer = stream_ops.StreamScorer(
+        tables.fresh_path(spark, "scores"),
+        featurize=fitted.featurize,
+        score=lambda df: model_ops.positive_probability(fitted.classifier, df),
+    )
+    scorer.run(context.message_stream(spark, sf001))
+    streamed = {r["id"]: r["p_positive"] for r in scorer.scores(spark).collect()}
+    table = context.with_text(stream_jobs.ingest_test_stream(spark, sf001).table(spark))
+    batch = {r["id"]: r["p_positive"] for r in fitted.score(table).select("id", "p_positive").collect()}
+    assert streamed.keys() == batch.keys() and len(batch) > 0
+    assert all(abs(streamed[i] - batch[i]) <= 1e-9 + 1e-6 * abs(batch[i]) for i in batch)
