@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelwise.llm import mixing, quality, sharding
+from labelwise.llm import contamination, mixing, privacy, quality, secrets, sharding, simhash, tokens
 
 SHARDS = 40
 
@@ -40,3 +40,72 @@ def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SimHash fingerprint of every document and the group of near-duplicates it belongs to."""
+    groups = simhash.near_duplicates(_table(spark, data_dir, "documents"))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents repeat passages of benchmark items, how many words, and of which items."""
+    hits = contamination.benchmark_hits(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    return hits.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def _joined_spans(spans: Column) -> Column:
+    """``kind:start:end`` of every span, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds personal data or words that reveal it."""
+    found = privacy.find_spans(_table(spark, data_dir, "documents"))
+    base = F.filter("spans", lambda s: s["kind"].isin(*privacy.PATTERNS))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id",
+        *map(count, privacy.PATTERNS),
+        F.sha2(_joined_spans(base), 256).alias("base_sha256"),
+        _joined_spans(F.col("spans")).alias("spans"),
+    )
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens, words and characters of every document, for token budgets."""
+    counted = tokens.with_token_counts(_table(spark, data_dir, "documents"), tokens.read_vocabulary())
+    return counted.select(
+        "doc_id",
+        "source",
+        "n_tokens",
+        mixing.word_count(F.col("text")).alias("n_words"),
+        F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("n_characters"),
+    )
+
+
+def leaked_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds passwords, keys or tokens."""
+    docs = _table(spark, data_dir, "documents")
+    found = secrets.find_secrets(docs, secrets.fit(docs))
+    base = F.filter("secrets", lambda s: s["kind"] != "learned")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id",
+        *map(count, secrets.KINDS),
+        F.sha2(_joined_spans(base), 256).alias("base_sha256"),
+        _joined_spans(F.col("secrets")).alias("spans"),
+    )
