@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelwise.llm import contamination, mixing, privacy, quality, secrets, sharding, simhash, tokens
+from labelwise.llm import contamination, mixing, pages, privacy, quality, secrets, sharding, simhash, substrings, tokens
 
 SHARDS = 40
 
@@ -109,3 +109,18 @@ def leaked_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(_joined_spans(base), 256).alias("base_sha256"),
         _joined_spans(F.col("secrets")).alias("spans"),
     )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page, without menus, adverts, comments and other furniture."""
+    raw = _table(spark, data_dir, "pages")
+    extracted = pages.main_text(raw, pages.fit(raw))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def unique_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document remain when passages of earlier documents are removed."""
+    cleaned = substrings.without_repeats(_table(spark, data_dir, "documents"))
+    return cleaned.select(
+        "doc_id", "unique.n_words", "unique.n_removed", F.sha2("unique.kept", 256).alias("kept_sha256")
+    )

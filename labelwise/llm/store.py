@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from labelwise.sources.tables import fresh_path
 
@@ -16,3 +17,20 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = fresh_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+# Tables of up to so many array elements and rows are sent to every executor in
+# a join: at most about 64 MB.
+BROADCAST_ELEMENTS = 2_000_000
+
+
+def small_or_exchanged(df: DataFrame, name: str, array: str) -> DataFrame:
+    """Store a table of a key and an array of small records, for a join with texts.
+
+    Texts are large, so the table is broadcast beyond Spark's own limit, but
+    only after its elements have been counted. A larger table is left to Spark,
+    which exchanges both sides.
+    """
+    table = stored(df, name)
+    elements = table.agg(F.coalesce(F.sum(F.size(array) + 1), F.lit(0))).first()[0]
+    return F.broadcast(table) if elements <= BROADCAST_ELEMENTS else table

@@ -8,7 +8,7 @@ space. Word hashes are 64-bit XXH3 values, equal on every worker.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -72,14 +72,23 @@ def covered(starts: np.ndarray, length: int, size: int) -> np.ndarray:
     return np.cumsum(steps[:-1]) > 0
 
 
-def per_text(function: Callable[[Iterable[bytes]], pa.Array], returns: str) -> Callable[[Column | str], Column]:
+def per_text(function: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
     """A column function from texts to ``returns``; only the text crosses to Python.
 
-    It is marked as non-deterministic so that Spark evaluates it once even
-    where a later filter uses its result.
+    ``function`` gets the texts as bytes, and any further columns as lists. It is
+    marked as non-deterministic so that Spark evaluates it once even where a
+    later filter uses its result.
     """
 
+    # Spark reads the number of columns from the signature.
     def evaluate(values: pa.Array) -> pa.Array:
         return function(text_bytes(values))
 
-    return F.arrow_udf(evaluate, returns).asNondeterministic()
+    def evaluate_with(values: pa.Array, others: pa.Array) -> pa.Array:
+        return function(text_bytes(values), (other.as_py() for other in others))
+
+    def column(text: Column | str, *others: Column | str) -> Column:
+        chosen = evaluate_with if others else evaluate
+        return F.arrow_udf(chosen, returns).asNondeterministic()(text, *others)
+
+    return column
