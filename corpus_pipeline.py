@@ -37,7 +37,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources reach their target weights."""
     times = F.when(F.col("size") > 0, F.col("taken") / F.col("size")).otherwise(0).cast("int")
-    return mixing.mix(docs).withColumn("__turn", F.explode(F.array_repeat(F.lit(1), times))).select(*docs.columns)
+    # Columns of the documents that are named like results step aside.
+    own = {name: f"__own_{name}" for name in mixing.RESULTS if name in docs.columns}
+    mixed = mixing.mix(docs.withColumnsRenamed(own)).withColumn("__turn", F.explode(F.array_repeat(F.lit(1), times)))
+    return mixed.drop(*mixing.RESULTS).withColumnsRenamed({new: name for name, new in own.items()}).select(*docs.columns)
 
 
 def shard_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

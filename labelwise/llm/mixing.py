@@ -33,6 +33,7 @@ BUDGET_SHARE = 1.5
 MAX_EPOCHS = 2
 # Ranges of sort keys in each source; only the rows of one are sorted.
 KEY_RANGES = 65_536
+RESULTS = ("size", "source_size", "target", "taken")
 
 
 def word_count(text: Column) -> Column:
@@ -82,11 +83,10 @@ def mix(
     share: float = BUDGET_SHARE,
 ) -> DataFrame:
     """``docs`` with ``size``, ``source_size``, ``target`` and ``taken``: words, and words taken with repeats."""
-    results = ("size", "source_size", "target", "taken")
     # A hash with 53 bits as a number in (0, 1), then exponential with the quality weight as its rate.
     draw = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(doc_id)), 11) + 0.5) / F.lit(float(1 << 53))
     rows = (
-        docs.drop(*results)
+        docs.drop(*RESULTS)
         .withColumn("size", word_count(F.col(text)))
         .withColumn("__key", -F.log(draw) / quality_weight(F.col(text)))
         .withColumn("__range", F.floor((1 - F.exp(-F.col("__key"))) * KEY_RANGES))

@@ -1,7 +1,7 @@
 """The main text of web pages.
 
-A page is read into a tree of its block elements with a leaf for every run of
-text. Gradient-boosted trees score each node from its text density, the tokens
+A page is read into a tree of its block elements. Text between blocks becomes a
+node of its own. Gradient-boosted trees score each node from its text density, the tokens
 of its tag and attributes and those above it, its depth and its siblings: does
 it hold main text? The decisions are then made together. A node can only be
 kept if everything above it is kept, and among all choices that obey this the
@@ -139,9 +139,22 @@ def read_page(html: str) -> Node:
     reader.feed(html)
     reader.close()
     reader.end_run()
+    _absorb(reader.root)
     return reader.root
 
 
+def _absorb(root: Node) -> None:
+    """Give blocks that hold nothing but text that text, so that both are decided as one."""
+    waiting = [root]
+    while waiting:
+        node = waiting.pop()
+        if node.children and all(child.tag == TEXT for child in node.children) and node.tag not in HIDDEN:
+            node.text = " ".join(child.text for child in node.children)
+            node.linked = sum(child.linked for child in node.children)
+            node.children = []
+        waiting += node.children
+
+
 def nodes_of(root: Node) -> list[Node]:
     """All nodes in page order, without those under hidden elements."""
     found, waiting = [], [root]
@@ -165,7 +178,7 @@ def features(nodes: list[Node]) -> np.ndarray:
     parents = [place.get(id(node.parent), -1) for node in nodes]
     chars, linked = [len(n.text) for n in nodes], [n.linked for n in nodes]
     stops = [n.text.count(".") + n.text.count("!") + n.text.count("?") if n.text else 0 for n in nodes]
-    runs = [int(n.tag == TEXT) for n in nodes]
+    runs = [int(n.text != "") for n in nodes]
     blocks = [1] * count
     for i in range(count - 1, 0, -1):
         parent = parents[i]
@@ -242,7 +255,7 @@ def _labels(nodes: list[Node]) -> list[int]:
     plain = 1 not in state
     for i in range(len(nodes) - 1, -1, -1):
         node = nodes[i]
-        if node.tag == TEXT:
+        if node.text:
             labels[i] = int(state[i] > 0 or (plain and state[i] == 0 and len(node.text) > 80 and 3 * node.linked < len(node.text)))
         if i and labels[i]:
             labels[place[id(node.parent)]] = 1
@@ -251,15 +264,15 @@ def _labels(nodes: list[Node]) -> list[int]:
 
 def _disguise(root: Node, nodes: list[Node], labels: list[int], chance: random.Random) -> None:
     """Add unwanted blocks with text of the page, and take most telling names away."""
-    texts = [n.text for n in nodes if n.tag == TEXT] or ["text"]
-    hosts = [n for n, label in zip(nodes, labels, strict=True) if label and n.tag not in (TEXT, "p", *_HEADINGS)] or [root]
+    texts = [n.text for n in nodes if n.text] or ["text"]
+    hosts = [n for n, label in zip(nodes, labels, strict=True) if label and not n.text] or [root]
     unwanted = []
     for _ in range(chance.randint(2, 6)):
         host, name = chance.choice(hosts), chance.choice(UNWANTED)
         block = Node(chance.choice(("div", "section", "aside", "ul", "form")), frozenset((name,)), host)
         host.children.insert(chance.choice((0, len(host.children))), host.children.pop())
         for _ in range(chance.randint(1, 6)):
-            Node(TEXT, frozenset(), Node(chance.choice(("p", "div", "li")), frozenset(), block), chance.choice(texts))
+            Node(chance.choice(("p", "div", "li")), frozenset(), block, chance.choice(texts))
         unwanted.append(block)
     for node, label in zip(nodes, labels, strict=True):
         if node.tokens and chance.random() < 0.7:

@@ -10,7 +10,8 @@ The model is fitted on a bounded sample: about ``SAMPLE_DOCS`` documents chosen
 by a hash of their id, from which at most ``SAMPLE_WINDOWS`` stretches of tokens
 are kept. What the patterns find is labelled as secret. Each such stretch is
 used twice, the second time with a random value of another alphabet in place of
-the secret, so that the model learns more than the patterns know. Without any
+the secret, and half of the time without the telling word before it, so that the
+model learns more than the patterns know. Without any
 secret in the sample nothing can be learned, and only the patterns apply.
 
 Null text counts as empty. Every row is searched on its own, so repeated rows
@@ -55,9 +56,9 @@ _TO_TOKENS = bytes(0x20 if b in _BETWEEN else b for b in range(256))
 _SPAN = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
 _WINDOW_TYPE = pa.struct([("tokens", pa.list_(pa.binary())), ("labels", pa.list_(pa.int8())), ("text_class", pa.int32())])
 
+# Digits, small letters (with all of other scripts), capital letters, the rest.
 _CLASSES = bytes(
-    1 if chr(b) in string.digits else 2 if chr(b) in string.ascii_lowercase else 3 if chr(b) in string.ascii_uppercase else 4
-    for b in range(256)
+    1 if 48 <= b <= 57 else 2 if 97 <= b <= 122 or b >= 128 else 3 if 65 <= b <= 90 else 4 for b in range(256)
 )
 # Numbers of values of each shape feature, in the order of _shape.
 _SHAPE_SIZES = (1, 16, 16, 6, 8, 8, 6, 3)
@@ -243,7 +244,14 @@ def fit(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> SecretMo
                 "".join(chance.choices(alphabet, k=chance.randint(16, 48))).encode() if y else t
                 for t, y in zip(tokens, labels, strict=True)
             ]
-            windows.append((other, labels, row["text_class"]))
+            if chance.random() < 0.5:
+                # Without the telling word before it, looks alone have to do.
+                outside = [t for t, y in zip(tokens, labels, strict=True) if not y]
+                other = [
+                    chance.choice(outside) if not y and any(labels[i + 1 : i + 2]) else t
+                    for i, (t, y) in enumerate(zip(other, labels, strict=True))
+                ]
+            windows.append((other, labels, chance.choice(rows)["text_class"]))
     common = sorted(beside.items(), key=lambda item: (-item[1], item[0]))[:NEIGHBOURS]
     neighbours = {word: n for n, (word, count) in enumerate(common, 1) if count > 2}
     features = np.array([_features(tokens, text_class, neighbours) for tokens, _, text_class in windows])
