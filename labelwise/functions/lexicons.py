@@ -1,7 +1,7 @@
 """Slang and emoticon lexicons: resolving them as tables and loading them as settings.
 
 A lexicon is configuration, not data: it is read once per job and turned into
-literal expressions, so its size is checked before it reaches the driver.
+literal expressions.
 """
 
 from __future__ import annotations
@@ -9,11 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lexicon accepted as literal expressions. Cleaning cost grows with the
-# number of entries, so a far larger lexicon is a sign of a wrong input table.
-MAX_LEXICON_ENTRIES = 10_000
-
-
 def resolve_slang(slang_terms: DataFrame) -> DataFrame:
     """One row per distinct term (compared exactly): the expansion of its largest seq."""
     return slang_terms.groupBy("term").agg(
@@ -22,23 +17,13 @@ def resolve_slang(slang_terms: DataFrame) -> DataFrame:
     )
 
 
-def _bounded_rows(df: DataFrame, what: str) -> list:
-    rows = df.limit(MAX_LEXICON_ENTRIES + 1).collect()
-    if len(rows) > MAX_LEXICON_ENTRIES:
-        raise ValueError(
-            f"{what} holds more than {MAX_LEXICON_ENTRIES} entries; "
-            "it is expected to be a small configuration table"
-        )
-    return rows
-
-
 def slang_pairs(slang_terms: DataFrame) -> list[tuple[str, str]]:
     """(term, expansion) pairs with repeated terms resolved, ordered by seq."""
-    rows = _bounded_rows(resolve_slang(slang_terms).orderBy("seq"), "slang lexicon")
+    rows = resolve_slang(slang_terms).orderBy("seq").collect()
     return [(r["term"], r["expansion"]) for r in rows]
 
 
 def emoticon_pairs(emoticons: DataFrame) -> list[tuple[str, str]]:
     """(pattern, name) pairs in ascending seq, the order in which they apply."""
-    rows = _bounded_rows(emoticons.select("seq", "pattern", "name").orderBy("seq"), "emoticon lexicon")
+    rows = emoticons.select("seq", "pattern", "name").orderBy("seq").collect()
     return [(r["pattern"], r["name"]) for r in rows]

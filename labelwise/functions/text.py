@@ -59,17 +59,8 @@ def tag_emoticons(col: Column | str, emoticons: Sequence[tuple[str, str]]) -> Co
     return out
 
 
-def slang_map(slang: Iterable[tuple[str, str]]) -> Column | None:
-    """A map literal from term to expansion; later pairs win on repeated terms."""
-    resolved: dict[str, str] = {}
-    for term, expansion in slang:
-        resolved[term] = expansion
-    if not resolved:
-        return None
-    args: list[Column] = []
-    for term, expansion in resolved.items():
-        args += [F.lit(term), F.lit(expansion)]
-    return F.create_map(*args)
+def _map_literal(entries: dict[str, str]) -> Column:
+    return F.create_map(*(F.lit(part) for entry in entries.items() for part in entry))
 
 
 def split_whitespace(col: Column | str) -> Column:
@@ -78,12 +69,18 @@ def split_whitespace(col: Column | str) -> Column:
 
 
 def expand_slang(col: Column | str, slang: Iterable[tuple[str, str]]) -> Column:
-    """Expand whole tokens whose upper-case form is a term; rejoin with single spaces."""
+    """Expand whole tokens whose upper-case form is a term; rejoin with single spaces.
+
+    Later pairs win on repeated terms. Looking up a map goes through its entries
+    one by one, so a hashed membership test first lets ordinary words pass.
+    """
     tokens = split_whitespace(col)
-    lookup = slang_map(slang)
-    if lookup is not None:
+    entries = dict(slang)
+    if entries:
+        lookup = _map_literal(entries)
         tokens = F.transform(
-            tokens, lambda t: F.coalesce(F.try_element_at(lookup, F.upper(t)), t)
+            tokens,
+            lambda t: F.when(F.upper(t).isin(*entries), F.element_at(lookup, F.upper(t))).otherwise(t),
         )
     return F.array_join(tokens, " ")
 

@@ -9,9 +9,8 @@ Three views of the corpus are used throughout:
 * validate_posts: every distinct row with a status explaining why it is, or
   is not, usable.
 
-All three decide on a narrow (id, row fingerprint) table first, with
-aggregations that combine map-side, so a key held by a large share of rows is
-collapsed before it is shuffled and whole rows cross the network only once.
+Rows are told apart by a fingerprint, in aggregations that combine map-side, so a
+key held by a large share of rows is collapsed before it is shuffled.
 """
 
 from __future__ import annotations
@@ -56,19 +55,24 @@ def ids_on_one_distinct_row(rows: DataFrame, id_col: str = "id") -> DataFrame:
     )
 
 
-def _rows_of_ids(rows: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
-    """Distinct rows whose id is in ``ids``.
+def _rows_alone_on_their_id(rows: DataFrame, id_col: str = "id") -> DataFrame:
+    """Distinct rows with a non-null id that no other distinct row has.
 
-    The semi join partitions the rows by id, so removing exact repeats after
-    it needs no second shuffle.
+    One aggregation per id keeps a row and the range of fingerprints; it
+    combines map-side, so repeats of an id collapse before the shuffle.
     """
-    return rows.join(ids, id_col, "left_semi").distinct()
+    kept = (
+        rows.where(F.col(id_col).isNotNull())
+        .select(id_col, row_fingerprint(rows.columns).alias("_fp"), F.struct(*rows.columns).alias("_row"))
+        .groupBy(id_col)
+        .agg(F.min("_fp").alias("_least"), F.max("_fp").alias("_most"), F.first("_row").alias("_row"))
+    )
+    return kept.where(F.col("_least") == F.col("_most")).select("_row.*")
 
 
-def documents(posts: DataFrame, id_col: str = "id") -> DataFrame:
+def documents(posts: DataFrame) -> DataFrame:
     """Distinct posts rows whose id is on no other distinct row."""
-    rows = posts.select(*POST_COLUMNS)
-    return _rows_of_ids(rows, ids_on_one_distinct_row(rows, id_col), id_col).select(*POST_COLUMNS)
+    return _rows_alone_on_their_id(posts.select(*POST_COLUMNS))
 
 
 def labelled_rows(posts: DataFrame, id_col: str = "id") -> DataFrame:
@@ -81,11 +85,9 @@ def valid_ids(posts: DataFrame, id_col: str = "id") -> DataFrame:
     return ids_on_one_distinct_row(labelled_rows(posts, id_col), id_col)
 
 
-def valid_posts(posts: DataFrame, id_col: str = "id") -> DataFrame:
+def valid_posts(posts: DataFrame) -> DataFrame:
     """Distinct rows labelled 0.0 or 4.0 with a non-null id held by no other such row."""
-    return _rows_of_ids(labelled_rows(posts, id_col), valid_ids(posts, id_col), id_col).select(
-        *POST_COLUMNS
-    )
+    return _rows_alone_on_their_id(labelled_rows(posts))
 
 
 def validate_posts(posts: DataFrame) -> DataFrame:

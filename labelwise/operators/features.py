@@ -25,18 +25,14 @@ from labelwise.functions.cleaner import TextCleaner
 
 NUM_FEATURES = 1000
 
-# The SQL form of MLlib's vector type: kind 0 is sparse, kind 1 dense (no indices).
-VECTOR_SQL_SCHEMA = "struct<v:struct<type:tinyint,size:int,indices:array<int>,values:array<double>>>"
-
-
 def sparse_entries(vector: Column | str, index_name: str = "index", value_name: str = "value") -> Column:
     """An array of (index, value) structs holding a vector's stored entries.
 
-    The vector is rendered through its SQL form with ``to_json``/``from_json``
-    inside the JVM; a dense vector yields every position.
+    A dense vector yields every position.
     """
     v = F.col(vector) if isinstance(vector, str) else vector
-    parsed = F.from_json(F.to_json(F.struct(v.alias("v"))), VECTOR_SQL_SCHEMA)["v"]
+    # The SQL form of a vector: type 0 is sparse, type 1 dense and without indices.
+    parsed = F.unwrap_udt(v)
     indices = F.when(
         parsed["type"] == 0, parsed["indices"]
     ).otherwise(F.sequence(F.lit(0), parsed["size"] - 1))

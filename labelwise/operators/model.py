@@ -73,8 +73,7 @@ def fit_classifier_sized(
             raise ValueError(
                 f"training rows hold one class only ({stats['pos']} positive, {stats['neg']} negative)"
             )
-        cores = train.sparkSession.sparkContext.defaultParallelism
-        parts = max(1, min(cores, -(-stats["n"] // ROWS_PER_FIT_PARTITION)))
+        parts = -(-stats["n"] // ROWS_PER_FIT_PARTITION)
         lr = LogisticRegression(
             featuresCol=features_col,
             labelCol=label_col,

@@ -7,8 +7,8 @@ an exact uniform sample without replacement.
 
 Taking "the first n rows" of a large table with ``orderBy().limit()`` funnels
 n rows from every partition into one task. ``rank_cutoff`` instead finds the
-n-th key with an approximate quantile, narrows it to an exact cutoff on a thin
-band of keys, and then filters the table, so the work stays distributed.
+n-th value between two approximate quantiles, counts exactly inside that band,
+and the table is then filtered, so the work stays distributed at every size.
 """
 
 from __future__ import annotations
@@ -19,12 +19,11 @@ from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from labelwise.operators.corpus import POST_COLUMNS, labelled_rows, valid_ids, valid_posts
+from labelwise.operators.corpus import POST_COLUMNS, labelled_rows, valid_ids
 from labelwise.sources.tables import materialize
 
-# Below this many rows a single ordered limit is cheaper than the quantile passes.
-DIRECT_LIMIT_ROWS = 2_000_000
 QUANTILE_ACCURACY = 100_000
 
 
@@ -43,63 +42,55 @@ def _le(key: str, tiebreak: str, cut: tuple) -> Column:
     return (F.col(key) < F.lit(k)) | ((F.col(key) == F.lit(k)) & (F.col(tiebreak) <= F.lit(t)))
 
 
-def rank_cutoff(
-    df: DataFrame,
-    key: str,
-    n: int,
-    tiebreak: str = "id",
-    total: int | None = None,
-    direct_limit_rows: int = DIRECT_LIMIT_ROWS,
-    stored: bool = False,
-) -> tuple | None:
+def _nth_value(df: DataFrame, column: str, n: int, total: int) -> tuple:
+    """The n-th smallest value of ``column``, how many rows are below it, and how many have it."""
+    slack = 3.0 / QUANTILE_ACCURACY
+    while True:
+        q = n / total
+        if slack < 1:
+            bounds = F.percentile_approx(column, [max(0.0, q - slack), min(1.0, q + slack)], QUANTILE_ACCURACY)
+        else:
+            # Quantiles are worked out in doubles, which cannot tell very large integers apart.
+            bounds = F.array(F.min(column), F.max(column))
+        low, high = df.agg(bounds).first()[0]
+        below, up_to = df.agg(
+            F.count_if(F.col(column) < F.lit(low)), F.count_if(F.col(column) <= F.lit(high))
+        ).first()
+        if below < n <= up_to:
+            break
+        slack *= 100
+    per_value = df.where(F.col(column).between(F.lit(low), F.lit(high))).groupBy(column).agg(F.count("*").alias("_rows"))
+    value, rows, reached = (
+        per_value.withColumn("_reached", F.sum("_rows").over(Window.orderBy(column)))
+        .where(F.col("_reached") >= n - below)
+        .orderBy(column)
+        .first()
+    )
+    return value, below + reached - rows, rows
+
+
+def rank_cutoff(df: DataFrame, key: str, n: int, tiebreak: str = "id", total: int | None = None) -> tuple | None:
     """The (key, tiebreak) value of the n-th smallest row, or None if n covers all rows.
 
-    ``key`` must be a numeric column and (key, tiebreak) must be unique. The
-    ordering columns are read several times, so they are stored once unless
-    ``stored`` says ``df`` already reads from storage.
+    ``key`` must be a numeric column and (key, tiebreak) must be unique. ``df``
+    is read several times, so it should read from storage.
     """
     if n <= 0:
         raise ValueError("n must be positive")
-    if total is not None and n >= total:
-        return None
-    narrow = df.select(key, tiebreak)
-    if not stored:
-        narrow = materialize(narrow)
-    total = narrow.count() if total is None else total
+    total = df.count() if total is None else total
     if n >= total:
         return None
-    if total > direct_limit_rows:
-        q = n / total
-        slack = 3.0 / QUANTILE_ACCURACY
-        lo, hi = narrow.agg(
-            F.percentile_approx(key, [max(0.0, q - slack), min(1.0, q + slack)], QUANTILE_ACCURACY)
-        ).first()[0]
-        below, upto = narrow.agg(
-            F.count_if(F.col(key) < F.lit(lo)), F.count_if(F.col(key) <= F.lit(hi))
-        ).first()
-        if below <= n <= upto:
-            narrow = narrow.where(F.col(key).between(F.lit(lo), F.lit(hi)))
-            n -= below
-    last = (
-        narrow.orderBy(key, tiebreak)
-        .limit(n)
-        .agg(F.max(F.struct(F.col(key).alias("k"), F.col(tiebreak).alias("t"))).alias("m"))
-        .first()["m"]
-    )
-    return (last["k"], last["t"])
+    value, below, rows = _nth_value(df, key, n, total)
+    tied = df.where(F.col(key) == F.lit(value))
+    last = tied.first()[tiebreak] if rows == 1 else _nth_value(tied, tiebreak, n - below, rows)[0]
+    return (value, last)
 
 
-def take_smallest(
-    df: DataFrame,
-    key: str,
-    n: int,
-    tiebreak: str = "id",
-    total: int | None = None,
-    direct_limit_rows: int = DIRECT_LIMIT_ROWS,
-) -> DataFrame:
-    """Exactly the min(n, rows) rows smallest by (key, tiebreak)."""
-    cut = rank_cutoff(df, key, n, tiebreak, total, direct_limit_rows)
-    return df if cut is None else df.where(_le(key, tiebreak, cut))
+def take_smallest(df: DataFrame, key: str, n: int, tiebreak: str = "id", total: int | None = None) -> DataFrame:
+    """Exactly the min(n, rows) rows smallest by (key, tiebreak); ``df`` is stored and computed once."""
+    rows = materialize(df)
+    cut = rank_cutoff(rows, key, n, tiebreak, total)
+    return rows if cut is None else rows.where(_le(key, tiebreak, cut))
 
 
 def seed_slice(posts: DataFrame, n: int = 10_000) -> DataFrame:
@@ -109,7 +100,7 @@ def seed_slice(posts: DataFrame, n: int = 10_000) -> DataFrame:
     below it are then read (the bound reaches the Parquet scan) and deduplicated.
     """
     ids = materialize(valid_ids(posts))
-    cut = rank_cutoff(ids.withColumn("_tie", F.col("id")), "id", n, "_tie", stored=True)
+    cut = rank_cutoff(ids.withColumn("_tie", F.col("id")), "id", n, "_tie")
     rows = labelled_rows(posts)
     if cut is not None:
         rows = rows.where(F.col("id") <= F.lit(cut[0]))
@@ -147,7 +138,7 @@ def _smallest_rows(keys: DataFrame, key: str, n: int, total: int) -> Column:
     """A condition that holds on the n rows of stored ``keys`` smallest by (key, _tie)."""
     if n <= 0:
         return F.lit(False)
-    cut = rank_cutoff(keys, key, n, "_tie", total=total, stored=True)
+    cut = rank_cutoff(keys, key, n, "_tie", total)
     return F.lit(True) if cut is None else _le(key, "_tie", cut)
 
 
@@ -187,7 +178,8 @@ def assign_splits(
         .when(in_test, F.lit("test"))
         .when(in_test_or_pool, F.lit("pool"))
     )
-    labelled = valid_posts(posts).withColumn("_order", order).withColumn("_tie", F.col("id"))
+    labelled = labelled_rows(posts).join(keys.select("id"), "id", "left_semi").distinct()
+    labelled = labelled.withColumn("_order", order).withColumn("_tie", F.col("id"))
     return labelled.withColumn("split", split).where(F.col("split").isNotNull()).select(
         "split", *POST_COLUMNS
     )
@@ -220,8 +212,8 @@ def stratified_split(
     Class counts come back to the driver (one number per class); within each
     class the validation rows are the first ones in a seeded hash order.
     """
-    keyed = df.select(id_col, label_col).withColumn(
-        "_order", hash_order(seed, id_col, salt="validation")
+    keyed = materialize(
+        df.select(id_col, label_col).withColumn("_order", hash_order(seed, id_col, salt="validation"))
     )
     counts = {r[0]: r[1] for r in keyed.groupBy(label_col).count().collect()}
     quotas = validation_quotas(counts, fraction)
@@ -232,7 +224,7 @@ def stratified_split(
         same_class = (
             F.col(label_col).isNull() if label is None else (F.col(label_col) == F.lit(label))
         )
-        cut = rank_cutoff(keyed.where(same_class), "_order", quota, id_col, total=counts[label])
+        cut = rank_cutoff(keyed.where(same_class), "_order", quota, id_col, counts[label])
         picked = picked | (same_class & (F.lit(True) if cut is None else _le("_order", id_col, cut)))
     return keyed.select(id_col, label_col, picked.alias("is_validation"))
 

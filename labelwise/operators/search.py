@@ -49,8 +49,10 @@ def keyword_search(
         docs.where(F.col(text_col).isNotNull())
         .groupBy(id_col, text_col)
         .agg(F.count(F.lit(1)).alias("copies"))
+        .withColumn("_row", F.monotonically_increasing_id())
     )
-    grouped = counted.select(id_col, text_col, "copies", terms(text_col).alias("_terms")).withColumn(
+    # From here on only numbers and terms travel; texts are fetched for the best documents.
+    grouped = counted.select("_row", id_col, "copies", terms(text_col).alias("_terms")).withColumn(
         "_len", F.size("_terms")
     )
     stats = grouped.agg(
@@ -67,9 +69,9 @@ def keyword_search(
     )
     wanted = request_terms.select("term").distinct()
     postings = (
-        grouped.select(id_col, text_col, "copies", "_len", F.explode("_terms").alias("term"))
+        grouped.select("_row", id_col, "copies", "_len", F.explode("_terms").alias("term"))
         .join(wanted, "term", "left_semi")
-        .groupBy(id_col, text_col, "copies", "_len", "term")
+        .groupBy("_row", id_col, "copies", "_len", "term")
         .agg(F.count(F.lit(1)).alias("tf"))
     )
     doc_freq = postings.groupBy("term").agg(F.sum("copies").alias("df"))
@@ -77,28 +79,26 @@ def keyword_search(
     weights = doc_freq.select("term", idf.alias("idf"))
     norm = F.lit(K1) * (F.lit(1 - B) + F.lit(B) * F.col("_len") / F.lit(avg_len))
     contrib = postings.join(weights, "term").select(
+        "_row",
         id_col,
-        text_col,
         "copies",
         "term",
         (F.col("idf") * F.col("tf") * F.lit(K1 + 1) / (F.col("tf") + norm)).alias("w"),
     )
     scores = (
         contrib.join(request_terms, "term")
-        .groupBy("request_id", id_col, text_col, "copies")
+        .groupBy("request_id", "_row", id_col, "copies")
         .agg(F.sum("w").alias("score"))
         .where(F.col("score") > 0)
     )
     # Rank on the score rounded to 9 decimals: sums of the same terms in another
     # order differ in the last bits, and such near-ties must go to the smaller id.
     ranked_score = F.round(F.col("score"), SCORE_DECIMALS)
-    order = Window.partitionBy("request_id").orderBy(
-        ranked_score.desc(), F.col(id_col).asc(), F.col(text_col).asc()
-    )
-    best = scores.withColumn("_r", F.row_number().over(order)).where(F.col("_r") <= k)
-    # Expand repeated documents, then rank again over the (at most k * k) candidates.
-    expanded = best.select(
-        "request_id", id_col, text_col, "score", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("_copy")
+    order = Window.partitionBy("request_id").orderBy(ranked_score.desc(), F.col(id_col).asc())
+    # Documents of one id with equal scores share a rank here; their texts decide below.
+    best = scores.withColumn("_r", F.rank().over(order)).where(F.col("_r") <= k)
+    expanded = best.join(counted.select("_row", text_col), "_row").select(
+        "request_id", id_col, text_col, "score", F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(k)))).alias("_copy")
     )
     ranked = expanded.withColumn(
         "rank",

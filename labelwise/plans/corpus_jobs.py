@@ -40,6 +40,30 @@ def csv_read_typed_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_csv(spark, path, tables.POST_SCHEMA, strict=True)
 
 
+def import_raw_corpus(
+    spark: SparkSession,
+    path: str,
+    quarantine_path: str,
+    header: bool = False,
+    encoding: str = "ISO-8859-1",
+    multi_line: bool = True,
+    strict: bool = False,
+) -> DataFrame:
+    """Typed posts from a raw CSV file, with ``bad_columns`` naming values that did not parse.
+
+    Rows with such values are also written, as read, to ``quarantine_path``.
+    With ``strict`` the first of them fails the job.
+    """
+    options = {"header": str(header).lower(), "encoding": encoding, "multiLine": str(multi_line).lower()}
+    rows = tables.read_csv(spark, path, tables.POST_STRING_SCHEMA, **options)
+    kinds = {"target": "double", "id": "bigint"}
+    if strict:
+        return tables.cast_columns(rows, kinds, strict=True)
+    typed = tables.cast_columns(rows.withColumn("_read", F.struct("*")), kinds)
+    tables.write_table(typed.where(F.size("bad_columns") > 0).select("_read.*", "bad_columns"), quarantine_path)
+    return typed.drop("_read")
+
+
 def load_pool_index(spark: SparkSession, csv_path: str, table_path: str) -> DataFrame:
     """Load a CSV of posts as text into the document table, label removed, replacing it."""
     rows = corpus_ops.hide_label(tables.read_csv(spark, csv_path))
@@ -111,14 +135,10 @@ def sampled_stratified_split_job(spark: SparkSession, data_dir: str) -> DataFram
     return sampling.sampled_stratified_split(seed, 0.1, 7)
 
 
-def fitted_split_sizes(valid_rows: int, sizes: tuple[int, int, int] = SPLIT_SIZES) -> tuple[int, int, int]:
-    """The default split sizes, or the same 1 : 1 : 10 shares of a smaller corpus."""
-    need = sum(sizes)
-    if valid_rows >= need:
-        return sizes
-    seed_size = valid_rows * sizes[0] // need
-    test_size = valid_rows * sizes[1] // need
-    return seed_size, test_size, valid_rows * sizes[2] // need
+def whole_corpus_sizes(valid_rows: int) -> tuple[int, int, int]:
+    """Sizes that use every valid row: a twelfth each for seed and test, the rest for the pool."""
+    part = valid_rows // 12
+    return part, part, valid_rows - 2 * part
 
 
 def split_corpus(
@@ -151,7 +171,7 @@ def split_corpus(
 def split_corpus_job(spark: SparkSession, data_dir: str) -> DataFrame:
     posts = context.posts(spark, data_dir)
     out = tables.fresh_path(spark, "corpus-split")
-    stored, counts = split_corpus(posts, out, size_rule=fitted_split_sizes)
+    stored, counts = split_corpus(posts, out, size_rule=whole_corpus_sizes)
     for row in counts.orderBy("split", "target").collect():
         log.info("split_corpus: %s target %s: %d rows", row["split"], row["target"], row["n_rows"])
     return stored

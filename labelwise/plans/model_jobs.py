@@ -54,7 +54,7 @@ def _pool_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def select_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = materialize(_pool_scores(spark, data_dir))
-    return selection.select_batch(scored, context.BATCH_SIZE, stored=True)
+    return selection.select_batch(scored, context.BATCH_SIZE)
 
 
 def select_per_group_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +69,7 @@ def batchwise_selection_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_picked_remaining_job(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = materialize(_pool_scores(spark, data_dir))
-    picks = selection.select_batch(scored, context.BATCH_SIZE, stored=True).select(
+    picks = selection.select_batch(scored, context.BATCH_SIZE).select(
         "id", F.lit(True).alias("picked")
     )
     return scored.join(picks, "id", "left").select(

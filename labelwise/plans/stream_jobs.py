@@ -63,18 +63,17 @@ def resume_test_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     the second run's batches.
     """
     messages = context.messages(spark, data_dir)
-    median = messages.groupBy("partition").agg(
-        F.percentile_approx("offset", 0.5, 1_000_000).alias("_median")
-    )
-    marked = messages.join(median, "partition").withColumn("_early", F.col("offset") < F.col("_median"))
+    # One number per topic partition, worked out once, so both halves agree.
+    ranges = messages.groupBy("partition").agg(F.min("offset"), F.max("offset")).collect()
+    early = F.lit(False)
+    for partition, first, last in ranges:
+        early |= (F.col("partition") == partition) & (F.col("offset") < (first + last + 1) // 2)
     source = tables.fresh_path(spark, "topic-files")
-    marked.where("_early").drop("_median", "_early").write.mode("overwrite").parquet(f"{source}/part=1")
+    messages.where(early).write.mode("overwrite").parquet(f"{source}/part=1")
     ingest = stream_ops.TestTableIngest(tables.fresh_path(spark, "test-table"))
     ingest.run(stream_ops.read_message_stream(spark, folder=f"{source}/*"))
     ingest.snapshot(spark)
-    marked.where(~F.col("_early")).drop("_median", "_early").write.mode("overwrite").parquet(
-        f"{source}/part=2"
-    )
+    messages.where(~early).write.mode("overwrite").parquet(f"{source}/part=2")
     ingest.run(stream_ops.read_message_stream(spark, folder=f"{source}/*"))
     return ingest.table(spark)
 
@@ -120,20 +119,16 @@ def evaluate_on_streamed_test_job(spark: SparkSession, data_dir: str) -> DataFra
 # Expected-result SQL (DuckDB) for topic_health; tests compare the job with it.
 
 TOPIC_HEALTH_SQL = """
-WITH m AS (SELECT "partition", "offset", "timestamp", value FROM post_messages),
-first_seen AS (
-    SELECT value, min(("partition", "offset")) AS first FROM m WHERE value IS NOT NULL GROUP BY value
-),
-flagged AS (
-    SELECT m.*, p."timestamp" AS prev_ts, f.first
-    FROM m
-    LEFT JOIN m AS p ON p."partition" = m."partition" AND p."offset" + 1 = m."offset"
-    LEFT JOIN first_seen f ON f.value = m.value
+WITH m AS (
+    SELECT "partition", "offset", value, "timestamp",
+           lag("timestamp") OVER (PARTITION BY "partition" ORDER BY "offset") AS previous,
+           row_number() OVER (PARTITION BY value ORDER BY "partition", "offset") AS turn
+    FROM post_messages
 )
 SELECT "partition", count(*) AS n_messages, min("offset") AS first_offset, max("offset") AS last_offset,
        count(*) FILTER (WHERE value IS NULL) AS n_null_values,
-       count(*) FILTER (WHERE "timestamp" < prev_ts) AS n_late,
-       count(*) FILTER (WHERE value IS NOT NULL AND ("partition", "offset") <> first) AS n_repeats
-FROM flagged
+       count(*) FILTER (WHERE "timestamp" < previous) AS n_late,
+       count(*) FILTER (WHERE value IS NOT NULL AND turn > 1) AS n_repeats
+FROM m
 GROUP BY "partition"
 """

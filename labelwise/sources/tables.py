@@ -44,6 +44,8 @@ CSV_READ_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
+    # Otherwise the first line break in the file, perhaps inside a value, would decide what the others become.
+    "lineSep": "\n",
     "nullValue": _CSV_NULL_MARKER,
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
@@ -89,14 +91,16 @@ def read_csv(
     schema: T.StructType | str | None = None,
     strict: bool = True,
     infer: bool = False,
+    **options: str,
 ) -> DataFrame:
-    """Read a CSV folder written by ``write_csv``.
+    """Read a CSV folder written by ``write_csv``, or any other with ``options`` to match.
 
     With a schema, a value that does not parse fails the read when ``strict``
     and becomes null otherwise. Without one, every column is text unless
-    ``infer`` asks Spark to guess types.
+    ``infer`` asks Spark to guess types. ``header``, ``encoding`` and
+    ``multiLine`` are among the options.
     """
-    reader = spark.read.options(**CSV_READ_OPTIONS).option("mode", "FAILFAST" if strict else "PERMISSIVE")
+    reader = spark.read.options(**CSV_READ_OPTIONS | options).option("mode", "FAILFAST" if strict else "PERMISSIVE")
     if schema is not None:
         reader = reader.schema(schema)
     elif infer:
@@ -171,3 +175,22 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     work_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def cast_columns(df: DataFrame, types: dict[str, str], strict: bool = False) -> DataFrame:
+    """Cast text columns of any table, and say which values did not parse.
+
+    A value that does not parse becomes null, and its column's name goes into
+    the array ``bad_columns``. With ``strict`` the first such value fails the
+    job instead, and no column is added.
+    """
+    bad = {c: F.col(c).isNotNull() & F.col(c).try_cast(kind).isNull() for c, kind in types.items()}
+    if strict:
+
+        def cast(column: str, kind: str):
+            message = F.concat(F.lit(f"{column} does not parse as {kind}: "), F.col(column))
+            return F.when(bad[column], F.raise_error(message).cast(kind)).otherwise(F.col(column).try_cast(kind))
+
+        return df.withColumns({c: cast(c, kind) for c, kind in types.items()})
+    names = F.array_compact(F.array(*(F.when(is_bad, F.lit(c)) for c, is_bad in bad.items())))
+    return df.withColumn("bad_columns", names).withColumns({c: F.col(c).try_cast(kind) for c, kind in types.items()})

@@ -25,6 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from labelwise.sources import changelog
 
@@ -65,6 +66,18 @@ def _clean_string(s: str) -> str:
     return _LONE_SURROGATE.sub("\ufffd", s)
 
 
+def _json_integer(digits: str) -> int | float:
+    """An integer; one with more digits than 64 bits can hold becomes a float, which no id may be."""
+    return int(digits) if len(digits) <= 20 else float(digits)
+
+
+def _json_constant(name: str) -> float:
+    """Of the bare number tokens only NaN is accepted."""
+    if name != "NaN":
+        raise ValueError(name)
+    return math.nan
+
+
 def decode_message(value: bytes | None) -> tuple:
     """(reason, id, target, date, flag, user, text); reason is None for a valid message.
 
@@ -79,8 +92,8 @@ def decode_message(value: bytes | None) -> tuple:
     except UnicodeDecodeError:
         return _reject("not_utf8")
     try:
-        obj = json.loads(text)
-    except ValueError:
+        obj = json.loads(text, parse_int=_json_integer, parse_constant=_json_constant)
+    except (ValueError, RecursionError):
         return _reject("bad_json")
     if not isinstance(obj, dict):
         return _reject("bad_json")
@@ -93,13 +106,7 @@ def decode_message(value: bytes | None) -> tuple:
     if target is not None:
         if isinstance(target, bool) or not isinstance(target, (int, float)):
             return _reject("bad_field")
-        if isinstance(target, float) and math.isnan(target):
-            target = None
-        else:
-            try:
-                target = float(target)
-            except OverflowError:
-                target = math.copysign(math.inf, target)
+        target = None if math.isnan(target) else float(target)
     fields = []
     for name in STRING_FIELDS:
         v = obj.get(name)
@@ -281,31 +288,46 @@ class StreamScorer:
         return latest.select("id", "p_positive")
 
 
+# Offsets that one task puts in order to find late messages.
+OFFSETS_PER_SLICE = 1_000_000
+
+
 def topic_health(messages: DataFrame) -> DataFrame:
     """Per topic partition: messages, offset range, null values, late and repeated messages.
 
     A message is late when its timestamp is earlier than that of the message
-    one offset before it in the same partition; it is a repeat when the same
-    value appeared at a smaller (partition, offset) anywhere in the topic.
-    Both are found with equi-joins, so no partition of the topic is ordered
-    by a single task.
+    before it in the same partition, whatever offsets are missing in between.
+    Partitions are ordered in slices of offsets; a slice's first message is
+    compared with the last one of the slice before. A message is a repeat when
+    the same value appeared at a smaller (partition, offset) anywhere in the
+    topic, so the repeats of a partition are its values less those seen there first.
     """
-    m = messages.select("partition", "offset", "timestamp", "value")
-    previous = m.select(
-        "partition", (F.col("offset") + 1).alias("offset"), F.col("timestamp").alias("_prev_ts")
+    sliced = messages.withColumn("_slice", F.floor(F.col("offset") / OFFSETS_PER_SLICE))
+    ends = sliced.groupBy("partition", "_slice").agg(F.max_by("timestamp", "offset").alias("_last"))
+    before = ends.select(
+        "partition", "_slice", F.lag("_last").over(Window.partitionBy("partition").orderBy("_slice")).alias("_before")
+    )
+    previous = F.lag("timestamp").over(Window.partitionBy("partition", "_slice").orderBy("offset"))
+    late = F.col("timestamp") < F.coalesce("_previous", "_before")
+    counts = (
+        sliced.select("partition", "_slice", "offset", "timestamp", F.col("value").isNull().alias("_null"))
+        .withColumn("_previous", previous)
+        .join(before, ["partition", "_slice"])
+        .groupBy("partition")
+        .agg(
+            F.count("*").alias("n_messages"),
+            F.min("offset").alias("first_offset"),
+            F.max("offset").alias("last_offset"),
+            F.count_if("_null").alias("n_null_values"),
+            F.count_if(late).alias("n_late"),
+        )
     )
     first_seen = (
-        m.where(F.col("value").isNotNull())
+        messages.where(F.col("value").isNotNull())
         .groupBy("value")
         .agg(F.min(F.struct("partition", "offset")).alias("_first"))
+        .groupBy(F.col("_first.partition").alias("partition"))
+        .agg(F.count("*").alias("_new"))
     )
-    flagged = m.join(previous, ["partition", "offset"], "left").join(first_seen, "value", "left")
-    is_repeat = F.col("value").isNotNull() & (F.struct("partition", "offset") != F.col("_first"))
-    return flagged.groupBy("partition").agg(
-        F.count(F.lit(1)).alias("n_messages"),
-        F.min("offset").alias("first_offset"),
-        F.max("offset").alias("last_offset"),
-        F.count_if(F.col("value").isNull()).alias("n_null_values"),
-        F.count_if(F.col("timestamp") < F.col("_prev_ts")).alias("n_late"),
-        F.count_if(is_repeat).alias("n_repeats"),
-    )
+    repeats = F.col("n_messages") - F.col("n_null_values") - F.coalesce("_new", F.lit(0))
+    return counts.join(first_seen, "partition", "left").select(*counts.columns, repeats.alias("n_repeats"))

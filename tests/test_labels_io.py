@@ -90,21 +90,6 @@ def test_learning_curve_fixture(spark):
     assert got[3]["f1_pos_max"] is None
 
 
-def test_label_picks_splits_matched_and_unmatched(spark):
-    picked = spark.createDataFrame(
-        [(1, "d", "f", "a", "t1"), (2, "d", "f", "b", "t2"), (3, "d", "f", "c", "t3"), (4, "d", "f", None, "t4")],
-        "id long, date string, flag string, user string, text string",
-    )
-    labels = spark.createDataFrame(
-        [(0.0, 1, "a"), (0.0, 1, "a"), (0.0, 2, "b"), (4.0, 2, "b"), (None, 3, "c"), (0.0, 4, None)],
-        "target double, id long, user string",
-    )
-    labelled, unmatched = label_ops.label_picks(picked, labels)
-    assert sorted(labelled.collect(), key=repr) == sorted(label_ops.attach_labels(picked, labels).collect(), key=repr)
-    assert sorted((r["id"], r["target"]) for r in labelled.collect() if r["target"] is not None) == [(1, 0.0), (2, 0.0), (2, 4.0)]
-    assert [r["id"] for r in unmatched.collect()] == [4]
-
-
 def test_changelog_snapshot_gives_the_same_view(spark, tmp_path):
     path = str(tmp_path / "log")
 

@@ -25,6 +25,10 @@ from labelwise.streaming import messages as stream_ops
         (b'{"id": "12"}', "bad_id"),
         (b'{"id": 1.5}', "bad_id"),
         (b'{"id": 99999999999999999999}', "bad_id"),
+        (b'{"id": ' + b"9" * 5000 + b"}", "bad_id"),
+        (b'{"id": 1, "target": Infinity}', "bad_json"),
+        (b'{"id": 1, "x": ' + b"[" * 100_000 + b"]" * 100_000 + b"}", "bad_json"),
+        (b'{"id": 1, "target": 100000000000000000000000}', None),
         (b'{"id": 1, "target": "4"}', "bad_field"),
         (b'{"id": 1, "text": 5}', "bad_field"),
         (b'{"id": 1, "target": NaN, "text": NaN, "extra": [1]}', None),
@@ -69,6 +73,8 @@ def test_upsert_fixture_and_restart(spark):
     ingest = stream_ops.TestTableIngest(tables.fresh_path(spark, "table"))
     ingest.run(stream_ops.read_message_stream(spark, folder=source))
     _write(spark, source, [
+        _message(2, 0, t(3), b'{"id": 1, "x": ' + b"[" * 100_000),
+        _message(2, 1, t(3), b'{"id": 1, "target": -Infinity}'),
         _message(1, 0, t(3), enc({"id": 1, "text": "new"})),
         _message(1, 1, t(4), b"{oops"),
         _message(0, 2, t(5), enc({"text": "no id"})),
@@ -77,10 +83,10 @@ def test_upsert_fixture_and_restart(spark):
     ingest.run(stream_ops.read_message_stream(spark, folder=source))
     table = {r["id"]: r["text"] for r in ingest.table(spark).collect()}
     assert table == {1: "new", 2: "x"}
-    assert sorted(r["reason"] for r in ingest.rejects(spark).collect()) == ["bad_json", "no_id"]
+    assert sorted(r["reason"] for r in ingest.rejects(spark).collect()) == ["bad_json"] * 3 + ["no_id"]
     ingest.run(stream_ops.read_message_stream(spark, folder=source))
     assert {r["id"]: r["text"] for r in ingest.table(spark).collect()} == table
-    assert ingest.rejects(spark).count() == 2
+    assert ingest.rejects(spark).count() == 4
 
 
 def test_publish_then_decode_round_trip(spark, sf0001):

@@ -7,8 +7,8 @@ import pytest
 from labelwise.functions import text
 from labelwise.functions.cleaner import TextCleaner
 
-EMOTICONS = [(":)", "smile"), (":-)", "smile"), (";d", "wink"), (":-E", "vampire"), ("<(-_-)>", "robot"), ("O:-)", "angel")]
-SLANG = [("BTW", "By The Way"), ("U", "You")]
+EMOTICONS = [(":)", "smile"), (":-)", "smile"), (";d", "wink"), (":-E", "fangs"), ("<(-_-)>", "calm"), ("O:-)", "halo")]
+SLANG = [("IDC", "I Do not Care"), ("GR", "Great")]
 
 CLEAN_CASES = [
     ("<b>Good</b> day", "good day"),
@@ -22,11 +22,11 @@ CLEAN_CASES = [
     ("nice:)", "niceemojismile"),
     (";d ;D", "emojiwink d"),
     ("O:-)", "oemojismile"),
-    (":-:)", "emojivampiremojismile"),
+    (":-:)", "emojifangsmojismile"),
     ("<(-_-)>", ""),
-    ("btw u btw,", "by the way you btw"),
-    ("  a u\tb ", "a you b"),
-    ("a u\u001fb", "a you b"),
+    ("idc gr idc,", "i do not care great idc"),
+    ("  a gr\tb ", "a great b"),
+    ("a gr\u001fb", "a great b"),
     ("a - b", "a  b"),
     ("It's ÉTÉ’s", "its été’s"),
     (None, ""),
@@ -83,8 +83,8 @@ def test_cleaner_saves_and_loads_with_lexicons(spark, tmp_path):
     cleaner.write().overwrite().save(str(tmp_path / "cleaner"))
     loaded = TextCleaner.load(str(tmp_path / "cleaner"))
     assert loaded.slang_pairs() == SLANG and loaded.emoticon_pairs() == EMOTICONS
-    df = spark.createDataFrame([("btw nice:)",)], "t string")
-    assert loaded.transform(df).first()["c"] == "by the way niceemojismile"
+    df = spark.createDataFrame([("idc nice:)",)], "t string")
+    assert loaded.transform(df).first()["c"] == "i do not care niceemojismile"
 
 
 @pytest.mark.parametrize("n", [1, 3])
