@@ -6,8 +6,9 @@ smaller id is repeated, and every word in it is removed.
 
 Most windows occur once, so they are not exchanged at all. First, every window
 names its five-word gram with the smallest hash. Two equal windows name the same
-gram, so only windows around grams that occur twice can be repeated. These are
-then grouped by content, and each group keeps its smallest document and the
+gram, so only windows that name a gram found twice can be repeated. Of equal
+texts only the first takes part; the others are repeated as a whole. The windows
+are then grouped by content, and each group keeps its smallest document and the
 place there. Repeated windows that follow one another in a document and in that
 source form a path without branches, which is compacted into one span with its
 source coordinates. Spans are checked against the words of their document by a
@@ -25,10 +26,11 @@ from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labelwise.llm.store import small_or_exchanged
+from labelwise.llm.store import small_or_exchanged, stored
 from labelwise.llm.words import WordHashes, per_text, rolling_hashes
 from labelwise.sources.tables import materialize
 
@@ -38,76 +40,97 @@ GRAM = 5
 # Sorts after every id.
 _NO_ID = (1 << 63) - 1
 _SECOND = np.uint64(0xD1342543DE82EF95)
-_CHECK_BITS = (1 << 32) - 1
-_GRAM = pa.struct([("gram", pa.int64()), ("at", pa.int32())])
-_EDGE = pa.struct([("edge", pa.int64()), ("place", pa.int64())])
+_CHECK_BITS = 16
+_VARIANT_SHIFT = _CHECK_BITS + 32
+# The end of a span that covers a whole text; its check is then the text's hash.
+WHOLE_TEXT = -1
+
+_GRAM_TYPE = "array<struct<gram:long,windows:int>>"
+_EDGE_TYPE = "array<struct<edge:long,place:long>>"
+_RUN = pa.struct([("start", pa.int32()), ("end", pa.int32())])
+_RUN_TYPE = "array<struct<start:int,end:int>>"
+_RANGE = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("check", pa.int64())])
 _SPAN = pa.struct(
     [
         ("start", pa.int32()),
         ("end", pa.int32()),
+        ("variant", pa.int32()),
         ("check", pa.int64()),
         ("source", pa.int64()),
         ("source_start", pa.int32()),
     ]
 )
-_RUN = pa.struct([("start", pa.int32()), ("end", pa.int32())])
-_RUN_TYPE = "array<struct<start:int,end:int>>"
-_SPAN_TYPE = "array<struct<start:int,end:int,check:long,source:long,source_start:int>>"
+_SPAN_TYPE = "array<struct<start:int,end:int,variant:int,check:long,source:long,source_start:int>>"
 
 
 def _checks(hashes: np.ndarray) -> np.ndarray:
-    """A second hash of every window, of 31 bits, from word hashes mixed in another way."""
+    """A second, short hash of every window, from word hashes mixed in another way."""
     mixed = (hashes ^ (hashes >> np.uint64(31))) * _SECOND
-    return (rolling_hashes(mixed ^ (mixed >> np.uint64(29)), WINDOW) >> np.uint64(33)).astype(np.int64)
+    rolled = rolling_hashes(mixed ^ (mixed >> np.uint64(29)), WINDOW)
+    return (rolled >> np.uint64(64 - _CHECK_BITS)).astype(np.int64)
+
+
+def _lists(parts: list[tuple[np.ndarray, ...]], names: list[str]) -> pa.Array:
+    """One list of records for each part, straight from arrays."""
+    ends = np.cumsum([0, *(len(part[0]) for part in parts)])
+    columns = [pa.array(np.concatenate(column)) for column in zip(*parts, strict=True)]
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(columns, names))
 
 
 def _named_grams(texts: Iterable[bytes]) -> pa.Array:
-    """The gram with the smallest hash in every window, the first one of equals, with its place."""
-    known, found = WordHashes(), []
+    """The grams that windows name, the first of equals, and which windows: 16 times the first one plus how many more."""
+    known, found = WordHashes(), [(np.empty(0, np.int64), np.empty(0, np.int32))]
     for data in texts:
         grams = rolling_hashes(known.of(data.split()), GRAM)
         span = WINDOW - GRAM + 1
         if len(grams) < span:
-            found.append(())
+            found.append(found[0])
             continue
         windows = np.lib.stride_tricks.sliding_window_view(grams, span)
-        at = np.unique(np.arange(len(windows)) + windows.argmin(axis=1))
-        found.append([{"gram": g, "at": p} for g, p in zip(grams[at].view(np.int64).tolist(), at.tolist(), strict=True)])
-    return pa.array(found, pa.list_(_GRAM))
+        at, first, count = np.unique(np.arange(len(windows)) + windows.argmin(axis=1), return_index=True, return_counts=True)
+        found.append((grams[at].view(np.int64), (16 * first + count - 1).astype(np.int32)))
+    return _lists(found, ["gram", "windows"])[1:]
 
 
-def _window_runs(places: list[int]) -> list[dict]:
-    """Ranges of windows that hold one of the grams at ``places``."""
+def _window_runs(codes: list[int]) -> list[dict]:
+    """Ranges of windows from what ``_named_grams`` says about them."""
     runs: list[dict] = []
-    for at in sorted(places):
-        first = max(0, at - (WINDOW - GRAM))
+    for code in sorted(codes):
+        first, end = code // 16, code // 16 + code % 16 + 1
         if runs and first <= runs[-1]["end"]:
-            runs[-1]["end"] = at + 1
+            runs[-1]["end"] = end
         else:
-            runs.append({"start": first, "end": at + 1})
+            runs.append({"start": first, "end": end})
     return runs
 
 
 def _edges(texts: Iterable[bytes], runs: Iterable[list[dict]]) -> pa.Array:
-    """Hash of the windows in the given ranges, and their places: the first word, then 32 bits for the second hash."""
-    known, found = WordHashes(), []
+    """Hash and place of the windows in the given ranges.
+
+    A place holds 15 bits that tell texts with one id apart, then the first
+    word's position, then the second hash.
+    """
+    known, found = WordHashes(), [(np.empty(0, np.int64), np.empty(0, np.int64))]
     for data, own in zip(texts, runs, strict=True):
         hashes = known.of(data.split())
         edges, checks = rolling_hashes(hashes, WINDOW).view(np.int64), _checks(hashes)
         at = np.concatenate([np.arange(r["start"], min(r["end"], len(edges))) for r in own])
-        places = (at.astype(np.int64) << 32) | checks[at]
-        found.append([{"edge": e, "place": p} for e, p in zip(edges[at].tolist(), places.tolist(), strict=True)])
-    return pa.array(found, pa.list_(_EDGE))
+        variant = xxhash.xxh32_intdigest(data) >> 17
+        found.append((edges[at], (variant << _VARIANT_SHIFT) | (at << _CHECK_BITS) | checks[at]))
+    return _lists(found, ["edge", "place"])[1:]
 
 
 def _paths(windows: list[dict]) -> list[dict]:
     """Repeated windows joined into spans wherever both the document and the source go on by one word."""
     spans: list[dict] = []
     for window in sorted(windows, key=lambda w: w["place"]):
-        at, check, there = window["place"] >> 32, window["place"] & _CHECK_BITS, window["source_place"] >> 32
+        variant, place = divmod(window["place"], 1 << _VARIANT_SHIFT)
+        at, check = divmod(place, 1 << _CHECK_BITS)
+        there = window["source_place"] % (1 << _VARIANT_SHIFT) >> _CHECK_BITS
         last = spans[-1] if spans else None
         if (
             last
+            and last["variant"] == variant
             and last["source"] == window["source"]
             and last["end"] - WINDOW + 1 == at
             and last["source_start"] - last["start"] == there - at
@@ -115,7 +138,16 @@ def _paths(windows: list[dict]) -> list[dict]:
             last["end"] += 1
             last["check"] += check
         else:
-            spans.append({"start": at, "end": at + WINDOW, "check": check, "source": window["source"], "source_start": there})
+            spans.append(
+                {
+                    "start": at,
+                    "end": at + WINDOW,
+                    "variant": variant,
+                    "check": check,
+                    "source": window["source"],
+                    "source_start": there,
+                }
+            )
     return spans
 
 
@@ -132,31 +164,57 @@ def repeated_spans(docs: DataFrame, text: str = "text", doc_id: str = "doc_id")
     """``id`` and its ``spans`` of words that start in a document with a smaller id.
 
     A span has ``start`` and ``end`` (words, end exclusive), the ``source``
-    document, the place ``source_start`` there, and the sum of its windows'
-    second hashes. Documents without any are left out.
+    document and the place ``source_start`` there. ``check`` sums up its windows'
+    second hashes, and ``variant`` tells texts apart that share an id. A copy of a whole text has one span with the end
+    ``WHOLE_TEXT``. Documents without any span are left out.
     """
     rows = docs.select(F.coalesce(F.col(doc_id).cast("long"), F.lit(_NO_ID)).alias("id"), F.col(text).alias("text"))
-    named = per_text(_named_grams, "array<struct<gram:long,at:int>>")
-    grams = rows.select("id", F.explode(named("text")).alias("g")).select("id", "g.*")
+    texts = rows.select("id", F.xxhash64("text").alias("digest")).where(F.length("text") > 0).distinct()
+    first_of_text = texts.groupBy("digest").agg(F.min("id").alias("source"), F.count("*").alias("times")).where("times > 1")
+    # Ids with several texts take no part in this shortcut.
+    single = texts.groupBy("id").agg(F.min("digest").alias("digest"), F.count("*").alias("texts")).where("texts = 1")
+    copies = materialize(single.join(first_of_text, "digest").where("source < id").select("id", "digest", "source"))
+
+    # Parquet holds these long tables in far less space than a checkpoint would.
+    grams = rows.select("id", F.explode(per_text(_named_grams, _GRAM_TYPE)("text")).alias("g")).select("id", "g.*")
+    grams = stored(grams, "named-grams")
     twice = grams.groupBy("gram").agg(F.count("*").alias("times")).where("times > 1").select("gram")
-    places = grams.join(twice, "gram").groupBy("id").agg(F.collect_list("at").alias("places"))
-    runs = places.select("id", _for_each(_window_runs, _RUN, _RUN_TYPE)("places").alias("runs"))
+    named = grams.join(twice, "gram").groupBy("id").agg(F.collect_list("windows").alias("windows"))
+    runs = named.join(copies.select("id"), "id", "left_anti").select("id", _for_each(_window_runs, _RUN, _RUN_TYPE)("windows").alias("runs"))
     runs = small_or_exchanged(runs, "repeat-candidates", "runs")
 
-    edges_of = per_text(_edges, "array<struct<edge:long,place:long>>")
-    edges = materialize(rows.join(runs, "id").select("id", F.explode(edges_of("text", "runs")).alias("e")).select("id", "e.*"))
+    edges = rows.join(runs, "id").select("id", F.explode(per_text(_edges, _EDGE_TYPE)("text", "runs")).alias("e")).select("id", "e.*")
+    edges = stored(edges, "word-windows")
     first = (
         edges.groupBy("edge")
         .agg(F.count("*").alias("times"), F.min("id").alias("source"), F.min_by("place", "id").alias("source_place"))
         .where("times > 1")
     )
-    same_check = F.col("place").bitwiseXOR(F.col("source_place")).bitwiseAND(F.lit(_CHECK_BITS)) == 0
+    same_check = F.col("place").bitwiseXOR(F.col("source_place")).bitwiseAND(F.lit((1 << _CHECK_BITS) - 1)) == 0
     repeated = edges.join(first, "edge").where((F.col("source") < F.col("id")) & same_check)
-    return (
+    spans = (
         repeated.groupBy("id")
         .agg(F.collect_list(F.struct("place", "source", "source_place")).alias("windows"))
         .select("id", _for_each(_paths, _SPAN, _SPAN_TYPE)("windows").alias("spans"))
     )
+    whole = F.struct(
+        F.lit(0).alias("start"), F.lit(WHOLE_TEXT).alias("end"), F.lit(0).alias("variant"), F.col("digest").alias("check"), "source", F.lit(0).alias("source_start")
+    )
+    return spans.unionByName(copies.select("id", F.array(whole).alias("spans")))
+
+
+def _ranges(spans: list[dict]) -> list[dict]:
+    """Spans joined wherever their windows follow one another, whatever their sources."""
+    ranges: list[dict] = []
+    variant = None
+    for span in sorted(spans, key=lambda s: (s["variant"], s["start"])):
+        if span["variant"] == variant and span["start"] == ranges[-1]["end"] - WINDOW + 1:
+            ranges[-1]["end"] = span["end"]
+            ranges[-1]["check"] += span["check"]
+        else:
+            ranges.append({name: span[name] for name in ("start", "end", "check")})
+        variant = span["variant"]
+    return ranges
 
 
 def _kept(texts: Iterable[bytes], spans: Iterable[list[dict] | None]) -> pa.Array:
@@ -165,7 +223,11 @@ def _kept(texts: Iterable[bytes], spans: Iterable[list[dict] | None]) -> pa.Arra
     for data, own in zip(texts, spans, strict=True):
         words = data.split()
         gone = 0
-        if own:
+        if own and own[0]["end"] == WHOLE_TEXT:
+            digest = xxhash.xxh64_intdigest(data, 42)
+            if len(words) >= WINDOW and any(s["check"] % (1 << 64) == digest for s in own):
+                gone, words = len(words), []
+        elif own:
             sums = np.concatenate([[0], np.cumsum(_checks(known.of(words)))])
             right = [
                 (s["start"], s["end"]) for s in own if s["end"] <= len(words) and sums[s["end"] - WINDOW + 1] - sums[s["start"]] == s["check"]
@@ -185,7 +247,9 @@ def _kept(texts: Iterable[bytes], spans: Iterable[list[dict] | None]) -> pa.Arra
 
 def without_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", out: str = "unique") -> DataFrame:
     """``docs`` with a struct column ``out``: ``n_words``, ``n_removed`` and the text ``kept``, words joined by one space."""
-    spans = small_or_exchanged(repeated_spans(docs, text, doc_id).withColumnRenamed("id", "__id"), "repeats", "spans")
+    ranges_of = _for_each(_ranges, _RANGE, "array<struct<start:int,end:int,check:long>>")
+    ranges = repeated_spans(docs, text, doc_id).select(F.col("id").alias("__id"), ranges_of("spans").alias("__ranges"))
+    ranges = small_or_exchanged(ranges, "repeats", "__ranges")
     same = F.coalesce(docs[doc_id].cast("long"), F.lit(_NO_ID)) == F.col("__id")
     kept = per_text(_kept, "struct<n_words:long,n_removed:long,kept:string>")
-    return docs.drop(out).join(spans, same, "left").withColumn(out, kept(text, "spans")).drop("__id", "spans")
+    return docs.drop(out).join(ranges, same, "left").withColumn(out, kept(text, "__ranges")).drop("__id", "__ranges")

@@ -49,6 +49,11 @@ def test_passages_from_several_sources_and_missing_ids(spark):
         (-4, " ".join(b[30:] + a[:3])),
         (-5, "z " * 30),
         (9, "z " * 14),
+        (10, " ".join(a)),
+        (11, " ".join(a)),
+        (11, " ".join(["y"] + b[:14])),
+        (12, "too short to matter"),
+        (13, "too short to matter"),
     ]
     assert removal(spark.createDataFrame(rows, "doc_id long, text string")) == sorted(plain_removal(rows))
 
