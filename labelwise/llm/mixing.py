@@ -32,7 +32,7 @@ WEIGHTS = (3.0, 1.0, 2.0)
 BUDGET_SHARE = 1.5
 MAX_EPOCHS = 2
 # Ranges of sort keys in each source; only the rows of one are sorted.
-KEY_RANGES = 65_536
+KEY_RANGES = 4096
 RESULTS = ("size", "source_size", "target", "taken")
 
 
