@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from conftest import PASSAGE
+from made_up import PASSAGE
 
 
 def prose(i: int) -> str:
