@@ -26,8 +26,10 @@ TOLERANCE = 0.001
 # Copies of a text are not divided between shards if a boundary beside them is
 # off by no more than this share of one part.
 SPLIT_TOLERANCE = 0.02
-# Rows that one task may number; a shard with more is numbered in several parts.
-ROWS_PER_PART = 2_000_000
+# A shard beyond so many bytes is put in order in several parts, by one task each,
+# as long as all shards together have no more than MAX_PARTS.
+BYTES_PER_PART = 128 << 20
+MAX_PARTS = 1024
 
 _ID_BITS = 24
 _KEY_RANGE = 1 << 63
@@ -152,7 +154,7 @@ def shard(docs: DataFrame, shards: int, text: str = "text", doc_id: str = "doc_i
     key, size = _sort_key(docs[text], docs[doc_id]), document_bytes(docs[text])
     keyed = materialize(docs.select(key.alias("__key"), size.alias("__bytes")))
     rows, total = keyed.agg(F.count("*"), F.coalesce(F.sum("__bytes"), F.lit(0))).first()
-    parts_each = max(1, -(-rows // (shards * ROWS_PER_PART)))
+    parts_each = max(1, min(-(-total // (shards * BYTES_PER_PART)), MAX_PARTS // shards))
     boundaries = sorted(find_boundaries(keyed, total, shards * parts_each)) if rows else []
 
     # Each part's first slot: the rows of the earlier parts of its shard.

@@ -50,7 +50,7 @@ def test_copies_stay_together_where_sizes_allow(spark):
 
 
 def test_slots_run_on_over_parts(spark, monkeypatch):
-    monkeypatch.setattr(sharding, "ROWS_PER_PART", 100)
+    monkeypatch.setattr(sharding, "BYTES_PER_PART", 9000)
     rows = spark.range(2000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("ab "), (F.col("id") % 50).cast("int")).alias("text"))
     check(sharding.shard(rows, 3).collect(), 3)
 
