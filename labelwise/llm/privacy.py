@@ -1,16 +1,18 @@
 """Personal data and the words that give it away.
 
 Patterns find e-mail addresses, IP addresses, card and phone numbers. Each value
-found is an entity to protect. A word that keeps turning up beside one entity
-and hardly anywhere else, such as the name of an address's owner, still reveals
-it when the value itself is gone. How much it reveals is measured over the whole
-corpus: the pointwise mutual information of word and entity, as a share of the
-entity's own information content, is 1 where every document with the word has
-the entity and 0 where the two are independent. Near the entity, words beyond
-one limit are generalised, and words beyond a second limit are removed.
-
-Evidence must come from several different surroundings, so copies of one passage
-alone never condemn a word.
+found is an entity to protect. A word that keeps turning up in documents with one
+entity and hardly anywhere else, such as the name of an address's owner, still
+reveals it when the value itself is gone. How much it reveals is measured over
+the whole corpus: the pointwise mutual information of word and entity, as a share
+of the entity's own information content, is 1 where every document with the word
+has the entity and 0 where the two are independent. Wherever they stand in a
+document with the entity, words beyond one limit are generalised, and words
+beyond a second limit are removed.
+
+Evidence must come from several different surroundings of the entity, so copies
+of one passage alone never condemn a word. They count once for each document,
+or, for words that stand right beside the entity, once for each mention.
 
 Everything is built from column functions. Null text counts as empty. Repeated
 rows are handled one by one. Existing columns named like the results are
@@ -19,6 +21,8 @@ replaced. An empty table gives an empty result.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,12 +38,15 @@ PATTERNS = {
 }
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
 
-# Characters on either side of an entity in which words are looked at.
+# Characters on either side of an entity that count as its surroundings.
 REACH = 80
 _OTHER = r"[\x00-\x40\x5B-\x60\x7B-\x7F]"
 # A word is at least three letters; any character beyond ASCII counts as one.
 _LETTER = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]"
-TERM = rf"(?<={_OTHER}){_LETTER}{{3,}}+(?={_OTHER})"
+MIN_LETTERS = 3
+TERM = rf"(?<!{_LETTER}){_LETTER}{{{MIN_LETTERS},}}+"
+# In a stretch of text, a word at either end may be cut off.
+_WHOLE_TERM = rf"(?<={_OTHER}){_LETTER}{{{MIN_LETTERS},}}+(?={_OTHER})"
 MIN_SURROUNDINGS = 3
 GENERALISE_FROM = 0.90
 REMOVE_FROM = 0.98
@@ -47,19 +54,20 @@ REMOVE_FROM = 0.98
 _SPANS = "array<struct<start:int,end:int,value:string>>"
 
 
-def _matches(text: Column, pattern: str, hits: Column) -> Column:
-    """Start, end and value of every hit, from the lengths of hits and of the text between them."""
+def _matches(text: Column, pattern: str, hits: Column, wanted: Callable[[Column], Column] = Column.isNotNull) -> Column:
+    """Start, end and value of every wanted hit, from the lengths of hits and of the text between them."""
     pairs = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), hits.alias("hit"))
 
     def step(state: Column, pair: Column) -> Column:
         start = state["at"] + F.length(pair["gap"])
         end = start + F.coalesce(F.length(pair["hit"]), F.lit(0))
         span = F.struct(start.alias("start"), end.alias("end"), pair["hit"].alias("value"))
-        return F.struct(end.alias("at"), F.array_append(state["spans"], span).alias("spans"))
+        spans = F.when(wanted(pair["hit"]), F.array_append(state["spans"], span)).otherwise(state["spans"])
+        return F.struct(end.alias("at"), spans.alias("spans"))
 
     nothing = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans"))
     spans = F.aggregate(pairs, nothing, step, lambda state: state["spans"])
-    return F.when(F.size(hits) > 0, F.filter(spans, lambda s: s["value"].isNotNull())).otherwise(F.array().cast(_SPANS))
+    return F.when(F.size(hits) > 0, spans).otherwise(F.array().cast(_SPANS))
 
 
 def _valid(kind: str, value: Column) -> Column:
@@ -79,70 +87,93 @@ def _of_kind(kind: str, content: Column, hits: Column) -> Column:
     return F.transform(found, lambda s: F.struct(F.lit(kind).alias("kind"), s["start"], s["end"], s["value"]))
 
 
-def _words_from(text: Column, begin: Column, length: Column) -> Column:
-    """Words with their places in a stretch of text; words cut off at its ends are left out."""
-    stretch = F.substring(text, begin + 1, length)
-    words = _matches(stretch, TERM, F.regexp_extract_all(stretch, F.lit(TERM), F.lit(0)))
-    return F.transform(
-        words,
-        lambda w: F.struct(
-            F.lower(w["value"]).alias("term"), (begin + w["start"]).alias("start"), (begin + w["end"]).alias("end")
-        ),
-    )
+def _words(text: Column) -> Column:
+    """The different words of a text, in lower case."""
+    words = F.array_distinct(F.transform(F.split(text, f"{_OTHER}+"), F.lower))
+    return F.filter(words, lambda w: F.length(w) >= MIN_LETTERS)
 
 
-def _surroundings(text: Column, span: Column) -> Column:
-    before = F.greatest(span["start"] - REACH, F.lit(0))
-    return F.concat(
-        _words_from(text, before, span["start"] - before), _words_from(text, span["end"], F.lit(REACH))
-    )
+def _beside(text: Column, span: Column) -> Column:
+    """The different words within reach of a span, in lower case."""
+    # With a space at either end of the text, its first and last word are not taken for cut off.
+    spaced = F.concat(F.lit(" "), text, F.lit(" "))
+    first = F.greatest(span["start"] + 2 - REACH, F.lit(1))
+    sides = F.substring(spaced, first, span["start"] + 2 - first), F.substring(spaced, span["end"] + 2, F.lit(REACH))
+    words = F.concat(*(F.regexp_extract_all(side, F.lit(_WHOLE_TERM), F.lit(0)) for side in sides))
+    return F.array_distinct(F.transform(words, F.lower))
 
 
 def _located(docs: DataFrame, text: str, keep: tuple[str, ...]) -> DataFrame:
-    """Every row with its base spans and the words around each of them."""
+    """Every row with its base spans, the surroundings of each of them and, where there are any, the text."""
     rows = docs.select(*keep, F.coalesce(F.col(text), F.lit("")).alias("__content"))
     for kind, pattern in PATTERNS.items():
         rows = rows.withColumn(f"__{kind}", F.regexp_extract_all("__content", F.lit(pattern), F.lit(0)))
     by_kind = [_of_kind(kind, F.col("__content"), F.col(f"__{kind}")) for kind in PATTERNS]
     rows = rows.withColumn("__base", F.concat(*by_kind))
     content = F.col("__content")
-    near = F.transform(
+    mentions = F.transform(
         "__base",
         lambda s: F.struct(
             F.lower(s["value"]).alias("entity"),
             F.xxhash64(F.substring(content, F.greatest(s["start"] - REACH, F.lit(1)), s["end"] - s["start"] + 2 * REACH)).alias("place"),
-            _surroundings(content, s).alias("words"),
+            _beside(content, s).alias("beside"),
         ),
     )
+    searched = F.when(F.size("__base") > 0, content).alias("__content")
     return materialize(
-        rows.select(F.monotonically_increasing_id().alias("__row"), *keep, "__base", near.alias("__near"))
+        rows.select(F.monotonically_increasing_id().alias("__row"), *keep, "__base", mentions.alias("__mentions"), searched)
     )
 
 
-def _disclosing(near: DataFrame, docs: DataFrame, text: str) -> DataFrame:
+def _together(located: DataFrame, mentions: DataFrame) -> DataFrame:
+    """``__row``, ``entity``, ``around`` and ``term`` for every word of a document and every entity there.
+
+    ``around`` stands for all surroundings of the entity in the document.
+    Entities with too few surroundings in the whole corpus are left out.
+    """
+    places = mentions.groupBy("entity", "place").agg(F.count("*")).groupBy("entity").agg(F.count("*").alias("places"))
+    varied = places.where(F.col("places") >= MIN_SURROUNDINGS).select("entity")
+    around = F.xxhash64(F.array_sort(F.collect_set("place"))).alias("around")
+    held = (
+        mentions.join(varied, "entity")
+        .groupBy("__row", "entity")
+        .agg(around)
+        .groupBy("__row")
+        .agg(F.collect_list(F.struct("entity", "around")).alias("held"))
+    )
+    words = located.select("__row", "__content").join(held, "__row").select("__row", "held", F.explode(_words(F.col("__content"))).alias("term"))
+    return words.select("__row", "term", F.explode("held").alias("h")).select("__row", "h.*", "term")
+
+
+def _disclosing(together: DataFrame, mentions: DataFrame, docs: DataFrame, text: str) -> DataFrame:
     """``entity``, ``term`` and ``disclosure`` of words that reveal an entity beyond the first limit."""
-    together = (
-        near.groupBy("entity", "term", "place")
+    beside = (
+        mentions.select("entity", "place", F.explode("beside").alias("term"))
+        .groupBy("entity", "term", "place")
         .agg(F.count("*"))
         .groupBy("entity", "term")
         .agg(F.count("*").alias("places"))
         .where(F.col("places") >= MIN_SURROUNDINGS)
-        .select("entity", "term")
     )
     both = (
-        near.select("entity", "term", "__row").distinct().join(together, ["entity", "term"]).groupBy("entity", "term").agg(F.count("*").alias("with_both"))
+        together.groupBy("entity", "term", "around")
+        .agg(F.count("*").alias("times"))
+        .groupBy("entity", "term")
+        .agg(F.sum("times").alias("with_both"), F.count("*").alias("arounds"))
+        .join(beside, ["entity", "term"], "left")
+        .where((F.col("arounds") >= MIN_SURROUNDINGS) | F.col("places").isNotNull())
     )
-    with_entity = near.select("entity", "__row").distinct().groupBy("entity").agg(F.count("*").alias("with_entity"))
+    with_entity = mentions.select("entity", "__row").distinct().groupBy("entity").agg(F.count("*").alias("with_entity"))
     # Documents with each word, over the whole corpus; counts are added up before any exchange.
-    words = F.array_distinct(F.split(F.lower(F.col(text)), f"{_OTHER}+"))
-    with_term = docs.select(F.explode(words).alias("term")).groupBy("term").agg(F.count("*").alias("with_term"))
+    with_term = docs.select(F.explode(_words(F.col(text))).alias("term")).groupBy("term").agg(F.count("*").alias("with_term"))
     total = F.lit(float(docs.count()))
     information = F.log(total / F.col("with_entity"))
     shared = F.log(F.col("with_both") * total / (F.col("with_entity") * F.col("with_term")))
     return (
         both.join(with_entity, "entity")
         .join(with_term, "term")
-        .select("entity", "term", (shared / information).alias("disclosure"))
+        # An entity that every document has carries no information.
+        .select("entity", "term", F.try_divide(shared, information).alias("disclosure"))
         .where(F.col("disclosure") >= GENERALISE_FROM)
     )
 
@@ -151,26 +182,33 @@ def find_spans(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = ("do
     """The columns ``keep`` of every row and ``spans``: kind, start, end (code points, end exclusive) and value.
 
     Spans come by kind in the order of ``PATTERNS``, then by start. The kinds
-    ``generalise`` and ``remove`` follow, for words that reveal an entity nearby.
+    ``generalise`` and ``remove`` follow, for words that reveal an entity of the document.
     """
     located = _located(docs, text, keep)
-    near = located.select("__row", F.explode("__near").alias("n")).select(
-        "__row", "n.entity", "n.place", F.explode("n.words").alias("w")
-    ).select("__row", "entity", "place", "w.*")
+    mentions = located.select("__row", F.explode("__mentions").alias("m")).select("__row", "m.*")
+    together = _together(located, mentions)
     kind = F.when(F.max("disclosure") >= REMOVE_FROM, "remove").otherwise("generalise")
     revealing = (
-        near.join(_disclosing(near, docs, text), ["entity", "term"])
-        .groupBy("__row", "start", "end", "term")
+        together.join(_disclosing(together, mentions, docs, text), ["entity", "term"])
+        .groupBy("__row", "term")
         .agg(kind.alias("kind"))
         .groupBy("__row")
-        .agg(F.array_sort(F.collect_list(F.struct("kind", "start", "end", F.col("term").alias("value")))).alias("__more"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("term", "kind"))).alias("__kinds"))
     )
 
+    def kind_of(word: Column) -> Column:
+        return F.element_at("__kinds", F.lower(word))
+
     def apart(word: Column) -> Column:
         return ~F.exists("__base", lambda b: (b["start"] < word["end"]) & (word["start"] < b["end"]))
 
-    more = F.when(F.col("__more").isNotNull(), F.filter("__more", apart))
-    spans = F.when(more.isNotNull(), F.concat("__base", more)).otherwise(F.col("__base"))
+    content = F.col("__content")
+    words = _matches(content, TERM, F.regexp_extract_all(content, F.lit(TERM), F.lit(0)), lambda w: kind_of(w).isNotNull())
+    more = F.transform(
+        F.filter(words, apart),
+        lambda w: F.struct(kind_of(w["value"]).alias("kind"), w["start"], w["end"], F.lower(w["value"]).alias("value")),
+    )
+    spans = F.when(F.col("__kinds").isNotNull(), F.concat("__base", F.array_sort(more))).otherwise(F.col("__base"))
     return located.join(revealing, "__row", "left").select(*keep, spans.alias("spans"))
 
 

@@ -63,6 +63,26 @@ def test_revealing_words_are_found_and_redacted(spark):
     assert redacted[30] == rows[30][1]
 
 
+def test_revealing_words_are_found_anywhere_in_the_document(spark):
+    # Zebulon stands first, last and in the middle, always far from the address. All texts are made up.
+    filler = "and then we went on with the usual work of the office until the evening came " * 3
+    rows = [(i, f"Zebulon writes {filler}from z.smith@mail.example.com on day {i} {filler}as ZEBULON, {filler}says Zebulon") for i in range(6)]
+    rows += [(i, f"someone writes {filler}from the mail office on day {i} as someone says") for i in range(6, 60)]
+    found = {r["doc_id"]: r["spans"] for r in privacy.find_spans(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
+    for i, text in rows:
+        words = [("remove", *m.span(), "zebulon") for m in re.finditer("(?i)zebulon", text)]
+        assert [tuple(s) for s in found[i]] == plain_spans(text) + words
+
+
+def test_one_document_does_not_condemn_its_own_words(spark):
+    # Made-up text: three mentions of one address, in a document with words of its own.
+    filler = "and then we went on with the usual work of the office until the evening came " * 3
+    rows = [(0, f"xylophones {filler}" + "".join(f"{day} a.b@mail.example.com {filler}" for day in ("one", "two", "six")))]
+    rows += [(i, filler) for i in range(1, 40)]
+    found = privacy.find_spans(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    assert {s["kind"] for r in found for s in r["spans"]} == {"email"}
+
+
 def test_copies_of_one_passage_reveal_nothing(spark):
     rows = [(i, "call mister Zebulon at z.smith@mail.example.com today") for i in range(10)] + [(i, "x") for i in range(10, 50)]
     found = privacy.find_spans(spark.createDataFrame(rows, "doc_id int, text string")).collect()
