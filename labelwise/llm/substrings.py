@@ -16,7 +16,8 @@ second, independent hash before they take effect.
 
 Null and empty texts have no words. Documents without an id count as last, and
 never as earlier than one another. Repeated rows have equal results; rows that
-share an id but not their text are judged one by one. An existing column named
+share an id but not their text are told apart by a hash of the text and judged
+one by one. An existing column named
 like a result is replaced. An empty table gives an empty result.
 """
 
@@ -26,7 +27,6 @@ from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,8 +41,7 @@ GRAM = 5
 _NO_ID = (1 << 63) - 1
 _SECOND = np.uint64(0xD1342543DE82EF95)
 _CHECK_BITS = 16
-_VARIANT_SHIFT = _CHECK_BITS + 32
-# The end of a span that covers a whole text; its check is then the text's hash.
+# The end of a span that covers a whole text.
 WHOLE_TEXT = -1
 
 _GRAM_TYPE = "array<struct<gram:long,windows:int>>"
@@ -54,13 +53,12 @@ _SPAN = pa.struct(
     [
         ("start", pa.int32()),
         ("end", pa.int32()),
-        ("variant", pa.int32()),
         ("check", pa.int64()),
         ("source", pa.int64()),
         ("source_start", pa.int32()),
     ]
 )
-_SPAN_TYPE = "array<struct<start:int,end:int,variant:int,check:long,source:long,source_start:int>>"
+_SPAN_TYPE = "array<struct<start:int,end:int,check:long,source:long,source_start:int>>"
 
 
 def _checks(hashes: np.ndarray) -> np.ndarray:
@@ -105,18 +103,13 @@ def _window_runs(codes: list[int]) -> list[dict]:
 
 
 def _edges(texts: Iterable[bytes], runs: Iterable[list[dict]]) -> pa.Array:
-    """Hash and place of the windows in the given ranges.
-
-    A place holds 15 bits that tell texts with one id apart, then the first
-    word's position, then the second hash.
-    """
+    """Hash and place of the windows in the given ranges. A place holds the first word's position, then the second hash."""
     known, found = WordHashes(), [(np.empty(0, np.int64), np.empty(0, np.int64))]
     for data, own in zip(texts, runs, strict=True):
         hashes = known.of(data.split())
         edges, checks = rolling_hashes(hashes, WINDOW).view(np.int64), _checks(hashes)
         at = np.concatenate([np.arange(r["start"], min(r["end"], len(edges))) for r in own])
-        variant = xxhash.xxh32_intdigest(data) >> 17
-        found.append((edges[at], (variant << _VARIANT_SHIFT) | (at << _CHECK_BITS) | checks[at]))
+        found.append((edges[at], (at << _CHECK_BITS) | checks[at]))
     return _lists(found, ["edge", "place"])[1:]
 
 
@@ -124,13 +117,11 @@ def _paths(windows: list[dict]) -> list[dict]:
     """Repeated windows joined into spans wherever both the document and the source go on by one word."""
     spans: list[dict] = []
     for window in sorted(windows, key=lambda w: w["place"]):
-        variant, place = divmod(window["place"], 1 << _VARIANT_SHIFT)
-        at, check = divmod(place, 1 << _CHECK_BITS)
-        there = window["source_place"] % (1 << _VARIANT_SHIFT) >> _CHECK_BITS
+        at, check = divmod(window["place"], 1 << _CHECK_BITS)
+        there = window["source_place"] >> _CHECK_BITS
         last = spans[-1] if spans else None
         if (
             last
-            and last["variant"] == variant
             and last["source"] == window["source"]
             and last["end"] - WINDOW + 1 == at
             and last["source_start"] - last["start"] == there - at
@@ -142,7 +133,6 @@ def _paths(windows: list[dict]) -> list[dict]:
                 {
                     "start": at,
                     "end": at + WINDOW,
-                    "variant": variant,
                     "check": check,
                     "source": window["source"],
                     "source_start": there,
@@ -160,30 +150,46 @@ def _for_each(function: Callable[[list], list[dict]], kind: pa.DataType, returns
     return F.arrow_udf(evaluate, returns)
 
 
+def _identified(docs: DataFrame, text: str, doc_id: str) -> list[Column]:
+    return [F.coalesce(docs[doc_id].cast("long"), F.lit(_NO_ID)).alias("id"), F.xxhash64(docs[text]).alias("digest")]
+
+
+def _with_variant(rows: DataFrame, shared: DataFrame) -> DataFrame:
+    """``rows`` with a ``variant``: the text's hash if other texts have the same id, else 0, which takes no space in long tables."""
+    # Rows without an id always need the hash; they look for it instead of the id, so that they do not all meet in one place.
+    sought = F.when(F.col("id") == _NO_ID, F.col("digest")).otherwise(F.col("id"))
+    needed = (F.col("id") == _NO_ID) | F.col("shared_id").isNotNull()
+    variant = F.when(needed, F.col("digest")).otherwise(F.lit(0).cast("long"))
+    return rows.join(shared, sought == F.col("shared_id"), "left").withColumn("variant", variant).drop("shared_id")
+
+
 def repeated_spans(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
-    """``id`` and its ``spans`` of words that start in a document with a smaller id.
+    """``id``, ``digest`` of the text and its ``spans`` of words that start in a document with a smaller id.
 
     A span has ``start`` and ``end`` (words, end exclusive), the ``source``
     document and the place ``source_start`` there. ``check`` sums up its windows'
-    second hashes, and ``variant`` tells texts apart that share an id. A copy of a whole text has one span with the end
-    ``WHOLE_TEXT``. Documents without any span are left out.
+    second hashes. A copy of a whole text has one span with the end
+    ``WHOLE_TEXT``. Texts without any span are left out.
     """
-    rows = docs.select(F.coalesce(F.col(doc_id).cast("long"), F.lit(_NO_ID)).alias("id"), F.col(text).alias("text"))
-    texts = rows.select("id", F.xxhash64("text").alias("digest")).where(F.length("text") > 0).distinct()
+    rows = docs.select(*_identified(docs, text, doc_id), docs[text].alias("text"))
+    texts = materialize(rows.where(F.length("text") > 0).select("id", "digest").distinct())
+    shared = texts.where(F.col("id") != _NO_ID).groupBy("id").agg(F.count("*").alias("texts")).where("texts > 1")
+    shared = stored(shared.select(F.col("id").alias("shared_id")), "shared-ids")
+    rows, texts = _with_variant(rows, shared).drop("digest"), _with_variant(texts, shared)
     first_of_text = texts.groupBy("digest").agg(F.min("id").alias("source"), F.count("*").alias("times")).where("times > 1")
-    # Ids with several texts take no part in this shortcut.
-    single = texts.groupBy("id").agg(F.min("digest").alias("digest"), F.count("*").alias("texts")).where("texts = 1")
-    copies = materialize(single.join(first_of_text, "digest").where("source < id").select("id", "digest", "source"))
+    copies = materialize(texts.join(first_of_text, "digest").where("source < id").select("id", "variant", "digest", "source"))
+    key = ["id", "variant"]
 
     # Parquet holds these long tables in far less space than a checkpoint would.
-    grams = rows.select("id", F.explode(per_text(_named_grams, _GRAM_TYPE)("text")).alias("g")).select("id", "g.*")
+    grams = rows.select(*key, F.explode(per_text(_named_grams, _GRAM_TYPE)("text")).alias("g")).select(*key, "g.*")
     grams = stored(grams, "named-grams")
     twice = grams.groupBy("gram").agg(F.count("*").alias("times")).where("times > 1").select("gram")
-    named = grams.join(twice, "gram").groupBy("id").agg(F.collect_list("windows").alias("windows"))
-    runs = named.join(copies.select("id"), "id", "left_anti").select("id", _for_each(_window_runs, _RUN, _RUN_TYPE)("windows").alias("runs"))
+    # Sets, as repeated rows say the same again.
+    named = grams.join(twice, "gram").groupBy(*key).agg(F.collect_set("windows").alias("windows"))
+    runs = named.join(copies.select(*key), key, "left_anti").select(*key, _for_each(_window_runs, _RUN, _RUN_TYPE)("windows").alias("runs"))
     runs = small_or_exchanged(runs, "repeat-candidates", "runs")
 
-    edges = rows.join(runs, "id").select("id", F.explode(per_text(_edges, _EDGE_TYPE)("text", "runs")).alias("e")).select("id", "e.*")
+    edges = rows.join(runs, key).select(*key, F.explode(per_text(_edges, _EDGE_TYPE)("text", "runs")).alias("e")).select(*key, "e.*")
     edges = stored(edges, "word-windows")
     first = (
         edges.groupBy("edge")
@@ -193,27 +199,27 @@ def repeated_spans(docs: DataFrame, text: str = "text", doc_id: str = "doc_id")
     same_check = F.col("place").bitwiseXOR(F.col("source_place")).bitwiseAND(F.lit((1 << _CHECK_BITS) - 1)) == 0
     repeated = edges.join(first, "edge").where((F.col("source") < F.col("id")) & same_check)
     spans = (
-        repeated.groupBy("id")
-        .agg(F.collect_list(F.struct("place", "source", "source_place")).alias("windows"))
-        .select("id", _for_each(_paths, _SPAN, _SPAN_TYPE)("windows").alias("spans"))
+        repeated.groupBy(*key)
+        .agg(F.collect_set(F.struct("place", "source", "source_place")).alias("windows"))
+        .select(*key, _for_each(_paths, _SPAN, _SPAN_TYPE)("windows").alias("spans"))
+        .join(texts, key)
+        .select("id", "digest", "spans")
     )
     whole = F.struct(
-        F.lit(0).alias("start"), F.lit(WHOLE_TEXT).alias("end"), F.lit(0).alias("variant"), F.col("digest").alias("check"), "source", F.lit(0).alias("source_start")
+        F.lit(0).alias("start"), F.lit(WHOLE_TEXT).alias("end"), F.lit(0).cast("long").alias("check"), "source", F.lit(0).alias("source_start")
     )
-    return spans.unionByName(copies.select("id", F.array(whole).alias("spans")))
+    return spans.unionByName(copies.select("id", "digest", F.array(whole).alias("spans")))
 
 
 def _ranges(spans: list[dict]) -> list[dict]:
     """Spans joined wherever their windows follow one another, whatever their sources."""
     ranges: list[dict] = []
-    variant = None
-    for span in sorted(spans, key=lambda s: (s["variant"], s["start"])):
-        if span["variant"] == variant and span["start"] == ranges[-1]["end"] - WINDOW + 1:
+    for span in sorted(spans, key=lambda s: s["start"]):
+        if ranges and span["start"] == ranges[-1]["end"] - WINDOW + 1:
             ranges[-1]["end"] = span["end"]
             ranges[-1]["check"] += span["check"]
         else:
             ranges.append({name: span[name] for name in ("start", "end", "check")})
-        variant = span["variant"]
     return ranges
 
 
@@ -224,8 +230,7 @@ def _kept(texts: Iterable[bytes], spans: Iterable[list[dict] | None]) -> pa.Arra
         words = data.split()
         gone = 0
         if own and own[0]["end"] == WHOLE_TEXT:
-            digest = xxhash.xxh64_intdigest(data, 42)
-            if len(words) >= WINDOW and any(s["check"] % (1 << 64) == digest for s in own):
+            if len(words) >= WINDOW:
                 gone, words = len(words), []
         elif own:
             sums = np.concatenate([[0], np.cumsum(_checks(known.of(words)))])
@@ -248,8 +253,11 @@ def _kept(texts: Iterable[bytes], spans: Iterable[list[dict] | None]) -> pa.Arra
 def without_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", out: str = "unique") -> DataFrame:
     """``docs`` with a struct column ``out``: ``n_words``, ``n_removed`` and the text ``kept``, words joined by one space."""
     ranges_of = _for_each(_ranges, _RANGE, "array<struct<start:int,end:int,check:long>>")
-    ranges = repeated_spans(docs, text, doc_id).select(F.col("id").alias("__id"), ranges_of("spans").alias("__ranges"))
+    ranges = repeated_spans(docs, text, doc_id).select(
+        F.col("id").alias("__id"), F.col("digest").alias("__digest"), ranges_of("spans").alias("__ranges")
+    )
     ranges = small_or_exchanged(ranges, "repeats", "__ranges")
-    same = F.coalesce(docs[doc_id].cast("long"), F.lit(_NO_ID)) == F.col("__id")
+    own_id, digest = _identified(docs, text, doc_id)
+    same = (own_id == F.col("__id")) & (digest == F.col("__digest"))
     kept = per_text(_kept, "struct<n_words:long,n_removed:long,kept:string>")
-    return docs.drop(out).join(ranges, same, "left").withColumn(out, kept(text, "__ranges")).drop("__id", "__ranges")
+    return docs.drop(out).join(ranges, same, "left").withColumn(out, kept(text, "__ranges")).drop("__id", "__digest", "__ranges")

@@ -58,6 +58,15 @@ def test_passages_from_several_sources_and_missing_ids(spark):
     assert removal(spark.createDataFrame(rows, "doc_id long, text string")) == sorted(plain_removal(rows))
 
 
+@pytest.mark.parametrize("shared_id", [None, 7])
+def test_many_texts_with_one_id_are_judged_one_by_one(spark, shared_id):
+    # Made-up texts: each repeats another stretch of the first one, at adjoining or overlapping places.
+    words = [f"w{i}" for i in range(60)]
+    rows = [(1, " ".join(words))]
+    rows += [(shared_id, " ".join([f"n{i}"] * (i % 20) + words[i % 40 : i % 40 + 14] + [f"m{i}"])) for i in range(1500)]
+    assert removal(spark.createDataFrame(rows, "doc_id long, text string")) == sorted(plain_removal(rows))
+
+
 def test_spans_name_their_source(spark):
     words = [f"w{i}" for i in range(60)]
     rows = [(1, " ".join(words)), (2, " ".join(["new"] * 4 + words[10:50]))]
