@@ -6,13 +6,15 @@ they look and where they stand: it labels every token as the beginning, inside
 or outside of a secret, from the token's shape, the words before and after it
 and the make-up of the whole text.
 
-The model is fitted on a bounded sample: about ``SAMPLE_DOCS`` documents chosen
-by a hash of their id, from which at most ``SAMPLE_WINDOWS`` stretches of tokens
-are kept. What the patterns find is labelled as secret. Each such stretch is
+The model is fitted on at most ``SAMPLE_WINDOWS`` stretches of tokens, chosen by a
+hash of the document's id. One half holds what the patterns find in all documents,
+however rare it is, and is labelled as secret. The other half holds no secret and
+comes from about ``SAMPLE_DOCS`` documents. Each stretch with a secret is
 used twice, the second time with a random value of another alphabet in place of
 the secret, and half of the time without the telling word before it, so that the
-model learns more than the patterns know. Without any
-secret in the sample nothing can be learned, and only the patterns apply.
+model learns more than the patterns know. Texts of fewer than ``WINDOW`` tokens
+are not learned from. Without any secret in the others nothing can be learned,
+and only the patterns apply.
 
 Null text counts as empty. Every row is searched on its own, so repeated rows
 get equal results. An existing column named like the result is replaced. An
@@ -30,7 +32,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from labelwise.llm.crf import BEGIN, INSIDE, OUTSIDE, ChainModel
@@ -117,14 +119,16 @@ def _places(spaced: bytes, tokens: list[bytes]) -> list[int]:
     return places
 
 
-def _training_windows(data: bytes) -> Iterator[dict]:
-    """Stretches of tokens around every pattern match, and one from the middle of the text."""
+def _training_windows(data: bytes, secret: bool) -> Iterator[dict]:
+    """Stretches of tokens around pattern matches and from the middle of the text: those with a secret, or those without."""
+    spans = pattern_spans(data)
+    if secret and not spans:
+        return
     spaced = data.translate(_TO_TOKENS)
     tokens = spaced.split()
     if len(tokens) < WINDOW:
         return
     labels = [OUTSIDE] * len(tokens)
-    spans = pattern_spans(data)
     middles = {len(tokens) // 2}
     if spans:
         places = _places(spaced, tokens)
@@ -136,7 +140,8 @@ def _training_windows(data: bytes) -> Iterator[dict]:
     for middle in sorted(middles):
         first = min(max(0, middle - WINDOW // 2), len(tokens) - WINDOW)
         cut = slice(first, first + WINDOW)
-        yield {"tokens": tokens[cut], "labels": labels[cut], "text_class": _text_class(data)}
+        if any(labels[cut]) == secret:
+            yield {"tokens": tokens[cut], "labels": labels[cut], "text_class": _text_class(data)}
 
 
 @dataclass
@@ -210,26 +215,22 @@ def _features(tokens: list[bytes], text_class: int, neighbours: dict[bytes, int]
 
 
 def fit(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> SecretModel | None:
-    """Fit the model on a bounded sample of ``docs``; None if the sample has no secret."""
-    share = min(1.0, SAMPLE_DOCS / max(docs.count(), 1))
+    """Fit the model on a bounded number of stretches of ``docs``; None if the patterns find no secret to learn from."""
 
-    def evaluate(texts: Iterable[bytes]) -> pa.Array:
-        return pa.array([list(_training_windows(data)) for data in texts], pa.list_(_WINDOW_TYPE))
-
-    windows_of = per_text(evaluate, "array<struct<tokens:array<binary>,labels:array<byte>,text_class:int>>")
-    order = F.xxhash64(F.lit("secrets"), F.col(doc_id))
-    sample = (
-        docs.select(order.alias("order"), F.col(text).alias("text"))
-        .where(F.pmod("order", F.lit(1_000_000)) < int(share * 1_000_000))
-        .select("order", F.explode(windows_of("text")).alias("w"))
-        .select("order", "w.*")
-        .withColumn("secret", F.exists("labels", lambda y: y > 0))
-        .orderBy(F.desc("secret"), "order", "tokens")
-    )
-    half = SAMPLE_WINDOWS // 2
-    rows = [*sample.where("secret").limit(half).collect(), *sample.where("not secret").limit(half).collect()]
-    if not rows or not rows[0]["secret"]:
+    def windows(rows: DataFrame, secret: bool) -> list[Row]:
+        def evaluate(texts: Iterable[bytes]) -> pa.Array:
+            return pa.array([list(_training_windows(data, secret)) for data in texts], pa.list_(_WINDOW_TYPE))
+
+        windows_of = per_text(evaluate, "array<struct<tokens:array<binary>,labels:array<byte>,text_class:int>>")
+        found = rows.select("order", F.explode(windows_of("text")).alias("w")).select("order", "w.*", F.lit(secret).alias("secret"))
+        return found.orderBy("order", "tokens").limit(SAMPLE_WINDOWS // 2).collect()
+
+    ordered = docs.select(F.xxhash64(F.lit("secrets"), F.col(doc_id)).alias("order"), F.col(text).alias("text"))
+    rows = windows(ordered, secret=True)
+    if not rows:
         return None
+    share = min(1.0, SAMPLE_DOCS / docs.count())
+    rows += windows(ordered.where(F.pmod("order", F.lit(1_000_000)) < int(share * 1_000_000)), secret=False)
 
     chance = random.Random(5)
     alphabets = (string.ascii_letters + string.digits, "0123456789ABCDEF", string.ascii_letters + string.digits + "-_+/")
