@@ -15,7 +15,8 @@ and the survivors are compared bit by bit.
 
 Where very many fingerprints agree (variants of one text), listing pairs would
 grow with the square of their number. There every fingerprint instead names all
-values one bit away from it; two that are at most two bits apart share one.
+values one bit away from it; two that are at most two bits apart share one. If
+links may span one bit only, these values are looked up among the fingerprints.
 
 Null and empty texts have fingerprint zero and are linked like any other text.
 Null ids take part, but never name a component that has another id. Repeated
@@ -129,13 +130,17 @@ def linked_fingerprints(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> Da
     around = many.select("fingerprint", F.explode(one_off).alias("bit")).select(
         "fingerprint", F.col("fingerprint").bitwiseXOR(F.col("bit")).alias("between")
     )
+    if max_bits == 1:
+        others = many.select(F.col("fingerprint").alias("b"))
+        beside = around.join(others, F.col("between") == F.col("b")).where(F.col("fingerprint") < F.col("b"))
+        return pairs.select(a.alias("a"), b.alias("b")).unionByName(beside.select(F.col("fingerprint").alias("a"), "b")).distinct()
     # At most 65 fingerprints share a value one bit away.
     stars = (
         around.groupBy("between")
         .agg(F.collect_list("fingerprint").alias("near"))
         .where(F.size("near") > 1)
         .select(F.array_min("near").alias("a"), F.explode("near").alias("b"))
-        .where(_distance(F.col("a"), F.col("b")).between(1, max_bits))
+        .where(F.col("a") != F.col("b"))
     )
     return pairs.select(a.alias("a"), b.alias("b")).unionByName(stars).distinct()
 

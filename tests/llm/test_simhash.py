@@ -76,6 +76,12 @@ def test_links_of_scattered_and_crowded_fingerprints(spark, monkeypatch):
         assert linked(spark, values, bits) == plain_groups(values, bits)
 
 
+def test_crowded_fingerprints_one_bit_apart(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "PAIRWISE_KEY_SIZE", 1)
+    values = [5, 8, 12, 13]
+    assert linked(spark, values, 1) == [0, 0, 0, 0]
+
+
 def test_long_chain_is_one_component(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(200)] + [(300, 301)], "a long, b long")
     found = {r["node"]: r["component"] for r in components(links).collect()}
