@@ -1,8 +1,7 @@
 """Remove passages that an earlier document already has.
 
-Windows of consecutive words are the edges of a de Bruijn graph: each leads from
-its first words to its last ones. A window that also starts in a document with a
-smaller id is repeated, and every word in it is removed.
+Texts are compared by windows of consecutive words. A window that also starts in a
+document with a smaller id is repeated, and every word in it is removed.
 
 Most windows occur once, so they are not exchanged at all. First, every window
 names its five-word gram with the smallest hash. Two equal windows name the same
@@ -10,15 +9,15 @@ gram, so only windows that name a gram found twice can be repeated. Of equal
 texts only the first takes part; the others are repeated as a whole. The windows
 are then grouped by content, and each group keeps its smallest document and the
 place there. Repeated windows that follow one another in a document and in that
-source form a path without branches, which is compacted into one span with its
-source coordinates. Spans are checked against the words of their document by a
-second, independent hash before they take effect.
+source are joined into one span with its source coordinates. Spans are checked
+against the words of their document by a second, independent hash before they
+take effect.
 
 Null and empty texts have no words. Documents without an id count as last, and
 never as earlier than one another. Repeated rows have equal results; rows that
 share an id but not their text are told apart by a hash of the text and judged
-one by one. An existing column named
-like a result is replaced. An empty table gives an empty result.
+one by one. An existing column named like a result is replaced. An empty table
+gives an empty result.
 """
 
 from __future__ import annotations
