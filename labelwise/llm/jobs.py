@@ -5,7 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelwise.llm import contamination, mixing, pages, privacy, quality, secrets, sharding, simhash, substrings, tokens
+from labelwise.llm import (
+    alignment,
+    contamination,
+    conversations,
+    minhash,
+    mixing,
+    pages,
+    privacy,
+    quality,
+    secrets,
+    sharding,
+    simhash,
+    substrings,
+    tokens,
+)
 
 SHARDS = 40
 
@@ -124,3 +138,19 @@ def unique_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select(
         "doc_id", "unique.n_words", "unique.n_removed", F.sha2("unique.kept", 256).alias("kept_sha256")
     )
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of documents with nearly the same word pairs that each document belongs to, and which one to keep."""
+    groups = minhash.near_copies(_table(spark, data_dir, "documents"))
+    return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document, with counts over the whole corpus."""
+    return alignment.token_alignment(_table(spark, data_dir, "documents"))
+
+
+def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which beginnings conversations share, and how many words a prefix cache saves on each."""
+    return conversations.prefix_tree(_table(spark, data_dir, "conversations"))
