@@ -15,8 +15,9 @@ union, and a component holds all documents that links connect.
 
 Groups of copies can be large. So every document is first compared only with
 the document that leads most of its bands, which joins most of a group at a cost
-that grows with its size. Then pairs are formed only between documents that
-share a band and are not connected yet.
+that grows with its size. Only documents that share a band and are not connected
+yet are then compared with each other. This happens in blocks inside the tasks,
+which return one link for each document and component.
 
 A text of one word is a set of that word. Null and empty texts have an empty set
 and are linked with nothing. Null ids take part, but never name a component that
@@ -53,6 +54,9 @@ LEADER_ROUNDS = 2
 _HASHES = BANDS * BAND_BYTES
 _FACTORS = (np.arange(1, _HASHES + 1, dtype=np.uint64) * ROLL ^ np.uint64(0x5851F42D4C957F2D)) * ROLL | np.uint64(1)
 _PART = 1024
+# Documents of a crowded band that are compared with as many others at once.
+BLOCK = 1000
+_COLUMNS = 4096
 _SKETCH = T.StructType().add("n_shingles", T.LongType()).add("set", T.BinaryType()).add("signature", T.BinaryType())
 
 
@@ -104,20 +108,25 @@ def fewest_matches(compared: int, percent: int = PERCENT, miss: float = MISS) ->
 _FEWEST = [(end, fewest_matches(end)) for end in range(BATCH, _HASHES + 1, BATCH)]
 
 
-@F.arrow_udf(T.BooleanType())
-def _may_be_similar(a: pa.Array, b: pa.Array) -> pa.Array:
-    """Whether pairs of signatures survive all batches."""
-
-    def table(signatures: pa.Array) -> np.ndarray:
-        return np.frombuffer(b"".join(signatures.to_pylist()), np.uint8).reshape(-1, _HASHES)
-
-    a, b = table(a), table(b)
+def _survivors(signatures: np.ndarray, others: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Which pairs of rows ``a`` of one table and ``b`` of the other are not given up after any batch."""
     left, matches = np.arange(len(a)), np.zeros(len(a), np.int64)
     for end, fewest in _FEWEST:
-        matches = matches + (a[left, end - BATCH : end] == b[left, end - BATCH : end]).sum(axis=1)
+        batch = slice(end - BATCH, end)
+        matches = matches + (signatures[a[left], batch] == others[b[left], batch]).sum(axis=1)
         left, matches = left[matches >= fewest], matches[matches >= fewest]
-    survives = np.zeros(len(a), bool)
-    survives[left] = True
+    return left
+
+
+def _table(signatures: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(signatures.to_pylist()), np.uint8).reshape(-1, _HASHES)
+
+
+@F.arrow_udf(T.BooleanType())
+def _may_be_similar(a: pa.Array, b: pa.Array) -> pa.Array:
+    """Whether pairs of signatures survive all batches."""
+    rows, survives = np.arange(len(a)), np.zeros(len(a), bool)
+    survives[_survivors(_table(a), _table(b), rows, rows)] = True
     return pa.array(survives)
 
 
@@ -171,12 +180,60 @@ def _to_leaders(groups: DataFrame, turn: int) -> DataFrame:
     return shared.groupBy("node").agg(F.max_by("leader", F.struct("count", "leader")).alias("b")).select(F.col("node").alias("a"), "b")
 
 
-def _unconnected(groups: DataFrame) -> DataFrame:
-    """All pairs of documents that share a band but no component."""
+def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
+    """The sizes of the intersections of all sets with each other."""
+    members = np.repeat(np.arange(len(sets)), list(map(len, sets)))
+    _, shingle, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    # A shingle of one set only is in no intersection.
+    common = np.flatnonzero(counts > 1)
+    column = np.full(len(counts), -1)
+    column[common] = np.arange(len(common))
+    overlaps = np.zeros((len(sets), len(sets)), np.float32)
+    for start in range(0, len(common), _COLUMNS):
+        inside = (column[shingle] >= start) & (column[shingle] < start + _COLUMNS)
+        holds = np.zeros((len(sets), _COLUMNS), np.float32)
+        holds[members[inside], column[shingle[inside]] - start] = 1
+        overlaps += holds @ holds.T
+    sizes = np.array(list(map(len, sets)), np.float32)
+    overlaps[np.diag_indices(len(sets))] = sizes
+    return overlaps
+
+
+def _cell_links(cell: pa.Table) -> pa.Table:
+    """Links that connect the components of one cell: one to the smallest connected node for each node."""
+    nodes, component = (cell.column(c).to_numpy() for c in ("node", "component"))
+    signatures = _table(cell.column("signature").combine_chunks())
+    a, b = np.nonzero(component[:, None] < component)
+    kept = _survivors(signatures, signatures, a, b)
+    a, b = a[kept], b[kept]
+    if len(a):
+        used, places = np.unique(np.concatenate([a, b]), return_inverse=True)
+        x, y = places[: len(a)], places[len(a) :]
+        hashes = WordHashes()
+        overlaps = _overlaps([_shingles(data, hashes) for data in text_bytes(cell.column("text").combine_chunks().take(pa.array(used)))])
+        both, sizes = overlaps[x, y], np.diag(overlaps)
+        linked = 100 * both >= PERCENT * (sizes[x] + sizes[y] - both)
+        # One link for each node and component is enough to connect them.
+        _, first = np.unique(np.stack([a[linked], component[b[linked]]]), axis=1, return_index=True)
+        a, b = a[linked][first], b[linked][first]
+    return pa.table({"a": pa.array(nodes[a], pa.int64()), "b": pa.array(nodes[b], pa.int64())})
+
+
+def _links_between(groups: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links between documents that share a band but no component.
+
+    The members of a band are compared with each other inside a task. Those of a
+    crowded band are dealt into blocks, and each task compares two blocks.
+    """
     mixed = materialize(_mixed(groups, 0).select("node", "band", "component"))
-    same_band = (F.col("x.band") == F.col("y.band")) & (F.col("x.component") < F.col("y.component"))
-    pairs = mixed.alias("x").join(mixed.alias("y"), same_band)
-    return pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
+    blocks = mixed.groupBy("band").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    own = F.pmod(F.xxhash64("node"), F.col("blocks"))
+    # A single block is compared with itself; of several, each meets every other one, which includes itself.
+    others = F.explode(F.when(F.col("blocks") == 1, F.array(own)).otherwise(F.array_except(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), F.array(own))))
+    cells = mixed.join(blocks, "band").select("node", "component", "band", own.alias("own"), others.alias("other"))
+    cells = cells.select("node", "component", F.xxhash64("band", F.least("own", "other"), F.greatest("own", "other")).alias("cell"))
+    whole = cells.join(sets.select("node", "signature"), "node").join(texts, "node")
+    return materialize(whole.groupBy("cell").applyInArrow(_cell_links, "a long, b long").distinct())
 
 
 def _named(marked: DataFrame, sets: DataFrame, connected: DataFrame) -> DataFrame:
@@ -211,10 +268,11 @@ def near_copies(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") ->
 
     links, groups = None, shared.withColumn("component", F.col("node"))
     for turn in range(LEADER_ROUNDS + 1):
-        found = _linked(_to_leaders(groups, turn) if turn < LEADER_ROUNDS else _unconnected(groups), sets, texts)
+        last = turn == LEADER_ROUNDS
+        found = _links_between(groups, sets, texts) if last else _linked(_to_leaders(groups, turn), sets, texts)
         links = found if links is None else links.unionByName(found)
         connected = components(links)
-        if turn < LEADER_ROUNDS:
+        if not last:
             labels = shared.join(connected, "node", "left")
             groups = labels.select("node", "band", F.coalesce("component", "node").alias("component"))
     return _named(marked, sets, connected)

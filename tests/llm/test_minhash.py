@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 
 from labelwise.llm import minhash
 from test_simhash import plain_groups
@@ -35,7 +36,9 @@ def near_copies_of(chance: random.Random, words: list[str], n: int, most: int) -
     return copies
 
 
-def test_components_equal_comparison_of_all_pairs(spark, texts):
+@pytest.mark.parametrize("block", [20, 1000])
+def test_components_equal_comparison_of_all_pairs(spark, texts, monkeypatch, block):
+    monkeypatch.setattr(minhash, "BLOCK", block)
     chance = random.Random(2)
     # Copies with up to 15 of 120 words changed lie on both sides of the limit.
     varied = [*texts, "One two", "two ONE", *near_copies_of(chance, [f"v{i}" for i in range(120)], 150, 15)]
