@@ -13,8 +13,12 @@ edges; inside, MLlib sees a 0/1 ``label`` column.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
+from multiprocessing.pool import ThreadPool
 
 import numpy as np
+from pyspark import inheritable_thread_target
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -62,6 +66,15 @@ def fit_classifier_sized(
     tol: float = TOLERANCE,
 ) -> tuple[LogisticRegressionModel, int]:
     """``fit_classifier`` that also returns the number of training rows."""
+    with _ready_to_fit(train, features_col, label_col, max_iter, tol) as (lr, data, n):
+        return lr.setRegParam(1.0 / (c * n)).fit(data), n
+
+
+@contextmanager
+def _ready_to_fit(
+    train: DataFrame, features_col: str, label_col: str = "label", max_iter: int = MAX_ITER, tol: float = TOLERANCE
+) -> Iterator[tuple[LogisticRegression, DataFrame, int]]:
+    """The estimator without its strength, the cached training rows, and their number."""
     data = train.select(features_col, label_col).persist()
     try:
         stats = data.agg(
@@ -78,14 +91,13 @@ def fit_classifier_sized(
             featuresCol=features_col,
             labelCol=label_col,
             family="binomial",
-            regParam=1.0 / (c * stats["n"]),
             elasticNetParam=0.0,
             standardization=False,
             fitIntercept=True,
             maxIter=max_iter,
             tol=tol,
         )
-        return lr.fit(data.coalesce(parts)), int(stats["n"])
+        yield lr, data.coalesce(parts), int(stats["n"])
     finally:
         data.unpersist()
 
@@ -172,23 +184,36 @@ def tune_strength(
     trials: int = 1,
     seed: int = 7,
     features_col: str = "features",
+    side_by_side: int = 4,
 ) -> DataFrame:
     """One row per trial: trial, c, val_loss, val_acc, val_f1_pos, best.
 
     Each trial fits on ``train`` and scores ``validation`` (both with a 0/1
     ``label`` and the corpus ``target``); log loss clips probabilities to
     [1e-15, 1 - 1e-15]. ``best`` marks the lowest loss, ties to the smaller trial.
+    Up to ``side_by_side`` trials run at once on the same cached rows, since the
+    small jobs of one fit leave most of a cluster idle.
     """
     spark = train.sparkSession
-    results = []
-    for trial, c in enumerate(draw_strengths(trials, seed), start=1):
-        model = fit_classifier(train, c, features_col)
-        scored = positive_probability(model, validation.select(features_col, "target"))
+    strengths = draw_strengths(trials, seed)
+    validation = validation.select(features_col, "target").persist()
+
+    def result(fitted: tuple[int, LogisticRegressionModel]) -> tuple:
+        i, model = fitted
+        scored = positive_probability(model, validation)
         clipped = scored.withColumn(
             "p_positive", F.least(F.greatest("p_positive", F.lit(LOG_LOSS_EPS)), F.lit(1 - LOG_LOSS_EPS))
         )
         m = evaluate(clipped).first()
-        results.append((trial, c, float(m["loss"]), float(m["acc"]), float(m["f1_pos"])))
+        return i + 1, strengths[i], float(m["loss"]), float(m["acc"]), float(m["f1_pos"])
+
+    try:
+        with _ready_to_fit(train, features_col) as (lr, data, n), ThreadPool(min(side_by_side, trials)) as pool:
+            models = lr.fitMultiple(data, [{lr.regParam: 1.0 / (c * n)} for c in strengths])
+            run = inheritable_thread_target(spark)(lambda _: result(next(models)))
+            results = sorted(pool.map(run, range(trials), chunksize=1))
+    finally:
+        validation.unpersist()
     best = min(results, key=lambda r: (r[2], r[0]))[0]
     schema = (
         "trial int, c double, val_loss double, val_acc double, val_f1_pos double, best boolean"

@@ -4,15 +4,16 @@ Terms are maximal runs of Unicode letters, combining marks and decimal digits,
 lower-cased. A document matches a request when it holds any of the request's
 terms; its score is the BM25 sum over those terms with k1 = 1.2 and b = 0.75.
 
-The plan only expands the postings of terms that some request asks for: the
-documents' terms are exploded and semi-joined with the request terms before
-any aggregation, so the cost follows the matches, not the vocabulary. The
+Terms are counted inside each document's row, so a document sends one row for
+each different term, and only terms that some request asks for go further. The
 top 10 per request is a ``row_number`` filter, which Spark evaluates as a
 partial limit on each map partition before the shuffle.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -31,6 +32,33 @@ def terms(text: Column | str) -> Column:
     return F.transform(F.regexp_extract_all(c, F.lit(TERM_PATTERN), 0), lambda t: F.lower(t))
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` worked out once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def term_counts(text: Column | str) -> Column:
+    """The different terms of a text, each with the number of times it occurs (``term``, ``tf``); null without terms."""
+
+    def counted(ordered: Column) -> Column:
+        size = F.size(ordered)
+        # Where a term stands for the first time among the sorted terms; the next start tells how often it does.
+        starts = F.filter(
+            F.sequence(F.lit(0), size - 1), lambda i: (i == 0) | (F.get(ordered, i) != F.get(ordered, i - 1))
+        )
+        return _bound(
+            starts,
+            lambda starts: F.transform(
+                starts,
+                lambda start, i: F.struct(
+                    F.get(ordered, start).alias("term"), (F.coalesce(F.get(starts, i + 1), size) - start).alias("tf")
+                ),
+            ),
+        )
+
+    return _bound(F.sort_array(terms(text)), lambda ordered: F.when(F.size(ordered) > 0, counted(ordered)))
+
+
 def keyword_search(
     docs: DataFrame,
     requests: DataFrame,
@@ -52,10 +80,8 @@ def keyword_search(
         .withColumn("_row", F.monotonically_increasing_id())
     )
     # From here on only numbers and terms travel; texts are fetched for the best documents.
-    grouped = counted.select("_row", id_col, "copies", terms(text_col).alias("_terms")).withColumn(
-        "_len", F.size("_terms")
-    )
-    stats = grouped.agg(
+    lengths = counted.select("copies", F.size(terms(text_col)).alias("_len"))
+    stats = lengths.agg(
         F.sum("copies").alias("n_docs"), (F.sum(F.col("_len") * F.col("copies"))).alias("n_terms")
     ).first()
     n_docs = int(stats["n_docs"] or 0)
@@ -69,10 +95,10 @@ def keyword_search(
     )
     wanted = request_terms.select("term").distinct()
     postings = (
-        grouped.select("_row", id_col, "copies", "_len", F.explode("_terms").alias("term"))
+        counted.select("_row", id_col, "copies", term_counts(text_col).alias("_counts"))
+        .withColumn("_len", F.aggregate("_counts", F.lit(0), lambda total, c: total + c["tf"]))
+        .select("_row", id_col, "copies", "_len", F.inline("_counts"))
         .join(wanted, "term", "left_semi")
-        .groupBy("_row", id_col, "copies", "_len", "term")
-        .agg(F.count(F.lit(1)).alias("tf"))
     )
     doc_freq = postings.groupBy("term").agg(F.sum("copies").alias("df"))
     idf = F.log(F.lit(1.0) + (F.lit(float(n_docs)) - F.col("df") + 0.5) / (F.col("df") + 0.5))

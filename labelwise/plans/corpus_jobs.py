@@ -52,10 +52,11 @@ def import_raw_corpus(
     """Typed posts from a raw CSV file, with ``bad_columns`` naming values that did not parse.
 
     Rows with such values are also written, as read, to ``quarantine_path``.
-    With ``strict`` the first of them fails the job.
+    With ``strict`` the first of them fails the job. ``multi_line=False`` lets many
+    tasks share a large file whose values hold no line breaks.
     """
-    options = {"header": str(header).lower(), "encoding": encoding, "multiLine": str(multi_line).lower()}
-    rows = tables.read_csv(spark, path, tables.POST_STRING_SCHEMA, **options)
+    options = {"header": str(header).lower(), "encoding": encoding}
+    rows = tables.read_csv(spark, path, tables.POST_STRING_SCHEMA, line_breaks=multi_line, **options)
     kinds = {"target": "double", "id": "bigint"}
     if strict:
         return tables.cast_columns(rows, kinds, strict=True)

@@ -83,8 +83,8 @@ def label_corpus_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def written_day(date: Column | str) -> Column:
     """The calendar date in ``Mon Apr 06 22:19:45 PDT 2009`` or ``2009-04-06 22:19:45``; null for anything else."""
-    words = r"^[A-Za-z]{3} ([A-Z][a-z]{2}) (\d{2}) \d{2}:\d{2}:\d{2} [A-Z]+ (\d{4})$"
-    numbers = r"^(\d{4}-\d{2}-\d{2}) \d{2}:\d{2}:\d{2}$"
+    words = r"^[A-Za-z]{3} ([A-Z][a-z]{2}) (\d{2}) \d{2}:\d{2}:\d{2} [A-Z]+ (\d{4})\z"
+    numbers = r"^(\d{4}-\d{2}-\d{2}) \d{2}:\d{2}:\d{2}\z"
     month = F.lpad(F.array_position(F.array(*map(F.lit, MONTHS)), F.regexp_extract(date, words, 1)).cast("string"), 2, "0")
     from_words = F.concat_ws("-", F.regexp_extract(date, words, 3), month, F.regexp_extract(date, words, 2))
     return F.coalesce(from_words.try_cast("date"), F.regexp_extract(date, numbers, 1).try_cast("date"))

@@ -86,12 +86,13 @@ def _query_round(spark: SparkSession, data_dir: str):
     fitted = context.seed_model(spark, data_dir)
     pool = materialize(fitted.featurize(fitted.outside_seed()).select(*POST_COLUMNS, "features"))
     labels = context.post_labels(spark, data_dir)
-    result = query_round(pool, fitted.classifier, labels, context.BATCH_SIZE, pool.count())
+    pool_size = pool.count()
+    result = query_round(pool, fitted.classifier, labels, context.BATCH_SIZE, pool_size)
     remaining_path = tables.fresh_path(spark, "remaining-pool")
-    result.remaining.write.mode("overwrite").parquet(remaining_path)
-    picked = result.picks.count()
-    remaining = spark.read.parquet(remaining_path).count()
-    log.info("query_round: picked %d rows, %d remain in the pool at %s", picked, remaining, remaining_path)
+    tables.write_table(result.remaining, remaining_path)
+    # Every id is in the pool once, so both numbers follow from its size.
+    picked = min(context.BATCH_SIZE, pool_size)
+    log.info("query_round: picked %d rows, %d remain in the pool at %s", picked, pool_size - picked, remaining_path)
     return fitted, pool, result.labelled
 
 

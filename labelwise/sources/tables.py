@@ -91,16 +91,22 @@ def read_csv(
     schema: T.StructType | str | None = None,
     strict: bool = True,
     infer: bool = False,
+    line_breaks: bool = True,
     **options: str,
 ) -> DataFrame:
     """Read a CSV folder written by ``write_csv``, or any other with ``options`` to match.
 
     With a schema, a value that does not parse fails the read when ``strict``
     and becomes null otherwise. Without one, every column is text unless
-    ``infer`` asks Spark to guess types. ``header``, ``encoding`` and
-    ``multiLine`` are among the options.
+    ``infer`` asks Spark to guess types. ``header`` and ``encoding`` are among
+    the options.
+
+    Values may hold line breaks, so each file is read by one task, however large
+    it is. Say ``line_breaks=False`` where no value holds one: then large files
+    are divided among tasks.
     """
-    reader = spark.read.options(**CSV_READ_OPTIONS | options).option("mode", "FAILFAST" if strict else "PERMISSIVE")
+    own = {"multiLine": str(line_breaks).lower()}
+    reader = spark.read.options(**CSV_READ_OPTIONS | own | options).option("mode", "FAILFAST" if strict else "PERMISSIVE")
     if schema is not None:
         reader = reader.schema(schema)
     elif infer:

@@ -138,3 +138,11 @@ def test_loop_asks_a_labeller_and_resumes_without_fitting(spark, monkeypatch):
     assert sum(c[3] for c in counts) == 4
     scored = model_ops.positive_probability(resumed.model(2), resumed.feature_model().transform(made_up_posts(spark, 6, 100)))
     assert all((r["p_positive"] > 0.5) == (r["target"] == 4.0) for r in scored.collect())
+
+
+def test_a_date_followed_by_a_line_break_is_no_date(spark):
+    from labelwise.plans.labelling_jobs import written_day
+
+    dates = ["2009-04-06 22:19:45", "2009-04-06 22:19:45\n", "Mon Apr 06 22:19:45 PDT 2009", "Mon Apr 06 22:19:45 PDT 2009\n"]
+    rows = spark.createDataFrame([(d,) for d in dates], "d string").select(written_day("d")).collect()
+    assert [str(r[0]) for r in rows] == ["2009-04-06", "None", "2009-04-06", "None"]

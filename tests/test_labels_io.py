@@ -106,3 +106,18 @@ def test_changelog_snapshot_gives_the_same_view(spark, tmp_path):
     assert changelog.snapshot(spark, path, ["k"], ["ver"]) == 3
     again = {r["k"]: r["v"] for r in changelog.read_latest(spark, path, ["k"], ["ver"]).collect()}
     assert again == got
+
+
+def test_large_csv_files_are_divided_where_values_hold_no_line_breaks(spark, tmp_path):
+    from labelwise.sources import tables
+
+    path = str(tmp_path / "plain")
+    tables.write_csv(spark.range(50_000).selectExpr("id", "'some text' as text").coalesce(1), path)
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    try:
+        whole, divided = (tables.read_csv(spark, path, "id long, text string", line_breaks=b) for b in (True, False))
+        assert whole.rdd.getNumPartitions() == 1 and divided.rdd.getNumPartitions() > 3
+        assert whole.exceptAll(divided).count() == 0 and divided.count() == 50_000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)

@@ -112,3 +112,19 @@ def test_predictions_follow_the_weights(spark, sf0001):
         assert math.isclose(m["acc"], acc, rel_tol=1e-9)
         assert math.isclose(m["loss"], loss, rel_tol=1e-6)
     assert isinstance(scored, pd.DataFrame)
+
+
+def test_trials_side_by_side_give_the_same_table(spark, sf0001):
+    from labelwise.operators import model as model_ops
+    from labelwise.plans import context
+
+    fitted = context.seed_model(spark, sf0001)
+    rows = fitted.featurize(context.posts(spark, sf0001).where("target in (0.0, 4.0)")).select(
+        "id", "target", "features", model_ops.binary_label().alias("label")
+    )
+    train, validation = rows.where("id % 5 > 0"), rows.where("id % 5 = 0")
+    one, four = (model_ops.tune_strength(train, validation, trials=5, side_by_side=n).collect() for n in (1, 4))
+    assert [r["trial"] for r in one] == [1, 2, 3, 4, 5]
+    for a, b in zip(one, four, strict=True):
+        assert (a["trial"], a["c"], a["best"]) == (b["trial"], b["c"], b["best"])
+        assert math.isclose(a["val_loss"], b["val_loss"], rel_tol=1e-6)

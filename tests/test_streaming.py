@@ -124,3 +124,71 @@ def test_stream_scores_match_batch_scoring(spark, sf001):
     batch = {r["id"]: r["p_positive"] for r in fitted.score(table).select("id", "p_positive").collect()}
     assert streamed.keys() == batch.keys() and len(batch) > 0
     assert all(abs(streamed[i] - batch[i]) <= 1e-9 + 1e-6 * abs(batch[i]) for i in batch)
+
+
+def made_up_topic(spark, name: str, values: list[list[bytes]]) -> None:
+    """Registers a stream source with partitions and offsets; ``upto`` limits how many messages of each are there yet."""
+    from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
+
+    schema = stream_ops.MESSAGE_SCHEMA
+
+    class Offsets(InputPartition):
+        def __init__(self, partition: int, start: int, end: int):
+            self.partition, self.start, self.end = partition, start, end
+
+    class Reader(DataSourceStreamReader):
+        def __init__(self, upto: list[int]):
+            self.upto = upto
+
+        def initialOffset(self) -> dict:
+            return {str(p): 0 for p in range(len(values))}
+
+        def latestOffset(self) -> dict:
+            return {str(p): min(n, len(values[p])) for p, n in enumerate(self.upto)}
+
+        def partitions(self, start: dict, end: dict) -> list:
+            return [Offsets(int(p), start[p], end[p]) for p in end if end[p] > start[p]]
+
+        def read(self, part):
+            import datetime as dt
+
+            for offset in range(part.start, part.end):
+                time = dt.datetime(2026, 1, 1, 0, 0, offset)
+                yield (None, values[part.partition][offset], "made-up", part.partition, offset, time, 0)
+
+    class Topic(DataSource):
+        @classmethod
+        def name(cls) -> str:
+            return name
+
+        def schema(self):
+            return schema
+
+        def streamReader(self, schema):
+            return Reader(json.loads(self.options["upto"]))
+
+    spark.dataSource.register(Topic)
+
+
+def test_restart_in_the_middle_of_a_partition(spark):
+    # Made-up posts: later offsets edit earlier ones, and one message of each partition is broken.
+    values = [
+        [json.dumps({"id": i % 4 + 10 * p, "text": f"{p}-{i}"}).encode() if i != 3 else b"{broken" for i in range(9)]
+        for p in range(3)
+    ]
+    made_up_topic(spark, "made-up-topic", values)
+
+    def ingested(*stops: list[int]) -> stream_ops.TestTableIngest:
+        ingest = stream_ops.TestTableIngest(tables.fresh_path(spark, "topic-table"))
+        for upto in stops:
+            ingest.run(spark.readStream.format("made-up-topic").option("upto", json.dumps(upto)).load())
+        return ingest
+
+    once, resumed = ingested([9, 9, 9]), ingested([2, 5, 0], [4, 5, 7], [9, 9, 9])
+    for table in ("table", "rejects"):
+        a, b = (sorted(map(tuple, getattr(i, table)(spark).collect()), key=repr) for i in (once, resumed))
+        assert a == b
+    assert [(r["partition"], r["offset"]) for r in resumed.rejects(spark).orderBy("partition").collect()] == [(0, 3), (1, 3), (2, 3)]
+    # Every message was read exactly once.
+    versions = resumed.table(spark).collect()
+    assert {r["id"]: r["text"] for r in versions} == {i + 10 * p: f"{p}-{max(k for k in range(9) if k % 4 == i and k != 3)}" for p in range(3) for i in range(4)}

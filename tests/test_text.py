@@ -7,7 +7,8 @@ import pytest
 from labelwise.functions import text
 from labelwise.functions.cleaner import TextCleaner
 
-EMOTICONS = [(":)", "smile"), (":-)", "smile"), (";d", "wink"), (":-E", "fangs"), ("<(-_-)>", "calm"), ("O:-)", "halo")]
+# The last pattern is made up: a name put in for an earlier emoticon can complete it.
+EMOTICONS = [(":)", "smile"), (":*", "kiss"), ("xD", "laugh"), ("O:)", "halo"), ("<(^_^)>", "cheer"), ("=EMOJI", "robot")]
 SLANG = [("IDC", "I Do not Care"), ("GR", "Great")]
 
 CLEAN_CASES = [
@@ -20,10 +21,10 @@ CLEAN_CASES = [
     ("awww.so cute", "a cute"),
     ("HTTP://E.COM", "httpecom"),
     ("nice:)", "niceemojismile"),
-    (";d ;D", "emojiwink d"),
-    ("O:-)", "oemojismile"),
-    (":-:)", "emojifangsmojismile"),
-    ("<(-_-)>", ""),
+    ("xD xd", "emojilaugh xd"),
+    ("O:)", "oemojismile"),
+    ("=:*", "emojirobotkiss"),
+    ("<(^_^)>", ""),
     ("idc gr idc,", "i do not care great idc"),
     ("  a gr\tb ", "a great b"),
     ("a gr\u001fb", "a great b"),

@@ -10,14 +10,14 @@ from hypothesis import strategies as st
 
 from labelwise.functions import text
 
-EMOTICONS = [(":)", "smile"), (":-)", "smile"), (";d", "wink"), ("O:)", "halo"), ("<3", "heart"), (":-E", "fangs")]
+EMOTICONS = [(":)", "smile"), ("O:)", "halo"), ("<3", "heart"), ("</3", "brokenheart"), ("T_T", "weep"), ("=EMOJI", "robot")]
 SLANG = [("IDC", "i do not care"), ("GR", "great"), ("LOL", "laughing"), ("LOL", "lots of laughs"), ("ß", "sharp")]
 
 # Pieces the generated (made-up) posts are built from: tags, addresses, emoticons,
 # slang, Unicode white space, punctuation, accents, Greek and emoji.
 PIECES = [
     "<b>", "</b>", "<", ">", "a<b\nc>", "a<b\rc>d", "http://e.com/x", "https://", "www.", "awww.so",
-    "HTTP://X", ":)", ":-)", ";d", ";D", "O:)", "<3", ":-E", "idc", "IDC,", "gr", "lol", "Lol", "ss", "ß",
+    "HTTP://X", ":)", "O:)", "<3", "</3", "T_T", "t_t", "=", "=:)", "idc", "IDC,", "gr", "lol", "Lol", "ss", "ß",
     " ", "  ", "\t", "\n", "\r\n", " ", "\u001f", "　", "-", "'", "’", "…", "ÉTÉ", "ΣΟΦΙΑ",
     "ΟΔΟΣ", "İ", "😊", "word", "x", "&amp;", "#tag", "@user",
 ]
