@@ -28,7 +28,7 @@ import re
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -57,7 +57,7 @@ _LONG_SPACE = re.compile(r"\s{500}")
 
 _PART_START = re.compile(r"(?<=\S) (?=\S)")
 # Parts that one worker remembers, and the longest of them.
-_CACHE_ENTRIES, _SHORT = 600_000, 64
+_CACHE_ENTRIES, _SHORT = 300_000, 64
 # Texts encoded at once.
 _TEXTS = 64
 _NO_TOKENS = np.empty(0, np.int32)
@@ -98,15 +98,20 @@ class Tokenizers:
         alphabet = _byte_level_alphabet()
         vocabulary = json.loads(self.byte_level)["model"]["vocab"]
         bytes_a = {i: bytes(map(alphabet.__getitem__, token)) for token, i in vocabulary.items()}
-        whole = Tokenizer.from_str(self.byte_level)
-        whole.encode_special_tokens = True
+
+        @cache
+        def whole() -> Tokenizer:
+            tokenizer = Tokenizer.from_str(self.byte_level)
+            tokenizer.encode_special_tokens = True
+            return tokenizer
+
         # Tokens are numbered in the order of their merges, so numbers serve as ranks. This encoder is
         # several times faster, but fails on very long runs of white space.
         ranks = {token: i for i, token in bytes_a.items()}
         fast = tiktoken.Encoding("byte-level", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
 
         def encode_a(text: str) -> list[int]:
-            return whole.encode(text, add_special_tokens=False).ids if _LONG_SPACE.search(text) else fast.encode_ordinary(text)
+            return whole().encode(text, add_special_tokens=False).ids if _LONG_SPACE.search(text) else fast.encode_ordinary(text)
 
         b = SentencePieceProcessor(model_proto=self.pieces)
         bytes_b = {}
@@ -258,22 +263,32 @@ def _in_groups(a: np.ndarray, b: np.ndarray, last_a: np.ndarray, last_b: np.ndar
     return mixed
 
 
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """A batch in pieces, since the numbers worked out for each token take much more memory than the token."""
+    for start in range(0, batch.num_rows, _TEXTS):
+        yield batch.slice(start, _TEXTS)
+
+
 def encoded(docs: DataFrame, text: str, tokenizers: Tokenizers, keep: tuple[str, ...]) -> DataFrame:
-    """The columns ``keep`` and the tokens ``a`` and ``b`` of every document, stored."""
+    """The columns ``keep`` and the tokens ``__a`` and ``__b`` of every document, stored."""
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(tokenizers)
-    kind = T.StructType().add("a", T.ArrayType(T.IntegerType())).add("b", T.ArrayType(T.IntegerType()))
+    columns = docs.select(*keep, F.col(text).cast("string").alias("__text"))
+    kept = columns.schema.fields[:-1]
+    names = [*(field.name for field in kept), "__a", "__b"]
 
-    @F.arrow_udf(kind)
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _Encoder(shared.value)
         for batch in batches:
-            tokens = [pair for i in range(0, len(batch), _TEXTS) for pair in encoder.tokens(batch.slice(i, _TEXTS).to_pylist())]
-            yield pa.StructArray.from_arrays([_lists([pair[side] for pair in tokens]) for side in (0, 1)], ["a", "b"])
+            for part in _slices(batch):
+                tokens = list(encoder.tokens(part.columns[-1].to_pylist()))
+                lists = [_lists([pair[side] for pair in tokens]) for side in (0, 1)]
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], *lists], names)
 
     # Twice as many bytes as the text before compression, so compress well.
     path = fresh_path(spark, "tokens")
-    table = docs.select(*keep, encode(F.col(text).cast("string")).alias("__tokens"))
+    tokens = T.ArrayType(T.IntegerType())
+    table = columns.mapInArrow(encode, T.StructType([*kept, T.StructField("__a", tokens), T.StructField("__b", tokens)]))
     table.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(table.schema).parquet(path)
 
@@ -291,12 +306,13 @@ def link_counts(tokens: DataFrame, lengths: _Lengths, hashed: PerfectHash) -> np
         lengths, hashed = shared.value
         counts = np.zeros(size, np.int64)
         for batch in batches:
-            a, b = map(_flat, batch.columns)
-            last_a, last_b = lengths.links(a, b)
-            counts += np.bincount(hashed.places(_pairs(a[last_a], b[last_b])), minlength=size)
+            for part in _slices(batch):
+                a, b = map(_flat, part.columns)
+                last_a, last_b = lengths.links(a, b)
+                counts += np.bincount(hashed.places(_pairs(a[last_a], b[last_b])), minlength=size)
         yield pa.RecordBatch.from_arrays([pa.array([counts.tobytes()], pa.binary())], ["counts"])
 
-    vectors = materialize(tokens.select("__tokens.a", "__tokens.b").mapInArrow(count, "counts binary")).rdd
+    vectors = materialize(tokens.select("__a", "__b").mapInArrow(count, "counts binary")).rdd
     return vectors.treeAggregate(
         np.zeros(size, np.int64), lambda total, row: total + np.frombuffer(row[0], np.int64), np.add, _SUM_DEPTH
     )
@@ -323,28 +339,38 @@ def token_alignment(
     np.maximum.at(highest, second, counts)
     shared = docs.sparkSession.sparkContext.broadcast((lengths, hashed, counts, counts == highest[second]))
 
-    @F.arrow_udf(RESULT)
-    def look_up(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def looked_up(lists: tuple[pa.Array, pa.Array], names: list[str]) -> list[tuple]:
         lengths, hashed, counts, is_best = shared.value
+        a, b = map(_flat, lists)
+        n_a, n_b = (column.value_lengths().to_numpy(zero_copy_only=False) for column in lists)
+        last_a, last_b = lengths.links(a, b)
+        places = hashed.places(_pairs(a[last_a], b[last_b]))
+        starts = np.searchsorted(last_a, np.concatenate([[0], np.cumsum(n_a)]))
+
+        def per_text(values: np.ndarray) -> list[int]:
+            return np.diff(np.concatenate([[0], np.cumsum(values)])[starts]).tolist()
+
+        n_links = np.diff(starts).tolist()
+        listed, digests, start = _in_groups(a, b, last_a, last_b), [], 0
+        for size in (n_a + n_b).tolist():
+            groups = "".join(map(names.__getitem__, listed[start : start + size].tolist()))[:-1]
+            digests.append(hashlib.sha256(groups.encode()).hexdigest() if size else "")
+            start += size
+        columns = (n_a.tolist(), n_b.tolist(), n_links, n_links, per_text(is_best[places]), per_text(counts[places]), digests)
+        return list(zip(*columns, strict=True))
+
+    @F.arrow_udf(RESULT)
+    def look_up(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        lengths = shared.value[0]
         names = [f"{i}{after}" for i in range(max(len(lengths.a), len(lengths.b))) for after in _AFTER_TOKEN]
-        for batch in batches:
-            lists = [batch.field("a"), batch.field("b")]
-            a, b = map(_flat, lists)
-            n_a, n_b = (column.value_lengths().to_numpy(zero_copy_only=False) for column in lists)
-            last_a, last_b = lengths.links(a, b)
-            places = hashed.places(_pairs(a[last_a], b[last_b]))
-            starts = np.searchsorted(last_a, np.concatenate([[0], np.cumsum(n_a)]))
-
-            def per_text(values: np.ndarray, starts: np.ndarray = starts) -> np.ndarray:
-                return np.diff(np.concatenate([[0], np.cumsum(values)])[starts])
-
-            n_links = np.diff(starts)
-            listed, digests, start = _in_groups(a, b, last_a, last_b), [], 0
-            for size in (n_a + n_b).tolist():
-                groups = "".join(map(names.__getitem__, listed[start : start + size].tolist()))[:-1]
-                digests.append(hashlib.sha256(groups.encode()).hexdigest() if size else "")
-                start += size
-            numbers = [n_a, n_b, n_links, n_links, per_text(is_best[places]), per_text(counts[places])]
-            yield pa.StructArray.from_arrays([*(pa.array(n, pa.int64()) for n in numbers), pa.array(digests, pa.string())], RESULT.names)
-
-    return tokens.withColumn("__aligned", look_up("__tokens")).select(*keep, "__aligned.*")
+        kinds = [pa.string() if f.name == "groups_sha256" else pa.int64() for f in RESULT]
+        for a, b in batches:
+            rows = [
+                row
+                for start in range(0, len(a), _TEXTS)
+                for row in looked_up((a.slice(start, _TEXTS), b.slice(start, _TEXTS)), names)
+            ]
+            columns = zip(*rows, strict=True) if rows else [[]] * len(kinds)
+            yield pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], RESULT.names)
+
+    return tokens.withColumn("__aligned", look_up("__a", "__b")).select(*keep, "__aligned.*")
