@@ -339,7 +339,7 @@ def token_alignment(
     np.maximum.at(highest, second, counts)
     shared = docs.sparkSession.sparkContext.broadcast((lengths, hashed, counts, counts == highest[second]))
 
-    def looked_up(lists: tuple[pa.Array, pa.Array], names: list[str]) -> list[tuple]:
+    def looked_up(lists: list[pa.Array], names: list[str]) -> list[tuple]:
         lengths, hashed, counts, is_best = shared.value
         a, b = map(_flat, lists)
         n_a, n_b = (column.value_lengths().to_numpy(zero_copy_only=False) for column in lists)
@@ -359,18 +359,16 @@ def token_alignment(
         columns = (n_a.tolist(), n_b.tolist(), n_links, n_links, per_text(is_best[places]), per_text(counts[places]), digests)
         return list(zip(*columns, strict=True))
 
-    @F.arrow_udf(RESULT)
-    def look_up(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    names_out = [*keep, *RESULT.names]
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lengths = shared.value[0]
         names = [f"{i}{after}" for i in range(max(len(lengths.a), len(lengths.b))) for after in _AFTER_TOKEN]
         kinds = [pa.string() if f.name == "groups_sha256" else pa.int64() for f in RESULT]
-        for a, b in batches:
-            rows = [
-                row
-                for start in range(0, len(a), _TEXTS)
-                for row in looked_up((a.slice(start, _TEXTS), b.slice(start, _TEXTS)), names)
-            ]
-            columns = zip(*rows, strict=True) if rows else [[]] * len(kinds)
-            yield pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], RESULT.names)
-
-    return tokens.withColumn("__aligned", look_up("__a", "__b")).select(*keep, "__aligned.*")
+        for batch in batches:
+            for part in _slices(batch):
+                columns = zip(*looked_up(part.columns[-2:], names), strict=True)
+                results = [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)]
+                yield pa.RecordBatch.from_arrays([*part.columns[:-2], *results], names_out)
+
+    return tokens.mapInArrow(look_up, T.StructType([*tokens.schema.fields[:-2], *RESULT]))
