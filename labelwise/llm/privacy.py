@@ -14,6 +14,12 @@ Evidence must come from several different surroundings of the entity, so copies
 of one passage alone never condemn a word. They count once for each document,
 or, for words that stand right beside the entity, once for each mention.
 
+Entities that stand in the same documents tell the same about every word there,
+so they are weighed as one: a directory with thousands of addresses does not
+pair each of its words with each address. Lists of hits are built in chunks, and
+text around a hit is taken from short blocks, so the work grows with the text
+however many hits it has.
+
 Everything is built from column functions. Null text counts as empty. Repeated
 rows are handled one by one. Existing columns named like the results are
 replaced. An empty table gives an empty result.
@@ -51,23 +57,72 @@ MIN_SURROUNDINGS = 3
 GENERALISE_FROM = 0.90
 REMOVE_FROM = 0.98
 
+# Lists are built in chunks of so many elements, and texts read in blocks of so many characters.
+CHUNK = 512
+BLOCK = 512
+# Stands for a character of an address where words are sought; no word has it.
+_MASK = "\uE000"
+
 _SPANS = "array<struct<start:int,end:int,value:string>>"
 
 
-def _matches(text: Column, pattern: str, hits: Column, wanted: Callable[[Column], Column] = Column.isNotNull) -> Column:
-    """Start, end and value of every wanted hit, from the lengths of hits and of the text between them."""
-    pairs = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), hits.alias("hit"))
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value worked out once however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def _running(items: Column, kind: str, step: Callable[[Column, Column], tuple[Column, Column]]) -> Column:
+    """An array of the type ``kind`` with one element per item, while a position is carried from item to item.
+
+    ``step`` takes the position and an item, and returns the next position and
+    the element. Appending copies a list, so short lists are built and joined.
+    """
+
+    def add(state: Column, item: Column) -> Column:
+        at, element = step(state["at"], item)
+        return F.struct(at.alias("at"), F.array_append(state["list"], element).alias("list"))
+
+    def add_chunk(parts: Column, chunk: Column) -> Column:
+        reached = F.coalesce(F.get(parts, F.size(parts) - 1)["at"], F.lit(0))
+        return F.array_append(parts, F.aggregate(chunk, F.struct(reached.alias("at"), F.array().cast(kind).alias("list")), add))
+
+    def in_chunks(every: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.greatest(F.size(every), F.lit(1)), F.lit(CHUNK))
+        chunks = F.transform(firsts, lambda first: F.slice(every, first, F.lit(CHUNK)))
+        nothing = F.array().cast(f"array<struct<at:int,list:{kind}>>")
+        return F.aggregate(chunks, nothing, add_chunk, lambda parts: F.flatten(F.transform(parts, lambda part: part["list"])))
+
+    return _with(items, in_chunks)
+
+
+def _matches(text: Column, pattern: str) -> Column:
+    """Start, end and value of every hit, from the lengths of hits and of the text between them."""
+    hits = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    gaps = F.transform(F.split(text, pattern, -1), F.length)
 
-    def step(state: Column, pair: Column) -> Column:
-        start = state["at"] + F.length(pair["gap"])
+    def step(at: Column, pair: Column) -> tuple[Column, Column]:
+        start = at + pair["gap"]
         end = start + F.coalesce(F.length(pair["hit"]), F.lit(0))
-        span = F.struct(start.alias("start"), end.alias("end"), pair["hit"].alias("value"))
-        spans = F.when(wanted(pair["hit"]), F.array_append(state["spans"], span)).otherwise(state["spans"])
-        return F.struct(end.alias("at"), spans.alias("spans"))
+        return end, F.struct(start.alias("start"), end.alias("end"), pair["hit"].alias("value"))
 
-    nothing = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans"))
-    spans = F.aggregate(pairs, nothing, step, lambda state: state["spans"])
-    return F.when(F.size(hits) > 0, spans).otherwise(F.array().cast(_SPANS))
+    def located(found: Column) -> Column:
+        pairs = F.arrays_zip(gaps.alias("gap"), found.alias("hit"))
+        # The text after the last hit is a gap without one.
+        spans = F.filter(_running(pairs, _SPANS, step), lambda s: s["value"].isNotNull())
+        return F.when(F.size(found) > 0, spans).otherwise(F.array().cast(_SPANS))
+
+    return _with(hits, located)
+
+
+def _blocks(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))
+
+
+def _part(blocks: Column, start: Column, end: Column) -> Column:
+    """The text from ``start`` to ``end``, without counting characters from the beginning of the text."""
+    first, last = F.floor(start / BLOCK).cast("int"), F.floor(end / BLOCK).cast("int")
+    near = F.array_join(F.slice(blocks, first + 1, last - first + 1), "")
+    return F.substring(near, start - first * BLOCK + 1, F.greatest(end - start, F.lit(0)))
 
 
 def _valid(kind: str, value: Column) -> Column:
@@ -81,9 +136,9 @@ def _valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
-def _of_kind(kind: str, content: Column, hits: Column) -> Column:
+def _of_kind(kind: str, content: Column) -> Column:
     """The valid matches of one kind as spans."""
-    found = F.filter(_matches(content, PATTERNS[kind], hits), lambda s: _valid(kind, s["value"]))
+    found = F.filter(_matches(content, PATTERNS[kind]), lambda s: _valid(kind, s["value"]))
     return F.transform(found, lambda s: F.struct(F.lit(kind).alias("kind"), s["start"], s["end"], s["value"]))
 
 
@@ -93,60 +148,74 @@ def _words(text: Column) -> Column:
     return F.filter(words, lambda w: F.length(w) >= MIN_LETTERS)
 
 
-def _beside(text: Column, span: Column) -> Column:
-    """The different words within reach of a span, in lower case."""
+def _mention(blocks: Column, span: Column) -> Column:
+    """The entity of a span, a hash of its surroundings, and the different words there in lower case."""
+    start, end = span["start"], span["end"]
+    before = _part(blocks, F.greatest(start - REACH, F.lit(0)), start)
+    after = _part(blocks, end, end + REACH)
     # With a space at either end of the text, its first and last word are not taken for cut off.
-    spaced = F.concat(F.lit(" "), text, F.lit(" "))
-    first = F.greatest(span["start"] + 2 - REACH, F.lit(1))
-    sides = F.substring(spaced, first, span["start"] + 2 - first), F.substring(spaced, span["end"] + 2, F.lit(REACH))
+    sides = (
+        F.concat(F.when(start < REACH, " ").otherwise(""), before, F.lit(" ")),
+        F.concat(F.lit(" "), after, F.when(F.length(after) < REACH, " ").otherwise("")),
+    )
     words = F.concat(*(F.regexp_extract_all(side, F.lit(_WHOLE_TERM), F.lit(0)) for side in sides))
-    return F.array_distinct(F.transform(words, F.lower))
+    return F.struct(
+        F.lower(span["value"]).alias("entity"),
+        F.xxhash64(before, span["value"], after).alias("place"),
+        F.array_distinct(F.transform(words, F.lower)).alias("beside"),
+    )
 
 
-def _located(docs: DataFrame, text: str, keep: tuple[str, ...]) -> DataFrame:
+def _located(docs: DataFrame, text: str, keep: list[Column]) -> DataFrame:
     """Every row with its base spans, the surroundings of each of them and, where there are any, the text."""
-    rows = docs.select(*keep, F.coalesce(F.col(text), F.lit("")).alias("__content"))
-    for kind, pattern in PATTERNS.items():
-        rows = rows.withColumn(f"__{kind}", F.regexp_extract_all("__content", F.lit(pattern), F.lit(0)))
-    by_kind = [_of_kind(kind, F.col("__content"), F.col(f"__{kind}")) for kind in PATTERNS]
-    rows = rows.withColumn("__base", F.concat(*by_kind))
-    content = F.col("__content")
-    mentions = F.transform(
-        "__base",
-        lambda s: F.struct(
-            F.lower(s["value"]).alias("entity"),
-            F.xxhash64(F.substring(content, F.greatest(s["start"] - REACH, F.lit(1)), s["end"] - s["start"] + 2 * REACH)).alias("place"),
-            _beside(content, s).alias("beside"),
-        ),
+    content = F.coalesce(F.col(text), F.lit(""))
+    spans = docs.select(F.struct(*keep).alias("__kept"), content.alias("__content")).withColumn(
+        "__base", F.concat(*(_of_kind(kind, F.col("__content")) for kind in PATTERNS))
     )
-    searched = F.when(F.size("__base") > 0, content).alias("__content")
+    mentions = _with(_blocks(F.col("__content")), lambda blocks: F.transform("__base", lambda s: _mention(blocks, s)))
+    found = F.size("__base") > 0
     return materialize(
-        rows.select(F.monotonically_increasing_id().alias("__row"), *keep, "__base", mentions.alias("__mentions"), searched)
+        spans.select(
+            F.monotonically_increasing_id().alias("__row"),
+            "__kept",
+            "__base",
+            F.when(found, mentions).alias("__mentions"),
+            F.when(found, F.col("__content")).alias("__content"),
+        )
     )
 
 
-def _together(located: DataFrame, mentions: DataFrame) -> DataFrame:
-    """``__row``, ``entity``, ``around`` and ``term`` for every word of a document and every entity there.
+def _groups(mentions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Entities that stand in the same documents, as groups.
 
-    ``around`` stands for all surroundings of the entity in the document.
-    Entities with too few surroundings in the whole corpus are left out.
+    The first table has the ``group`` of each ``entity``. The second has a row for
+    each group and document: ``__row``, ``around``, equal where the surroundings
+    are, and ``with_entity``, the documents of the group. Entities with too few
+    surroundings in the whole corpus are left out.
     """
     places = mentions.groupBy("entity", "place").agg(F.count("*")).groupBy("entity").agg(F.count("*").alias("places"))
     varied = places.where(F.col("places") >= MIN_SURROUNDINGS).select("entity")
     around = F.xxhash64(F.array_sort(F.collect_set("place"))).alias("around")
-    held = (
-        mentions.join(varied, "entity")
-        .groupBy("__row", "entity")
-        .agg(around)
-        .groupBy("__row")
-        .agg(F.collect_list(F.struct("entity", "around")).alias("held"))
-    )
+    held = materialize(mentions.join(varied, "entity").groupBy("__row", "entity").agg(around))
+    # Equal surroundings are named by the first row that has them, which does not depend on the entity.
+    named = held.join(held.groupBy("entity", "around").agg(F.min("__row").alias("first")), ["entity", "around"])
+    mark = F.xxhash64("__row", "first")
+    documents = F.struct(F.count("*").alias("with_entity"), F.bit_xor(mark).alias("a"), F.bit_xor(F.xxhash64(mark, F.lit(1))).alias("b"))
+    of_entity = materialize(named.groupBy("entity").agg(documents.alias("group")))
+    speakers = of_entity.groupBy("group").agg(F.min("entity").alias("entity"))
+    in_rows = named.join(speakers, "entity").select("__row", "group", F.col("first").alias("around"))
+    return of_entity, in_rows
+
+
+def _together(located: DataFrame, in_rows: DataFrame) -> DataFrame:
+    """``__row``, ``group``, ``around`` and ``term`` for every word of a document and every group of entities there."""
+    held = in_rows.groupBy("__row").agg(F.collect_list(F.struct("group", "around")).alias("held"))
     words = located.select("__row", "__content").join(held, "__row").select("__row", "held", F.explode(_words(F.col("__content"))).alias("term"))
     return words.select("__row", "term", F.explode("held").alias("h")).select("__row", "h.*", "term")
 
 
-def _disclosing(together: DataFrame, mentions: DataFrame, docs: DataFrame, text: str) -> DataFrame:
-    """``entity``, ``term`` and ``disclosure`` of words that reveal an entity beyond the first limit."""
+def _disclosing(together: DataFrame, mentions: DataFrame, of_entity: DataFrame, docs: DataFrame, text: str) -> DataFrame:
+    """``group``, ``term`` and ``disclosure`` of words that reveal an entity beyond the first limit."""
     beside = (
         mentions.select("entity", "place", F.explode("beside").alias("term"))
         .groupBy("entity", "term", "place")
@@ -154,81 +223,84 @@ def _disclosing(together: DataFrame, mentions: DataFrame, docs: DataFrame, text:
         .groupBy("entity", "term")
         .agg(F.count("*").alias("places"))
         .where(F.col("places") >= MIN_SURROUNDINGS)
+        .join(of_entity, "entity")
+        .groupBy("group", "term")
+        .agg(F.max("places").alias("places"))
     )
     both = (
-        together.groupBy("entity", "term", "around")
+        together.groupBy("group", "term", "around")
         .agg(F.count("*").alias("times"))
-        .groupBy("entity", "term")
+        .groupBy("group", "term")
         .agg(F.sum("times").alias("with_both"), F.count("*").alias("arounds"))
-        .join(beside, ["entity", "term"], "left")
+        .join(beside, ["group", "term"], "left")
         .where((F.col("arounds") >= MIN_SURROUNDINGS) | F.col("places").isNotNull())
     )
-    with_entity = mentions.select("entity", "__row").distinct().groupBy("entity").agg(F.count("*").alias("with_entity"))
     # Documents with each word, over the whole corpus; counts are added up before any exchange.
     with_term = docs.select(F.explode(_words(F.col(text))).alias("term")).groupBy("term").agg(F.count("*").alias("with_term"))
     total = F.lit(float(docs.count()))
-    information = F.log(total / F.col("with_entity"))
-    shared = F.log(F.col("with_both") * total / (F.col("with_entity") * F.col("with_term")))
+    with_entity = F.col("group.with_entity")
+    information = F.log(total / with_entity)
+    shared = F.log(F.col("with_both") * total / (with_entity * F.col("with_term")))
     return (
-        both.join(with_entity, "entity")
-        .join(with_term, "term")
+        both.join(with_term, "term")
         # An entity that every document has carries no information.
-        .select("entity", "term", F.try_divide(shared, information).alias("disclosure"))
+        .select("group", "term", F.try_divide(shared, information).alias("disclosure"))
         .where(F.col("disclosure") >= GENERALISE_FROM)
     )
 
 
-def find_spans(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """The columns ``keep`` of every row and ``spans``: kind, start, end (code points, end exclusive) and value.
+def _revealing_spans(located: DataFrame, revealing: DataFrame) -> DataFrame:
+    """``__row`` and ``__more``: every place outside an address where a revealing word of the document stands."""
+    content = F.col("__content")
+    # Only addresses have letters in them.
+    addresses = F.transform(F.regexp_extract_all(content, F.lit(PATTERNS["email"]), F.lit(0)), lambda hit: F.repeat(F.lit(_MASK), F.length(hit)))
+    outside = F.array_join(F.flatten(F.zip_with(F.split(content, PATTERNS["email"], -1), addresses, lambda gap, mask: F.array(gap, mask))), "")
+    words = (
+        located.join(revealing.select("__row").distinct(), "__row", "left_semi")
+        .select("__row", F.explode(_matches(outside, TERM)).alias("w"))
+        .select("__row", F.lower("w.value").alias("term"), "w.start", "w.end")
+    )
+    span = F.struct("kind", "start", "end", F.col("term").alias("value"))
+    return words.join(revealing, ["__row", "term"]).groupBy("__row").agg(F.array_sort(F.collect_list(span)).alias("__more"))
 
-    Spans come by kind in the order of ``PATTERNS``, then by start. The kinds
-    ``generalise`` and ``remove`` follow, for words that reveal an entity of the document.
-    """
+
+def _find(docs: DataFrame, text: str, keep: list[Column]) -> DataFrame:
+    """``__kept``, a structure of the columns ``keep``, and ``__spans`` of every row."""
     located = _located(docs, text, keep)
     mentions = located.select("__row", F.explode("__mentions").alias("m")).select("__row", "m.*")
-    together = _together(located, mentions)
+    of_entity, in_rows = _groups(mentions)
+    together = _together(located, in_rows)
     kind = F.when(F.max("disclosure") >= REMOVE_FROM, "remove").otherwise("generalise")
-    revealing = (
-        together.join(_disclosing(together, mentions, docs, text), ["entity", "term"])
-        .groupBy("__row", "term")
-        .agg(kind.alias("kind"))
-        .groupBy("__row")
-        .agg(F.map_from_entries(F.collect_list(F.struct("term", "kind"))).alias("__kinds"))
-    )
+    disclosing = _disclosing(together, mentions, of_entity, docs, text)
+    revealing = materialize(together.join(disclosing, ["group", "term"]).groupBy("__row", "term").agg(kind.alias("kind")))
+    spans = F.when(F.col("__more").isNotNull(), F.concat("__base", "__more")).otherwise(F.col("__base"))
+    return located.join(_revealing_spans(located, revealing), "__row", "left").select("__kept", spans.alias("__spans"))
 
-    def kind_of(word: Column) -> Column:
-        return F.element_at("__kinds", F.lower(word))
 
-    def apart(word: Column) -> Column:
-        return ~F.exists("__base", lambda b: (b["start"] < word["end"]) & (word["start"] < b["end"]))
+def find_spans(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The columns ``keep`` of every row and ``spans``: kind, start, end (code points, end exclusive) and value.
 
-    content = F.col("__content")
-    words = _matches(content, TERM, F.regexp_extract_all(content, F.lit(TERM), F.lit(0)), lambda w: kind_of(w).isNotNull())
-    more = F.transform(
-        F.filter(words, apart),
-        lambda w: F.struct(kind_of(w["value"]).alias("kind"), w["start"], w["end"], F.lower(w["value"]).alias("value")),
-    )
-    spans = F.when(F.col("__kinds").isNotNull(), F.concat("__base", F.array_sort(more))).otherwise(F.col("__base"))
-    return located.join(revealing, "__row", "left").select(*keep, spans.alias("spans"))
+    Spans come by kind in the order of ``PATTERNS``, then by start. The kinds
+    ``generalise`` and ``remove`` follow, for words that reveal an entity of the document.
+    """
+    return _find(docs, text, [F.col(name) for name in keep]).select("__kept.*", F.col("__spans").alias("spans"))
 
 
 def redact(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with every span in ``text`` replaced by its kind in brackets, or by nothing where it is to be removed."""
-    found = find_spans(docs, text, keep=tuple(docs.columns))
-    content = F.coalesce(F.col(text), F.lit(""))
-
-    def step(state: Column, span: Column) -> Column:
-        label = F.when(span["kind"] == "remove", "").otherwise(F.concat(F.lit("["), span["kind"], F.lit("]")))
-        gap = F.substring(content, state["at"] + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
-        inside = span["start"] < state["at"]
-        return F.struct(
-            F.greatest(state["at"], span["end"]).alias("at"),
-            F.array_append(state["parts"], F.concat(gap, F.when(inside, "").otherwise(label))).alias("parts"),
-        )
-
-    by_start = F.array_sort(F.transform("spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
-    nothing = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    redacted = F.aggregate(
-        by_start, nothing, step, lambda state: F.concat(F.array_join(state["parts"], ""), F.substring(content, state["at"] + 1, F.length(content)))
-    )
-    return found.withColumn(text, F.when(F.size("spans") > 0, redacted).otherwise(F.col(text))).drop("spans")
+    content = F.coalesce(F.col(f"__kept.{text}"), F.lit(""))
+    by_start = F.array_sort(F.transform("__spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
+
+    def replaced(blocks: Column) -> Column:
+        def step(at: Column, span: Column) -> tuple[Column, Column]:
+            label = F.when(span["kind"] == "remove", "").otherwise(F.concat(F.lit("["), span["kind"], F.lit("]")))
+            # A span that begins inside the one before adds no label of its own.
+            part = F.when(span["start"] < at, "").otherwise(F.concat(_part(blocks, at, span["start"]), label))
+            return F.greatest(at, span["end"]), part
+
+        last = F.array_max(F.transform("__spans", lambda s: s["end"]))
+        return F.concat(F.array_join(_running(by_start, "array<string>", step), ""), _part(blocks, last, F.length(content)))
+
+    redacted = F.when(F.size("__spans") > 0, _with(_blocks(content), replaced)).otherwise(F.col(f"__kept.{text}"))
+    found = _find(docs, text, [F.col(name) for name in docs.columns])
+    return found.select(*(redacted.alias(name) if name == text else F.col(f"__kept.{name}") for name in docs.columns))

@@ -89,6 +89,25 @@ def test_copies_of_one_passage_reveal_nothing(spark):
     assert {s["kind"] for r in found for s in r["spans"]} == {"email"}
 
 
+def test_long_log(spark):
+    # A made-up server log: tens of thousands of addresses in one text.
+    text = "\n".join(f"10.{i % 250}.{i // 250 % 250}.{i % 7} GET page" for i in range(50_000))
+    docs = spark.createDataFrame([(1, text, "kept")], "doc_id int, text string, spans string")
+    assert [tuple(s) for s in privacy.find_spans(docs).first()["spans"]] == plain_spans(text)
+    assert privacy.redact(docs).first() == (1, "\n".join(["[ip] GET page"] * 50_000), "kept")
+
+
+def test_directories_are_weighed_by_groups_of_addresses(spark):
+    # Made-up directories: every name stands beside its address, in three different versions of the list.
+    names = [f"{chr(97 + i % 26)}{chr(97 + i // 26 % 26)}xo{chr(97 + i % 11)}" for i in range(600)]
+    rows = [(v, " ".join(f"{name} v{v} {i}@mail.example.com" for i, name in enumerate(names))) for v in range(3)]
+    rows += [(v, "an ordinary text") for v in range(3, 30)]
+    found = {r["doc_id"]: r["spans"] for r in privacy.find_spans(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
+    for v in range(3):
+        assert [s["value"] for s in found[v] if s["kind"] == "remove"] == names
+    assert found[3] == []
+
+
 def test_empty_table(no_docs):
     assert privacy.find_spans(no_docs).count() == 0
     assert privacy.redact(no_docs).columns == no_docs.columns
