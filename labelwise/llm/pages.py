@@ -88,24 +88,30 @@ class _Reader(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.root = self.top = Node("#page", frozenset(), None)
+        self.root = Node("#page", frozenset(), None)
+        # The open elements from the page down, and for each tag the places where it stands among them.
+        self.path = [self.root]
+        self.places: dict[str, list[int]] = {}
         self.parts: list[str] = []
         self.linked = 0
         self.in_link = False
 
     def end_run(self) -> None:
         text = " ".join("".join(self.parts).split())
-        if text and self.top.tag not in HIDDEN:
-            Node(TEXT, frozenset(), self.top, text, min(self.linked, len(text)))
+        if text and self.path[-1].tag not in HIDDEN:
+            Node(TEXT, frozenset(), self.path[-1], text, min(self.linked, len(text)))
         self.parts, self.linked, self.in_link = [], 0, False
 
+    def innermost(self, tags: set[str]) -> int:
+        """The place of the innermost open element with one of the tags; 0 if there is none."""
+        return max((self.places[tag][-1] for tag in tags if self.places.get(tag)), default=0)
+
     def close_to(self, tags: set[str], limits: set[str]) -> None:
-        node = self.top
-        while node.parent and node.tag not in limits:
-            if node.tag in tags:
-                self.top = node.parent
-                return
-            node = node.parent
+        """Close the innermost element with one of ``tags``, unless one of ``limits`` was opened in it."""
+        place = self.innermost(tags)
+        if place > self.innermost(limits):
+            while len(self.path) > place:
+                self.places[self.path.pop().tag].pop()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
@@ -119,7 +125,8 @@ class _Reader(HTMLParser):
                 self.close_to(*ENDS[tag])
             if tag not in VOID:
                 named = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
-                self.top = Node(tag, frozenset(t.lower() for t in _TOKEN.findall(named)) | {tag}, self.top)
+                self.places.setdefault(tag, []).append(len(self.path))
+                self.path.append(Node(tag, frozenset(t.lower() for t in _TOKEN.findall(named)) | {tag}, self.path[-1]))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in INLINE:

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 
+import numpy as np
+
 from labelwise.llm import pages
 
 WORDS = "stone river morning light carries every small boat toward harbour while people wait along old walls".split()
@@ -54,6 +57,29 @@ def test_references_spaces_and_markup():
     assert [n.text for n in pages.nodes_of(root) if n.text] == ["a & b cd e f", "g", "h", "i", "j", "k <p>"]
 
 
+def test_unclosed_elements():
+    # Each new element looks for an open one to end, at any depth.
+    root = pages.read_page("<p>a<table>" + "<div>" * 200_000 + "deep</table>b")
+    assert [n.text for n in pages.nodes_of(root) if n.text] == ["a", "deep", "b"]
+    items = pages.read_page("<ul><li>a<ul><li>b<li>c</ul><li>d</ul>").children[0].children
+    assert [n.tag for n in items] == ["li", "li"]
+
+
+def test_decisions_are_the_best_of_all():
+    chance = random.Random(5)
+    for _ in range(60):
+        root = pages.Node("#page", frozenset(), None)
+        made = [root]
+        for _ in range(chance.randint(0, 9)):
+            made.append(pages.Node("div", frozenset(), chance.choice(made)))
+        nodes = pages.nodes_of(root)
+        scores = np.array([chance.uniform(-1, 1) for _ in nodes])
+        above = [nodes.index(n.parent) if n.parent else 0 for n in nodes]
+        choices = ([True, *rest] for rest in itertools.product((False, True), repeat=len(nodes) - 1))
+        allowed = [kept for kept in choices if all(kept[above[i]] for i, keep in enumerate(kept) if keep)]
+        assert pages.decide(nodes, scores) == max(allowed, key=lambda kept: scores[kept].sum())
+
+
 def test_odd_pages(spark, no_docs):
     odd = [None, "", "plain words only", "<p>", "</div></p>", "<" * 5000, "<div>" * 3000 + "deep", "<!-- open", "a" * 100_000]
     rows = spark.createDataFrame(list(enumerate(odd)), "page_id int, html string")
