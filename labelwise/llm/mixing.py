@@ -10,11 +10,12 @@ reach the rest of the target.
 
 The cut is found in two steps, so no task sorts a whole source: words are first
 summed over narrow ranges of keys, and only the range in which the target is
-reached is put in order, row by row. Draws come from a hash of the id and a
-seed, so reruns agree.
+reached is put in order, row by row. Draws come from a hash of the id, the text
+and a seed, so reruns agree, and texts that share an id, or have none, are drawn
+one by one.
 
-Null text counts as no words, and a null source is a source of its own. Repeated
-rows draw the same key; each counts for itself. Sources without words have a
+Null text counts as no words, and a null source is a source of its own. Rows
+with equal ids and texts draw the same key; each counts for itself. Sources without words have a
 target of 0. An empty table gives an empty result. Existing columns named like
 the results are replaced.
 """
@@ -84,7 +85,7 @@ def mix(
 ) -> DataFrame:
     """``docs`` with ``size``, ``source_size``, ``target`` and ``taken``: words, and words taken with repeats."""
     # A hash with 53 bits as a number in (0, 1), then exponential with the quality weight as its rate.
-    draw = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(doc_id)), 11) + 0.5) / F.lit(float(1 << 53))
+    draw = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(doc_id), F.col(text)), 11) + 0.5) / F.lit(float(1 << 53))
     rows = (
         docs.drop(*RESULTS)
         .withColumn("size", word_count(F.col(text)))

@@ -60,6 +60,16 @@ def test_hot_source_and_long_ranges(spark, monkeypatch):
     check(mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect(), texts)
 
 
+def test_equal_and_missing_ids_meet_their_targets(spark):
+    rows = [(None if i % 2 else 7, f"w{i} " * 6, "ab"[i % 4 == 0]) for i in range(1200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    taken, targets = defaultdict(int), {}
+    for row in mixing.mix(docs).collect():
+        taken[row["source"]] += row["taken"]
+        targets[row["source"]] = row["target"]
+    assert all(abs(taken[source] - target) <= 3 for source, target in targets.items())
+
+
 def test_better_documents_come_first(spark):
     texts = [("good word " if i % 2 else "5%$#@! 77{}[] ") * 5 for i in range(4000)]
     rows = [(i, t, "a" if i < 2000 else "b") for i, t in enumerate(texts)]
