@@ -6,7 +6,9 @@ smallest hash is kept, in documents and items alike. A passage that both share
 has the same words in its windows, so both keep the same gram of it. Grams with
 equal hashes are therefore joined, and each hit is extended word by word to both
 sides. The words of a document are hit where such a run reaches ten words.
-Items shorter than a window are looked up as a whole at every position.
+Items shorter than a window are looked up as a whole at every position. Documents
+are compared with the different passages of all items; which items have a passage
+is looked up once for each document, so repeated items cost no more than one.
 
 Most documents share nothing with any item. A bitmap of the items' gram hashes,
 of one fixed size however many items there are, keeps their grams from leaving
@@ -26,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from labelwise.llm.store import stored
 from labelwise.llm.words import WordHashes, alphanumeric_words, per_text, rolling_hashes
 from labelwise.sources.tables import materialize
 
@@ -125,10 +128,13 @@ def benchmark_hits(
 
     ``item_ids`` is the sorted array of items of which a window occurs in the text.
     """
+    passage = F.struct("length", "gram", F.col("left").alias("l"), F.col("right").alias("r"))
     item_grams = materialize(
         benchmark.select(F.col(item_id).cast("string").alias("item_id"), _marks(benchmark[item_text], _item_marks).alias("m"))
         .select("item_id", F.explode("m.marks").alias("mark"))
         .select("item_id", "mark.*")
+        .select("item_id", "length", "gram", passage.alias("passage"))
+        .distinct()
     )
     bitmap = _bitmap(item_grams)
     short = sorted(-row[0] for row in item_grams.where("length < 0").select("length").distinct().collect())
@@ -154,21 +160,34 @@ def benchmark_hits(
             F.monotonically_increasing_id().alias("__row"), *keep, "m.*"
         )
     )
-    found = (
+    runs = materialize(
         marked.select("__row", F.explode("marks").alias("d"))
         .select("__row", "d.*")
-        .join(item_grams.select("item_id", "length", "gram", F.col("left").alias("l"), F.col("right").alias("r")), ["length", "gram"])
-        .withColumn("before", _leading_edge("left", "l"))
-        .withColumn("after", _leading_edge("right", "r"))
+        .join(item_grams.select("length", "gram", "passage").distinct(), ["length", "gram"])
+        .withColumn("before", _leading_edge("left", "passage.l"))
+        .withColumn("after", _leading_edge("right", "passage.r"))
         .where(f"length < 0 or before + length + after >= {WINDOW}")
         .select(
             "__row",
-            "item_id",
-            F.explode(F.sequence(F.col("at") - F.col("before"), F.col("at") + F.abs("length") + F.col("after") - 1)).alias("position"),
+            "passage",
+            (F.col("at") - F.col("before")).alias("first"),
+            (F.col("at") + F.abs("length") + F.col("after") - 1).alias("last"),
         )
+    )
+    positions = (
+        runs.select("__row", F.explode(F.sequence("first", "last")).alias("position"))
+        .groupBy("__row")
+        .agg(F.countDistinct("position").alias("n_hit"))
+    )
+    items = (
+        runs.select("__row", "passage")
+        .distinct()
+        .join(item_grams.select("item_id", "passage"), "passage")
         .groupBy("__row")
-        .agg(F.countDistinct("position").alias("n_hit"), F.array_sort(F.collect_set("item_id")).alias("item_ids"))
+        .agg(F.array_sort(F.collect_set("item_id")).alias("item_ids"))
     )
+    # An item without an id counts its words but is not named.
+    found = positions.join(items, "__row", "left")
     return marked.join(found, "__row", "left").select(
         *keep,
         "n_words",
@@ -181,5 +200,6 @@ def without_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "tex
     """``docs`` without the documents that contain a window of a benchmark item."""
     digest = F.xxhash64(F.coalesce(F.col(text), F.lit("")))
     hits = benchmark_hits(docs.select(F.col(doc_id).alias("__id"), text, digest.alias("__digest")), benchmark, text, keep=("__id", "__digest"))
-    found = hits.where("n_hit > 0")
+    # A stored table has a known size: while it is small, the texts stay where they are.
+    found = stored(hits.where("n_hit > 0").select("__id", "__digest"), "contaminated")
     return docs.join(found, docs[doc_id].eqNullSafe(F.col("__id")) & (digest == F.col("__digest")), "left_anti")
