@@ -39,10 +39,14 @@ def messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The test topic of a data folder as a stream, from its first message."""
+    """The test topic of a data folder as a stream, from its first message.
+
+    The table is one file or a folder of files. A stream takes a single file only
+    by a pattern, and a pattern matches folders too.
+    """
     from labelwise.streaming.messages import read_message_stream
 
-    return read_message_stream(spark, folder=data_dir, file_name="post_messages.parquet")
+    return read_message_stream(spark, folder=f"{data_dir.rstrip('/')}/[p]ost_messages.parquet")
 
 
 def cleaner(spark: SparkSession, data_dir: str) -> TextCleaner:

@@ -20,28 +20,27 @@ from labelwise.sources import tables
 from labelwise.streaming import messages as stream_ops
 
 
-def _drain(spark: SparkSession, data_dir: str, name: str, write) -> str:
-    """Run the topic through a file-sink stream and return the output folder."""
+def _drain(spark: SparkSession, data_dir: str, name: str, write) -> DataFrame:
+    """Run the topic through a file-sink stream and return what it wrote, which may be nothing."""
     out = tables.fresh_path(spark, name)
-    stream = context.message_stream(spark, data_dir)
+    rows = write(stream_ops.decode(context.message_stream(spark, data_dir)))
     query = (
-        write(stream_ops.decode(stream))
-        .writeStream.format("parquet")
+        rows.writeStream.format("parquet")
         .option("path", f"{out}/data")
         .option("checkpointLocation", f"{out}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return f"{out}/data"
+    return spark.read.schema(rows.schema).parquet(f"{out}/data")
 
 
 def stream_decode_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(_drain(spark, data_dir, "decoded-messages", stream_ops.valid_rows))
+    return _drain(spark, data_dir, "decoded-messages", stream_ops.valid_rows)
 
 
 def stream_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(_drain(spark, data_dir, "rejected-messages", stream_ops.rejected_rows))
+    return _drain(spark, data_dir, "rejected-messages", stream_ops.rejected_rows)
 
 
 def ingest_test_stream(spark: SparkSession, data_dir: str) -> stream_ops.TestTableIngest:

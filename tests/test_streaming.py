@@ -192,3 +192,20 @@ def test_restart_in_the_middle_of_a_partition(spark):
     # Every message was read exactly once.
     versions = resumed.table(spark).collect()
     assert {r["id"]: r["text"] for r in versions} == {i + 10 * p: f"{p}-{max(k for k in range(9) if k % 4 == i and k != 3)}" for p in range(3) for i in range(4)}
+
+
+@pytest.fixture(scope="module")
+def topic_in_files(spark, sf0001, tmp_path_factory) -> str:
+    """A data folder whose tables are folders of several files."""
+    folder = str(tmp_path_factory.mktemp("tables"))
+    for name in ("posts", "post_messages", "slang_terms", "emoticons"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+def test_a_topic_of_several_files_is_decoded(spark, sf0001, topic_in_files):
+    from labelwise.plans import stream_jobs
+
+    decoded = stream_jobs.stream_decode_job(spark, topic_in_files)
+    assert decoded.count() > 0
+    assert sorted(map(str, decoded.collect())) == sorted(map(str, stream_jobs.stream_decode_job(spark, sf0001).collect()))
