@@ -209,3 +209,12 @@ def test_a_topic_of_several_files_is_decoded(spark, sf0001, topic_in_files):
     decoded = stream_jobs.stream_decode_job(spark, topic_in_files)
     assert decoded.count() > 0
     assert sorted(map(str, decoded.collect())) == sorted(map(str, stream_jobs.stream_decode_job(spark, sf0001).collect()))
+
+
+def test_a_topic_of_several_files_has_its_rejects(spark, sf0001, topic_in_files):
+    from labelwise.plans import stream_jobs
+
+    rejected = stream_jobs.stream_rejects_job(spark, topic_in_files)
+    n_valid = stream_jobs.stream_decode_job(spark, topic_in_files).count()
+    assert rejected.count() + n_valid == spark.read.parquet(f"{sf0001}/post_messages.parquet").count()
+    assert sorted(map(str, rejected.collect())) == sorted(map(str, stream_jobs.stream_rejects_job(spark, sf0001).collect()))
