@@ -285,6 +285,8 @@ class StreamScorer:
 
     def scores(self, spark: SparkSession) -> DataFrame:
         latest = changelog.read_latest(spark, self.scores_path, ["id"], VERSION_ORDER)
+        if latest is None:
+            return spark.createDataFrame([], "id bigint, p_positive double")
         return latest.select("id", "p_positive")
 
 

@@ -218,3 +218,16 @@ def test_a_topic_of_several_files_has_its_rejects(spark, sf0001, topic_in_files)
     n_valid = stream_jobs.stream_decode_job(spark, topic_in_files).count()
     assert rejected.count() + n_valid == spark.read.parquet(f"{sf0001}/post_messages.parquet").count()
     assert sorted(map(str, rejected.collect())) == sorted(map(str, stream_jobs.stream_rejects_job(spark, sf0001).collect()))
+
+
+def test_a_topic_of_several_files_is_scored(spark, topic_in_files):
+    from labelwise.plans import stream_jobs
+
+    ids = {r["id"] for r in stream_jobs.ingest_test_stream_job(spark, topic_in_files).collect()}
+    scores = stream_jobs.stream_score_test_messages_job(spark, topic_in_files).collect()
+    assert ids and {r["id"] for r in scores} == ids and len(scores) == len(ids)
+
+
+def test_a_scorer_that_saw_no_message_has_no_scores(spark):
+    scorer = stream_ops.StreamScorer(tables.fresh_path(spark, "scores"), featurize=None, score=None)
+    assert scorer.scores(spark).count() == 0
