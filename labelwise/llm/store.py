@@ -5,19 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labelwise.sources.tables import fresh_path
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as Parquet to the shared folder and read it back.
-
-    Unlike a checkpoint, the table read back has a known size, so Spark
-    broadcasts it in a join where it is small and shuffles it where it is not.
-    """
-    path = fresh_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+from labelwise.sources.tables import stored
 
+__all__ = ["small_or_exchanged", "stored"]
 
 # Tables of up to so many array elements and rows are sent to every executor in
 # a join: at most about 64 MB.
