@@ -15,7 +15,7 @@ from labelwise.operators import model as model_ops
 from labelwise.operators.corpus import documents
 from labelwise.operators.features import tfidf_pipeline
 from labelwise.operators.sampling import seed_slice
-from labelwise.sources.tables import fresh_path, materialize, read_table
+from labelwise.sources.tables import fresh_path, read_table, stored
 
 SEED_SIZE = 10_000
 BATCH_SIZE = 5000
@@ -99,7 +99,7 @@ def fit_seed_features(
 
 def seed_model(spark: SparkSession, data_dir: str, c: float = DEFAULT_C, seed_size: int = SEED_SIZE) -> SeedModel:
     corpus = posts(spark, data_dir)
-    seed = materialize(seed_slice(corpus, seed_size))
+    seed = stored(seed_slice(corpus, seed_size), "seed-set")
     feature_model, path = fit_seed_features(spark, seed, cleaner(spark, data_dir), save=False)
     train = feature_model.transform(seed).select(
         "id", "features", model_ops.binary_label().alias("label")

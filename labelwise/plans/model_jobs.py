@@ -19,7 +19,7 @@ from labelwise.operators.corpus import POST_COLUMNS, is_labelled
 from labelwise.plans import context
 from labelwise.plans.active_learning import query_round
 from labelwise.sources import tables
-from labelwise.sources.tables import materialize
+from labelwise.sources.tables import materialize, stored
 
 log = logging.getLogger(__name__)
 
@@ -84,7 +84,7 @@ def _query_round(spark: SparkSession, data_dir: str):
     its features, as the next round's input.
     """
     fitted = context.seed_model(spark, data_dir)
-    pool = materialize(fitted.featurize(fitted.outside_seed()).select(*POST_COLUMNS, "features"))
+    pool = stored(fitted.featurize(fitted.outside_seed()).select(*POST_COLUMNS, "features"), "pool")
     labels = context.post_labels(spark, data_dir)
     pool_size = pool.count()
     result = query_round(pool, fitted.classifier, labels, context.BATCH_SIZE, pool_size)
