@@ -48,13 +48,17 @@ def fit_classifier(
     label_col: str = "label",
     max_iter: int = MAX_ITER,
     tol: float = TOLERANCE,
+    cached: bool = True,
 ) -> LogisticRegressionModel:
     """Fit the L2 logistic regression with inverse strength ``c``.
 
+    The solver keeps its own copy of the rows in memory. Without ``cached`` there is
+    no other one, which suits features that are stored already.
+
     Raises if the training rows hold fewer than two classes, since the
     optimum then does not exist (the intercept runs off to infinity).
     """
-    return fit_classifier_sized(train, c, features_col, label_col, max_iter, tol)[0]
+    return fit_classifier_sized(train, c, features_col, label_col, max_iter, tol, cached)[0]
 
 
 def fit_classifier_sized(
@@ -64,18 +68,26 @@ def fit_classifier_sized(
     label_col: str = "label",
     max_iter: int = MAX_ITER,
     tol: float = TOLERANCE,
+    cached: bool = True,
 ) -> tuple[LogisticRegressionModel, int]:
     """``fit_classifier`` that also returns the number of training rows."""
-    with _ready_to_fit(train, features_col, label_col, max_iter, tol) as (lr, data, n):
+    with _ready_to_fit(train, features_col, label_col, max_iter, tol, cached) as (lr, data, n):
         return lr.setRegParam(1.0 / (c * n)).fit(data), n
 
 
 @contextmanager
 def _ready_to_fit(
-    train: DataFrame, features_col: str, label_col: str = "label", max_iter: int = MAX_ITER, tol: float = TOLERANCE
+    train: DataFrame,
+    features_col: str,
+    label_col: str = "label",
+    max_iter: int = MAX_ITER,
+    tol: float = TOLERANCE,
+    cached: bool = True,
 ) -> Iterator[tuple[LogisticRegression, DataFrame, int]]:
-    """The estimator without its strength, the cached training rows, and their number."""
-    data = train.select(features_col, label_col).persist()
+    """The estimator without its strength, the training rows, and their number."""
+    data = train.select(features_col, label_col)
+    if cached:
+        data.persist()
     try:
         stats = data.agg(
             F.count(F.lit(1)).alias("n"),
@@ -99,7 +111,8 @@ def _ready_to_fit(
         )
         yield lr, data.coalesce(parts), int(stats["n"])
     finally:
-        data.unpersist()
+        if cached:
+            data.unpersist()
 
 
 def weights_table(spark: SparkSession, model: LogisticRegressionModel) -> DataFrame:

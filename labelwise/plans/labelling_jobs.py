@@ -139,37 +139,35 @@ def compare_strategies(
     A twelfth of the candidates, those with the smallest ids, trains the first
     model. ``labeller`` turns picked candidates into a table of id and target.
     """
-    candidates = tables.materialize(candidates)
+    candidates = tables.stored(candidates, "candidates")
     total = candidates.count()
-    first = sampling.take_smallest(candidates.withColumn("_tie", F.col("id")), "id", total // 12, "_tie").drop("_tie")
+    first, _ = sampling.split_smallest(candidates.withColumn("_tie", F.col("id")), "id", total // 12, "_tie", total)
     features = tfidf_pipeline(cleaner).fit(first)
     rows = features.transform(candidates).withColumn("_order", sampling.hash_order(seed, salt="strategy"))
-    rows = tables.materialize(rows.select("id", "target", "features", "_order"))
-    test = tables.materialize(features.transform(test).select("target", "features"))
+    rows = tables.stored(rows.select("id", "target", "features", "_order", F.col("id").alias("_tie")), "featurized-candidates")
+    test = tables.stored(features.transform(test).select("target", "features"), "test-features")
     pool_size = total - total // 12
     batch = -(-pool_size // rounds)
-    start = rows.join(first.select("id"), "id", "left_semi")
+    start, rest = sampling.split_smallest(rows, "id", total // 12, "_tie", total)
     results = []
     for strategy in ("uncertain", "random"):
-        train, pool, left = start.select("features", model_ops.binary_label().alias("label")), None, pool_size
-        pool = tables.materialize(rows.join(first.select("id"), "id", "left_anti"))
+        train, pool, left = start.select("features", model_ops.binary_label().alias("label")), rest.drop("_tie"), pool_size
         round_no = 0
         while True:
-            model, size = model_ops.fit_classifier_sized(train)
+            model, size = model_ops.fit_classifier_sized(train, cached=False)
             scores = model_ops.evaluate(model_ops.positive_probability(model, test)).first()
             results.append((strategy, round_no, size, scores["acc"], float(scores["f1_neg"]), float(scores["f1_pos"]), scores["loss"]))
             if not left:
                 break
             if strategy == "uncertain":
-                scored = model_ops.positive_probability(model, pool).select("id", model_ops.uncertainty().alias("uncertainty"))
-                picked = selection.select_batch(scored, batch, total=left).select("id")
+                scored = model_ops.positive_probability(model, pool).withColumn("uncertainty", model_ops.uncertainty())
+                picked, pool = (part.select(*pool.columns) for part in selection.split_batch(scored.drop("p_positive"), batch, total=left))
             else:
-                picked = sampling.take_smallest(pool.select("id", "_order"), "_order", batch, total=left).select("id")
-            picked = tables.materialize(pool.join(picked, "id", "left_semi"))
-            labelled = labeller(picked).select("id", model_ops.binary_label().alias("label"))
+                picked, pool = sampling.split_smallest(pool, "_order", batch, total=left)
+            labelled = tables.stored(labeller(picked).select("id", model_ops.binary_label().alias("label")), "new-labels")
             new = picked.join(labelled, "id").where(F.col("label").isNotNull()).select("features", "label")
-            train = tables.materialize(train.unionByName(new))
-            pool = tables.materialize(pool.join(picked.select("id"), "id", "left_anti"))
+            # Only the new rows are written; the earlier ones are read from where they are.
+            train = train.unionByName(tables.stored(new, "new-training-rows"))
             left -= min(batch, left)
             round_no += 1
     schema = "strategy string, round int, n_new_samples bigint, acc double, f1_neg double, f1_pos double, loss double"

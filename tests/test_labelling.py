@@ -69,6 +69,24 @@ def test_strategies_end_alike(spark):
         assert rows["random", i]["loss"] == pytest.approx(rows["uncertain", i]["loss"], rel=1e-3)
 
 
+def test_strategies_store_each_training_row_once(spark, monkeypatch):
+    written = []
+
+    def counting(write):
+        def counted(df, *args):
+            table = write(df, *args)
+            if table.columns == ["features", "label"]:
+                written.append(table.count())
+            return table
+
+        return counted
+
+    for name in ("stored", "materialize"):
+        monkeypatch.setattr(tables, name, counting(getattr(tables, name)))
+    labelling_jobs.compare_strategies(made_up_posts(spark, 120), made_up_posts(spark, 20, 500), CLEANER, rounds=3)
+    assert sum(written) == 2 * (120 - 10)
+
+
 def test_delivery_status(spark):
     posts = spark.createDataFrame([(4.0, 1, "d", "f", "u", "a"), (None, 2, "d", "f", "u", None), (0.0, 3, "d", "f", "u", "c")] * 2, POSTS)
     delivered = [(4.0, 1, "d", "f", "u", "a"), (float("nan"), 2, "d", "f", "u", None), (0.0, 3, "d", "f", "u", "C"), (0.0, 4, "d", "f", "u", "x")]
