@@ -7,7 +7,9 @@ agree, and a model trained on those for every other document.
 from __future__ import annotations
 
 from collections.abc import Callable
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -105,14 +107,20 @@ def daily_sentiment_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def doubtful_labels(labelled: DataFrame, cleaner: TextCleaner, parts: int = PARTS) -> DataFrame:
+def doubtful_labels(labelled: DataFrame, cleaner: TextCleaner, parts: int = PARTS, side_by_side: int = 2) -> DataFrame:
     """``p_label``: how likely each document's own label is to a model trained without its part of the documents."""
     rows = tfidf_pipeline(cleaner).fit(labelled).transform(labelled)
-    rows = tables.materialize(rows.select("id", "user", "text", "label", "features", F.pmod("id", F.lit(parts)).alias("_part")))
-    scored = []
-    for part in range(parts):
+    rows = rows.select("id", "user", "text", "label", "features", F.pmod("id", F.lit(parts)).alias("_part"))
+    # One folder for each part, so that its rows are read alone when they are scored.
+    rows = tables.stored(rows, "labelled-features", partition_by="_part")
+
+    def score(part: int) -> DataFrame:
         train = rows.where(F.col("_part") != part).select("features", model_ops.binary_label("label").alias("label"))
-        scored.append(model_ops.positive_probability(model_ops.fit_classifier(train), rows.where(F.col("_part") == part)))
+        return model_ops.positive_probability(model_ops.fit_classifier(train, cached=False), rows.where(F.col("_part") == part))
+
+    # The small jobs of one fit leave most of a cluster idle.
+    with ThreadPool(min(side_by_side, parts)) as pool:
+        scored = pool.map(inheritable_thread_target(rows.sparkSession)(score), range(parts), chunksize=1)
     every = scored[0]
     for part in scored[1:]:
         every = every.unionByName(part)
@@ -123,7 +131,7 @@ def doubtful_labels(labelled: DataFrame, cleaner: TextCleaner, parts: int = PART
 def doubtful_labels_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Annotators' labels with the probability that a model which never saw them gives to each."""
     docs = with_agreed_labels(context.posts(spark, data_dir), context.post_labels(spark, data_dir))
-    return doubtful_labels(tables.materialize(docs.where(F.col("label").isNotNull())), context.cleaner(spark, data_dir))
+    return doubtful_labels(tables.stored(docs.where(F.col("label").isNotNull()), "labelled-documents"), context.cleaner(spark, data_dir))
 
 
 def compare_strategies(

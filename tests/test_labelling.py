@@ -87,6 +87,13 @@ def test_strategies_store_each_training_row_once(spark, monkeypatch):
     assert sum(written) == 2 * (120 - 10)
 
 
+def test_each_part_of_the_labels_is_read_alone(spark):
+    posts = made_up_posts(spark, 40).withColumn("label", F.col("target"))
+    scored = labelling_jobs.doubtful_labels(posts, CLEANER, parts=2)
+    plan = scored._jdf.queryExecution().executedPlan().toString()
+    assert "_part" in plan.split("PartitionFilters: [", 1)[1].split("]")[0]
+
+
 def test_delivery_status(spark):
     posts = spark.createDataFrame([(4.0, 1, "d", "f", "u", "a"), (None, 2, "d", "f", "u", None), (0.0, 3, "d", "f", "u", "c")] * 2, POSTS)
     delivered = [(4.0, 1, "d", "f", "u", "a"), (float("nan"), 2, "d", "f", "u", None), (0.0, 3, "d", "f", "u", "C"), (0.0, 4, "d", "f", "u", "x")]
