@@ -89,7 +89,7 @@ def test_strategies_store_each_training_row_once(spark, monkeypatch):
 
 def test_each_part_of_the_labels_is_read_alone(spark):
     posts = made_up_posts(spark, 40).withColumn("label", F.col("target"))
-    scored = labelling_jobs.doubtful_labels(posts, CLEANER, parts=2)
+    scored = labelling_jobs.doubtful_labels(posts, CLEANER, parts=3)
     plan = scored._jdf.queryExecution().executedPlan().toString()
     assert "_part" in plan.split("PartitionFilters: [", 1)[1].split("]")[0]
 
