@@ -217,9 +217,22 @@ class _Encoder:
                 del self.known[part]
 
 
-def _lists(tokens: list[np.ndarray]) -> pa.Array:
-    ends = np.cumsum([0, *map(len, tokens)])
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([_NO_TOKENS, *tokens])))
+class _Packed:
+    """Tokens as bytes, with no more for each than the largest one needs.
+
+    Spark hands thousands of texts to a task at once, so their tokens have to be small.
+    """
+
+    def __init__(self, *tokens: dict[int, bytes]):
+        self.kind = np.min_scalar_type(max(map(max, tokens)))
+
+    def pack(self, texts: list[np.ndarray]) -> pa.Array:
+        return pa.array([tokens.astype(self.kind).tobytes() for tokens in texts], pa.binary())
+
+    def unpack(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens of all texts in a row, and how many each text has."""
+        texts = column.to_pylist()
+        return np.frombuffer(b"".join(texts), self.kind), np.array([*map(len, texts)], np.int64) // self.kind.itemsize
 
 
 class _Lengths:
@@ -269,8 +282,8 @@ def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         yield batch.slice(start, _TEXTS)
 
 
-def encoded(docs: DataFrame, text: str, tokenizers: Tokenizers, keep: tuple[str, ...]) -> DataFrame:
-    """The columns ``keep`` and the tokens ``__a`` and ``__b`` of every document, stored."""
+def encoded(docs: DataFrame, text: str, tokenizers: Tokenizers, keep: tuple[str, ...], packed: _Packed) -> DataFrame:
+    """The columns ``keep`` and the packed tokens ``__a`` and ``__b`` of every document, stored."""
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(tokenizers)
     columns = docs.select(*keep, F.col(text).cast("string").alias("__text"))
@@ -282,22 +295,17 @@ def encoded(docs: DataFrame, text: str, tokenizers: Tokenizers, keep: tuple[str,
         for batch in batches:
             for part in _slices(batch):
                 tokens = list(encoder.tokens(part.columns[-1].to_pylist()))
-                lists = [_lists([pair[side] for pair in tokens]) for side in (0, 1)]
-                yield pa.RecordBatch.from_arrays([*part.columns[:-1], *lists], names)
+                sides = [packed.pack([pair[side] for pair in tokens]) for side in (0, 1)]
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], *sides], names)
 
-    # Twice as many bytes as the text before compression, so compress well.
+    # About as many bytes as the text before compression, so compress well.
     path = fresh_path(spark, "tokens")
-    tokens = T.ArrayType(T.IntegerType())
-    table = columns.mapInArrow(encode, T.StructType([*kept, T.StructField("__a", tokens), T.StructField("__b", tokens)]))
+    table = columns.mapInArrow(encode, T.StructType([*kept, *(T.StructField(name, T.BinaryType()) for name in names[-2:])]))
     table.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(table.schema).parquet(path)
 
 
-def _flat(column: pa.Array) -> np.ndarray:
-    return column.flatten().to_numpy(zero_copy_only=False)
-
-
-def link_counts(tokens: DataFrame, lengths: _Lengths, hashed: PerfectHash) -> np.ndarray:
+def link_counts(tokens: DataFrame, packed: _Packed, lengths: _Lengths, hashed: PerfectHash) -> np.ndarray:
     """How often each pair of tokens is linked in all documents, by its place in the hash."""
     size = len(hashed.keys)
     shared = tokens.sparkSession.sparkContext.broadcast((lengths, hashed))
@@ -307,7 +315,7 @@ def link_counts(tokens: DataFrame, lengths: _Lengths, hashed: PerfectHash) -> np
         counts = np.zeros(size, np.int64)
         for batch in batches:
             for part in _slices(batch):
-                a, b = map(_flat, part.columns)
+                (a, _), (b, _) = map(packed.unpack, part.columns)
                 last_a, last_b = lengths.links(a, b)
                 counts += np.bincount(hashed.places(_pairs(a[last_a], b[last_b])), minlength=size)
         yield pa.RecordBatch.from_arrays([pa.array([counts.tobytes()], pa.binary())], ["counts"])
@@ -332,17 +340,17 @@ def token_alignment(
     tokenizers = tokenizers or Tokenizers.read()
     vocabularies = tokenizers.load()[2:]
     lengths, hashed = _Lengths(*vocabularies), PerfectHash(possible_pairs(*vocabularies))
-    tokens = encoded(docs, text, tokenizers, keep)
-    counts = link_counts(tokens, lengths, hashed)
+    packed = _Packed(*vocabularies)
+    tokens = encoded(docs, text, tokenizers, keep, packed)
+    counts = link_counts(tokens, packed, lengths, hashed)
     second = (hashed.keys & np.uint64(0xFFFFFFFF)).astype(np.int64)
     highest = np.zeros(int(second.max()) + 1, np.int64)
     np.maximum.at(highest, second, counts)
     shared = docs.sparkSession.sparkContext.broadcast((lengths, hashed, counts, counts == highest[second]))
 
-    def looked_up(lists: list[pa.Array], names: list[str]) -> list[tuple]:
+    def looked_up(sides: list[pa.Array], names: list[str]) -> list[tuple]:
         lengths, hashed, counts, is_best = shared.value
-        a, b = map(_flat, lists)
-        n_a, n_b = (column.value_lengths().to_numpy(zero_copy_only=False) for column in lists)
+        (a, n_a), (b, n_b) = map(packed.unpack, sides)
         last_a, last_b = lengths.links(a, b)
         places = hashed.places(_pairs(a[last_a], b[last_b]))
         starts = np.searchsorted(last_a, np.concatenate([[0], np.cumsum(n_a)]))

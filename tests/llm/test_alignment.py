@@ -10,7 +10,7 @@ import numpy as np
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from labelwise.llm.alignment import BYTE_LEVEL_FILE, PIECE_FILE, PerfectHash, Tokenizers, _byte_level_alphabet, token_alignment
+from labelwise.llm.alignment import BYTE_LEVEL_FILE, PIECE_FILE, PerfectHash, Tokenizers, _byte_level_alphabet, _Packed, encoded, token_alignment
 
 ODD = ["a▁b", "x <s> </s> <|endoftext|> it's  12 345", " ", "  two  spaces \n\n\t end ", " 　x é é 漢字 🙂‍", " " * 3000 + "x", "\x00\x1c a"]
 
@@ -82,3 +82,18 @@ def test_hash_gives_every_key_its_own_place():
     keys = np.unique(np.random.default_rng(1).integers(0, 2**60, 5_000, dtype=np.uint64))
     hashed = PerfectHash(keys)
     assert sorted(hashed.places(keys).tolist()) == list(range(len(keys)))
+
+
+def test_stored_tokens_take_two_bytes_each(spark, texts):
+    docs = spark.createDataFrame([*enumerate(texts), (-1, None)], "doc_id long, text string")
+    tokenizers = Tokenizers.read()
+    packed = _Packed(*tokenizers.load()[2:])
+    stored = encoded(docs, "text", tokenizers, ("doc_id",), packed)
+    sizes = {r.doc_id: (len(r["__a"]), len(r["__b"])) for r in stored.collect()}
+    counts = {r.doc_id: (2 * r.n_a, 2 * r.n_b) for r in token_alignment(docs, tokenizers=tokenizers).collect()}
+    assert sizes == counts and sizes[-1] == (0, 0)
+
+
+def test_texts_without_tokens_only(spark):
+    docs = spark.createDataFrame([(1, None), (2, "")], "doc_id long, text string")
+    assert {tuple(r) for r in token_alignment(docs).collect()} == {(i, 0, 0, 0, 0, 0, 0, "") for i in (1, 2)}
