@@ -16,8 +16,10 @@ union, and a component holds all documents that links connect.
 Groups of copies can be large. So every document is first compared only with
 the document that leads most of its bands, which joins most of a group at a cost
 that grows with its size. Only documents that share a band and are not connected
-yet are then compared with each other. This happens in blocks inside the tasks,
-which return one link for each document and component.
+yet are then compared with each other, in blocks inside the tasks. Signatures come
+first and give clusters of documents that may be similar. Most clusters turn up in
+many bands, but texts are fetched and compared once for each. A task returns just
+enough links to connect what it found linked, so there are fewer links than documents.
 
 A text of one word is a set of that word. Null and empty texts have an empty set
 and are linked with nothing. Null ids take part, but never name a component that
@@ -32,7 +34,7 @@ from math import comb
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -155,7 +157,7 @@ def _linked(pairs: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
 
     for side in "ab":
         pairs = pairs.join(beside(sets, side, "signature"), side)
-    pairs = materialize(pairs.where(_may_be_similar("signature_a", "signature_b")).select("a", "b"))
+    pairs = stored(pairs.where(_may_be_similar("signature_a", "signature_b")).select("a", "b"), "similar-pairs")
     for side in "ab":
         pairs = pairs.join(beside(texts, side, "text"), side)
     return materialize(pairs.where(_are_similar("text_a", "text_b")).select("a", "b"))
@@ -199,24 +201,46 @@ def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
     return overlaps
 
 
-def _cell_links(cell: pa.Table) -> pa.Table:
-    """Links that connect the components of one cell: one to the smallest connected node for each node."""
+def _heads(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
+    """For each of ``size`` numbers the smallest one that the pairs ``a``, ``b`` connect it with."""
+    heads = np.arange(size)
+    while True:
+        least = np.minimum(heads[a], heads[b])
+        if np.array_equal(least, heads[a]) and np.array_equal(least, heads[b]):
+            return heads
+        np.minimum.at(heads, a, least)
+        np.minimum.at(heads, b, least)
+        heads = heads[heads]
+
+
+def _cell_clusters(cell: pa.Table) -> pa.Table:
+    """The documents of one cell that may be similar to one of another component, in clusters that such pairs connect.
+
+    A cluster is named by its members, so it has the same name in every cell.
+    """
     nodes, component = (cell.column(c).to_numpy() for c in ("node", "component"))
     signatures = _table(cell.column("signature").combine_chunks())
     a, b = np.nonzero(component[:, None] < component)
     kept = _survivors(signatures, signatures, a, b)
-    a, b = a[kept], b[kept]
-    if len(a):
-        used, places = np.unique(np.concatenate([a, b]), return_inverse=True)
-        x, y = places[: len(a)], places[len(a) :]
-        hashes = WordHashes()
-        overlaps = _overlaps([_shingles(data, hashes) for data in text_bytes(cell.column("text").combine_chunks().take(pa.array(used)))])
-        both, sizes = overlaps[x, y], np.diag(overlaps)
-        linked = 100 * both >= PERCENT * (sizes[x] + sizes[y] - both)
-        # One link for each node and component is enough to connect them.
-        _, first = np.unique(np.stack([a[linked], component[b[linked]]]), axis=1, return_index=True)
-        a, b = a[linked][first], b[linked][first]
-    return pa.table({"a": pa.array(nodes[a], pa.int64()), "b": pa.array(nodes[b], pa.int64())})
+    heads = _heads(a[kept], b[kept], len(nodes))
+    used = np.unique(np.concatenate([a[kept], b[kept]]))
+    used = used[np.lexsort((nodes[used], heads[used]))]
+    clusters = np.split(used, np.flatnonzero(np.diff(heads[used])) + 1)
+    names = np.array([xxhash.xxh3_64_intdigest(nodes[members].tobytes()) for members in clusters], np.uint64).view(np.int64)
+    return pa.table({"cluster": np.repeat(names, list(map(len, clusters))), "node": nodes[used], "component": component[used]})
+
+
+def _cluster_links(cluster: pa.Table) -> pa.Table:
+    """Links that connect the components of one cluster: one for each component that is joined to a smaller one."""
+    nodes, component = (cluster.column(c).to_numpy() for c in ("node", "component"))
+    hashes = WordHashes()
+    both = _overlaps([_shingles(data, hashes) for data in text_bytes(cluster.column("text").combine_chunks())]).astype(np.int64)
+    sizes = np.diag(both)
+    a, b = np.nonzero((component[:, None] < component) & (100 * both >= PERCENT * (sizes[:, None] + sizes - both)))
+    _, first, number = np.unique(component, return_index=True, return_inverse=True)
+    heads = _heads(number[a], number[b], len(first))
+    joined = np.flatnonzero(heads < np.arange(len(first)))
+    return pa.table({"a": nodes[first[joined]], "b": nodes[first[heads[joined]]]})
 
 
 def _links_between(groups: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
@@ -232,8 +256,10 @@ def _links_between(groups: DataFrame, sets: DataFrame, texts: DataFrame) -> Data
     others = F.explode(F.when(F.col("blocks") == 1, F.array(own)).otherwise(F.array_except(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), F.array(own))))
     cells = mixed.join(blocks, "band").select("node", "component", "band", own.alias("own"), others.alias("other"))
     cells = cells.select("node", "component", F.xxhash64("band", F.least("own", "other"), F.greatest("own", "other")).alias("cell"))
-    whole = cells.join(sets.select("node", "signature"), "node").join(texts, "node")
-    return materialize(whole.groupBy("cell").applyInArrow(_cell_links, "a long, b long").distinct())
+    signed = cells.join(sets.select("node", "signature"), "node")
+    clusters = signed.groupBy("cell").applyInArrow(_cell_clusters, "cluster long, node long, component long").distinct()
+    whole = stored(clusters, "clusters").join(texts, "node")
+    return materialize(whole.groupBy("cluster").applyInArrow(_cluster_links, "a long, b long").distinct())
 
 
 def _named(marked: DataFrame, sets: DataFrame, connected: DataFrame) -> DataFrame:
@@ -261,15 +287,17 @@ def near_copies(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") ->
     )
     keys = (F.xxhash64(F.lit(i), F.substring("signature", i * BAND_BYTES + 1, BAND_BYTES)) for i in range(BANDS))
     keyed = sets.select("node", F.explode(F.array(*keys)).alias("band"))
-    common = keyed.groupBy("band").count().where("count > 1").select("band")
-    shared = stored(keyed.join(common, "band"), "bands")
-    compared = stored(sets.join(shared.select("node").distinct(), "node").select("node", "row"), "compared-rows")
-    texts = stored(docs.select(row.alias("row"), F.col(text).alias("text")).join(compared, "row").select("node", "text"), "compared-texts")
+    members = F.count("*").over(Window.partitionBy("band"))
+    shared = stored(keyed.withColumn("members", members).where("members > 1").select("node", "band"), "bands")
+    compared = stored(sets.join(shared.select("node").distinct(), "node").select("node", "row", "signature"), "compared-sets")
+    # Stored without signatures, this table stays small enough to be broadcast for longer.
+    rows = stored(compared.select("node", "row"), "compared-rows")
+    texts = stored(docs.select(row.alias("row"), F.col(text).alias("text")).join(rows, "row").select("node", "text"), "compared-texts")
 
     links, groups = None, shared.withColumn("component", F.col("node"))
     for turn in range(LEADER_ROUNDS + 1):
         last = turn == LEADER_ROUNDS
-        found = _links_between(groups, sets, texts) if last else _linked(_to_leaders(groups, turn), sets, texts)
+        found = _links_between(groups, compared, texts) if last else _linked(_to_leaders(groups, turn), compared, texts)
         links = found if links is None else links.unionByName(found)
         connected = components(links)
         if not last:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from labelwise.llm import minhash
@@ -71,3 +72,19 @@ def test_pairs_at_the_limit_survive_the_batches():
         lost |= matches[:, :end].sum(axis=1) < minhash.fewest_matches(end)
     assert lost.mean() < 1e-3
     assert minhash.fewest_matches(240) > 240 * 0.6
+
+
+def test_links_of_a_large_group_are_fewer_than_its_documents():
+    # Made-up texts that all are similar to each other, each a component of its own.
+    words = [f"w{i}" for i in range(100)]
+    texts = [" ".join([*words, f"x{i}"]) for i in range(60)]
+    sets = [minhash._shingles(t.encode(), minhash.WordHashes()) for t in texts]
+    nodes = pa.array(range(60), pa.int64())
+    signed = pa.table({"node": nodes, "component": nodes, "signature": pa.array(map(minhash._signature, sets), pa.binary())})
+    clusters = minhash._cell_clusters(signed)
+    assert clusters.num_rows == 60 and len(set(clusters["cluster"].to_pylist())) == 1
+    # The same documents in another order and another cell are the same cluster.
+    assert set(minhash._cell_clusters(signed.take(list(range(59, -1, -1))))["cluster"].to_pylist()) == set(clusters["cluster"].to_pylist())
+    members = clusters["node"].to_pylist()
+    links = minhash._cluster_links(clusters.append_column("text", pa.array([texts[i] for i in members])))
+    assert links.num_rows == 59 and set(links["b"].to_pylist()) == {0}
