@@ -39,7 +39,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from labelwise.llm.components import components
-from labelwise.llm.store import stored
+from labelwise.llm.store import sifted, stored
 from labelwise.llm.words import ROLL, WordHashes, text_bytes
 from labelwise.sources.tables import materialize
 
@@ -292,7 +292,8 @@ def near_copies(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") ->
     compared = stored(sets.join(shared.select("node").distinct(), "node").select("node", "row", "signature"), "compared-sets")
     # Stored without signatures, this table stays small enough to be broadcast for longer.
     rows = stored(compared.select("node", "row"), "compared-rows")
-    texts = stored(docs.select(row.alias("row"), F.col(text).alias("text")).join(rows, "row").select("node", "text"), "compared-texts")
+    whole = sifted(docs.select(row.alias("row"), F.col(text).alias("text")), rows, "row")
+    texts = stored(whole.join(rows, "row").select("node", "text"), "compared-texts")
 
     links, groups = None, shared.withColumn("component", F.col("node"))
     for turn in range(LEADER_ROUNDS + 1):

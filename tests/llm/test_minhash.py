@@ -88,3 +88,15 @@ def test_links_of_a_large_group_are_fewer_than_its_documents():
     members = clusters["node"].to_pylist()
     links = minhash._cluster_links(clusters.append_column("text", pa.array([texts[i] for i in members])))
     assert links.num_rows == 59 and set(links["b"].to_pylist()) == {0}
+
+
+def test_texts_without_a_candidate_are_not_exchanged(spark, monkeypatch):
+    # Made-up texts: 300 without a common word, and one that comes twice with another last word.
+    words = " ".join(f"w{i}" for i in range(100))
+    texts = [*(" ".join(f"t{i}x{j}" for j in range(20)) for i in range(300)), f"{words} a", f"{words} b"]
+    sifted, left = minhash.sifted, []
+    monkeypatch.setattr(minhash, "sifted", lambda *args: left.append(sifted(*args)) or left[0])
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {r["doc_id"]: r["component_id"] for r in minhash.near_copies(docs).collect()}
+    assert rows == {i: min(i, 300) for i in range(302)}
+    assert 2 <= left[0].count() < 30
